@@ -234,3 +234,78 @@ def emp_dept_salary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("sal").alias("max_sal"),
         F.count("comm").alias("n_with_comm"),
     )
+
+
+def emp_current_by_empno(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current record per empno, merged into a keyed table; invalid records quarantined."""
+    from partwright.sinks.keyed_table import VersionedTable
+
+    base = work_path(spark, "current_by_empno")
+    records = _records(spark, tables_dir)
+    P.quarantined(records).write.mode("overwrite").parquet(f"{base}/_quarantine")
+    updates = with_batch_info(P.valid_records(records), _batches(spark, tables_dir), "loaded_at")
+    table = VersionedTable(spark, f"{base}/table")
+    merged = table.replace(lambda current: C.merge_current(current, updates))
+    return merged.select(*C.CURRENT_COLUMNS)
+
+
+# --- hierarchy, approximations and models ---------------------------------------
+
+
+def emp_management_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current employee: chain length to its top manager, or that it loops."""
+    from partwright.operators import hierarchy as H
+
+    return H.management_chain(current_by_empno_frame(spark, tables_dir))
+
+
+def emp_reports_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current employee: direct reports and all reports through any chain."""
+    from partwright.operators import hierarchy as H
+
+    return H.reports_rollup(current_by_empno_frame(spark, tables_dir))
+
+
+def emp_dept_distinct_employees_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct employees per department over all record lines."""
+    from partwright.operators import approx as AP
+
+    f = F.col("fields")
+    emp = F.trim(R.raw_field(f, "empno"))
+    rows = _records(spark, tables_dir).select(
+        R.dept_key(f).alias("deptno"), F.when(emp != "", emp).alias("emp")
+    )
+    return AP.approx_distinct(rows, "deptno", "emp", "approx_employees")
+
+
+def emp_salary_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate salary quartiles per department over current records."""
+    from partwright.operators import approx as AP
+
+    cur = current_by_empno_frame(spark, tables_dir).select(
+        "deptno", F.col("sal").cast("double").alias("sal")
+    )
+    return AP.approx_quantiles(cur, "deptno", "sal", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+
+
+def emp_salary_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary learned from job, department and hire year; held-out predictions.
+
+    Employees whose empno is divisible by 5 are held out; the rest train.
+    """
+    from partwright.operators import model as M
+
+    examples = M.salary_examples(current_by_empno_frame(spark, tables_dir))
+    held_out = F.col("empno") % 5 == 0
+    model = M.salary_model(examples.filter(~held_out))
+    preds = M.predict_salary(model, examples.filter(held_out))
+    return preds.select(
+        "empno", F.col("sal").alias("actual_sal"), F.col("predicted_sal").cast("double")
+    )
+
+
+def emp_record_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current employee: z-scores of salary, commission and hire date in its group."""
+    from partwright.operators import model as M
+
+    return M.anomaly_scores(current_by_empno_frame(spark, tables_dir))
