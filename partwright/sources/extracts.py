@@ -29,28 +29,36 @@ def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (
         spark.read.schema(TEXT_SCHEMA)
-        .option("wholetext", "true")
-        .text(path)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_name").alias("file_name"), "value")
     )
-    # A file ends with its last newline; what follows it is not a line.
+    return file_lines(raw)
+
+
+def split_file(value: F.Column, drop_cr: bool = True) -> F.Column:
+    """A whole file's text as its array of lines.
+
+    The text after the last newline is a line only if it is non-empty, so a
+    file ending in a newline has no extra empty line. With ``drop_cr`` one
+    carriage return before each newline is treated as part of the ending.
+    """
     body = F.when(
-        F.endswith(F.col("value"), F.lit("\n")),
-        F.expr("substring(value, 1, length(value) - 1)"),
-    ).otherwise(F.col("value"))
-    lines = raw.select(
-        "file_name",
-        F.when(F.col("value") == "", F.array().cast("array<string>"))
-        .otherwise(F.split(body, "\n", -1))
-        .alias("lines"),
+        F.endswith(value, F.lit("\n")), F.substr(value, F.lit(1), F.length(value) - 1)
+    ).otherwise(value)
+    return F.when(value == "", F.array().cast("array<string>")).otherwise(
+        F.transform(F.split(body, "\n", -1), lambda x: R.strip_cr(x))
+        if drop_cr
+        else F.split(body, "\n", -1)
     )
+
+
+def file_lines(files: DataFrame, drop_cr: bool = True) -> DataFrame:
+    """``(file_name, value)`` whole-file rows to ``(file_name, line_no, line)``."""
+    lines = files.select("file_name", split_file(F.col("value"), drop_cr).alias("lines"))
     return lines.select(
-        "file_name",
-        F.posexplode("lines").alias("pos", "raw_line"),
+        "file_name", F.posexplode("lines").alias("pos", "line")
     ).select(
-        "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        R.strip_cr(F.col("raw_line")).alias("line"),
+        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
 
 
