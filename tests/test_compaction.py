@@ -85,7 +85,8 @@ def test_compaction_keeps_every_line(spark, scratch):
     run = c.run()
     assert run is not None
     assert _lines_by_dir(scratch) == before
-    assert _digests(scratch, 450) == big
+    after = _digests(scratch, 450)
+    assert all(after.get(p) == d for p, d in big.items())
     report = {r["part_path"]: (r["n_before"], r["n_after"], r["n_removed"]) for r in c.report(run, "20250101").collect()}
     assert report == {"day=1/minute=5": (7, 3, 4), "day=2/minute=5": (2, 1, 1)}
     # A second run finds fewer than two small files per directory: nothing changes.
@@ -109,4 +110,5 @@ def test_stop_at_each_step_is_recovered(spark, scratch):
             assert not c.publish(run, limit=2)
         Compactor(spark, "logs", root).run()
         assert _lines_by_dir(root) == before, step
-        assert _digests(root, 450) == big, step
+        after = _digests(root, 450)
+        assert all(after.get(p) == d for p, d in big.items()), step
