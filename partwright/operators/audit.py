@@ -81,3 +81,62 @@ def gap_profile(records: DataFrame) -> DataFrame:
         F.col("r.n_spaces").alias("n_spaces"),
         F.col("r.n_null_word").alias("n_null_word"),
     )
+
+
+# Status of a line in the audited table, also its directory name.
+STATUS_CLEAN = "clean"
+STATUS_UNCONVERTIBLE = "unconvertible"
+STATUS_INCOMPLETE = "incomplete"
+STATUS_BLANK = "blank"
+
+
+def audited_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its typed fields, empty-cell count and audit status.
+
+    ``clean``: all eight positions filled and converting; ``unconvertible``:
+    all filled but some field does not convert; ``incomplete``: a record
+    with an empty position; ``blank``: not a record. Written partitioned by
+    status in one job, it is both the clean folder (``status=clean``) and
+    the input of the counts, so the source is read once without caching it.
+    """
+    record = R.strip_cr(F.col("line"))
+    fields = R.split_fields(record)
+    typed = R.typed_columns(fields)
+    all_converted = F.lit(True)
+    for col in typed:
+        all_converted = all_converted & col.isNotNull()
+    empties = R.n_empty(fields)
+    status = (
+        F.when(record == "", F.lit(STATUS_BLANK))
+        .when(empties > 0, F.lit(STATUS_INCOMPLETE))
+        .when(all_converted, F.lit(STATUS_CLEAN))
+        .otherwise(F.lit(STATUS_UNCONVERTIBLE))
+    )
+    return lines.select(
+        "batch_id",
+        "line_no",
+        *typed,
+        F.when(record != "", empties).cast("int").alias("n_empty"),
+        status.alias("status"),
+    )
+
+
+def counts_from_audited(audited: DataFrame) -> DataFrame:
+    """Per-file counts from an audited table (reads three small columns)."""
+    blank = F.col("status") == STATUS_BLANK
+    complete = F.col("status").isin(STATUS_CLEAN, STATUS_UNCONVERTIBLE)
+    counts = audited.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(blank).alias("n_blank"),
+        F.count_if(complete).alias("n_complete"),
+        F.coalesce(F.sum("n_empty"), F.lit(0)).cast("bigint").alias("n_empty_cells"),
+    )
+    return counts.select(
+        "batch_id",
+        "n_lines",
+        "n_blank",
+        (F.col("n_lines") - F.col("n_blank")).alias("n_records"),
+        "n_complete",
+        (F.col("n_lines") - F.col("n_blank") - F.col("n_complete")).alias("n_incomplete"),
+        "n_empty_cells",
+    )

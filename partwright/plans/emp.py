@@ -71,24 +71,23 @@ def emp_complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def emp_completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: lines, blanks, records, complete, incomplete, empty cells.
 
-    The lines are read once: a persisted projection feeds both the clean
-    folder (complete, typed records) and the per-file counts, which are
-    written as a small table. The counts are aggregates, so further actions
-    on the result never change them.
+    One job reads the lines once and writes every line, typed and flagged,
+    into a table partitioned by audit status; its ``status=clean`` directory
+    is the clean folder of complete, typed records. The per-file counts are
+    then aggregated from three small columns of that table (column pruning
+    keeps the read small), so the source is never read twice and nothing is
+    cached. Counts are aggregates: further actions never change them.
     """
-    from pyspark import StorageLevel
-
-    clean_dir = work_path(spark, "audit_clean")
-    counts_dir = work_path(spark, "audit_counts")
+    out = work_path(spark, "audit")
     lines = _lines(spark, tables_dir).select("batch_id", "line_no", "line")
-    flagged = A.flag_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        records = to_records(flagged.filter(~F.col("is_blank")).select("batch_id", "line_no", "line"))
-        P.complete_typed(records).write.mode("overwrite").parquet(clean_dir)
-        A.audit_counts(flagged).write.mode("overwrite").parquet(counts_dir)
-    finally:
-        flagged.unpersist()
-    return spark.read.parquet(counts_dir)
+    A.audited_lines(lines).write.mode("overwrite").partitionBy("status").parquet(out)
+    audited = spark.read.parquet(out).select("batch_id", "n_empty", "status")
+    return A.counts_from_audited(audited)
+
+
+def audit_clean_folder(audit_path: str) -> str:
+    """The clean folder inside an audited table written by the audit job."""
+    return f"{audit_path.rstrip('/')}/status={A.STATUS_CLEAN}"
 
 
 def emp_field_gap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,15 +237,15 @@ def emp_dept_salary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def emp_current_by_empno(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current record per empno, merged into a keyed table; invalid records quarantined."""
-    from partwright.sinks.keyed_table import VersionedTable
+    from partwright.sinks.keyed_table import CurrentTable
 
     base = work_path(spark, "current_by_empno")
     records = _records(spark, tables_dir)
     P.quarantined(records).write.mode("overwrite").parquet(f"{base}/_quarantine")
     updates = with_batch_info(P.valid_records(records), _batches(spark, tables_dir), "loaded_at")
-    table = VersionedTable(spark, f"{base}/table")
-    merged = table.replace(lambda current: C.merge_current(current, updates))
-    return merged.select(*C.CURRENT_COLUMNS)
+    table = CurrentTable(spark, f"{base}/table")
+    table.merge(updates)
+    return table.read().select(*C.CURRENT_COLUMNS)
 
 
 # --- hierarchy, approximations and models ---------------------------------------

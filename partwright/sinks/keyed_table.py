@@ -1,50 +1,64 @@
-"""A keyed table holding the current row per key, merged version by version.
+"""A keyed table holding the current row per key, merged bucket by bucket.
 
-Each merge writes a new version folder (``v=<n>``) and marks it committed
-only after the write succeeded, so a failed merge leaves the previous
-version in place and readers only ever see committed versions. Rows carry
-their apply order, and a merge keeps the greatest order per key, so merging
-the same files again - or rerunning the whole job - gives the same table.
+Rows are spread over ``buckets`` directories by a hash of the key. A merge
+reads only the buckets its updates touch (a semi join on the bucket column,
+which dynamic partition pruning turns into a directory filter), keeps the
+row greatest in apply order per key, and replaces just those buckets with a
+dynamic partition overwrite. The table is never rewritten whole, so a merge
+costs in proportion to the buckets it touches.
+
+Rows carry their apply order, so merging the same records again - a
+replayed micro-batch, a reloaded file, a rerun - leaves the table unchanged;
+a merge interrupted during its commit is completed by running it again.
 """
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from partwright.operators import current as C
 from partwright.session import HadoopFS
 
-COMMITTED = "_COMMITTED"
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
 
 
-class VersionedTable:
-    """Parquet table whose contents are replaced by committed versions."""
+class CurrentTable:
+    """Current employee records keyed by empno, in hash buckets."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
         self.fs = HadoopFS(spark, self.path)
 
-    def _committed(self) -> list[int]:
-        out = []
-        for name in self.fs.list_names(self.path):
-            if name.startswith("v=") and self.fs.exists(f"{self.path}/{name}/{COMMITTED}"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def read(self) -> DataFrame | None:
-        versions = self._committed()
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={versions[-1]}")
-
-    def replace(self, build: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        """Write ``build(current)`` as the next version and return it read back."""
-        versions = self._committed()
-        current = self.read()
-        nxt = (versions[-1] + 1) if versions else 1
-        target = f"{self.path}/v={nxt}"
-        build(current).write.mode("overwrite").parquet(target)
-        self.fs.write_text(f"{target}/{COMMITTED}", str(nxt))
-        return self.spark.read.parquet(target)
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("empno"), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        return self.fs.exists(f"{self.path}/_SUCCESS") or any(
+            n.startswith(f"{BUCKET}=") for n in self.fs.list_names(self.path)
+        )
+
+    def read(self) -> DataFrame:
+        """Current rows: the record columns, ``loaded_at`` and the bucket."""
+        return self.spark.read.parquet(self.path)
+
+    def merge(self, updates: DataFrame) -> None:
+        """Upsert records (record columns plus ``loaded_at``) by apply order."""
+        upd = updates.select(*C.CURRENT_COLUMNS, "loaded_at")
+        if self.exists():
+            touched = upd.select(self._bucket().alias(BUCKET)).distinct()
+            existing = self.read().join(touched, BUCKET, "left_semi").drop(BUCKET)
+            merged = C.merge_current(existing, upd)
+        else:
+            merged = C.merge_current(None, upd)
+        (
+            merged.withColumn(BUCKET, self._bucket())
+            .repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )

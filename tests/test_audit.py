@@ -39,3 +39,16 @@ def test_gap_profile_agrees_with_audit(spark):
     total = profile.agg(F.sum("n_empty")).first()[0]
     audit_total = A.audit_counts(A.flag_lines(df)).agg(F.sum("n_empty_cells")).first()[0]
     assert total == audit_total
+
+
+def test_status_table_is_clean_folder_and_counts(spark, scratch):
+    from partwright.operators import parse as P
+
+    df = lines_frame(spark, LINES)
+    A.audited_lines(df).write.mode("overwrite").partitionBy("status").parquet(scratch)
+    clean = spark.read.parquet(f"{scratch}/status={A.STATUS_CLEAN}")
+    want = P.complete_typed(to_records(df))
+    assert sorted(map(tuple, clean.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+    counts = A.counts_from_audited(spark.read.parquet(scratch))
+    direct = A.audit_counts(A.flag_lines(df))
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, direct.select(*counts.columns).collect()))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from partwright.operators import current as C
 from partwright.operators import parse as P
-from partwright.sinks.keyed_table import VersionedTable
+from partwright.sinks.keyed_table import CurrentTable
 from partwright.sources.extracts import to_records, with_batch_info
 from tests.helpers import batches_frame, lines_frame
 
@@ -38,9 +38,13 @@ def test_current_and_idempotent_merge(spark, scratch):
     cur = {r["empno"]: (float(r["sal"]) if r["sal"] is not None else None, r["ename"], r["batch_id"], r["line_no"])
            for r in C.current_records(valid).collect()}
     assert cur == {1: (11.0, "A", 1, 3), 2: (20.0, "B", 3, 1), 3: (30.0, "A", 3, 2)}
-    table = VersionedTable(spark, f"{scratch}/cur")
-    first = sorted(map(tuple, table.replace(lambda c: C.merge_current(c, valid)).collect()))
-    again = sorted(map(tuple, table.replace(lambda c: C.merge_current(c, valid)).collect()))
+    table = CurrentTable(spark, f"{scratch}/cur", buckets=4)
+    table.merge(valid.filter("batch_id = 2"))
+    table.merge(valid.filter("batch_id <> 2"))
+    first = sorted(map(tuple, table.read().select(*C.CURRENT_COLUMNS).collect()))
+    assert first == sorted(map(tuple, C.current_records(valid).select(*C.CURRENT_COLUMNS).collect()))
+    table.merge(valid)
+    again = sorted(map(tuple, table.read().select(*C.CURRENT_COLUMNS).collect()))
     assert first == again
 
 
