@@ -59,15 +59,20 @@ def lookup_join(
     return enrollments.join(side, key, "inner")
 
 
-def pair_join(persons: DataFrame, enrollments: DataFrame, key: str = "id") -> DataFrame:
+def pair_join(
+    persons: DataFrame, enrollments: DataFrame, key: str = "id", hot: list | None = None
+) -> DataFrame:
     """Inner equi-join keeping every matching pair (m x n rows per key).
 
-    A shuffle (sort-merge) join; adaptive execution splits a skewed key's
-    partition on the large side instead of sending it to one task.
+    With ``hot`` keys the large side's hot rows are salted across tasks
+    (:func:`salted_join`); otherwise the planner's own skew handling splits
+    an oversized partition.
     """
-    return persons.select(key, "name").join(
-        enrollments.select(key, "school"), key, "inner"
-    )
+    left = enrollments.select(key, "school")
+    right = persons.select(key, "name")
+    if hot:
+        return salted_join(left, right, key, hot)
+    return right.join(left, key, "inner")
 
 
 def join_line(id_col: str, name_col: str, school_col: str) -> F.Column:
@@ -127,3 +132,46 @@ def duplicate_ids(persons: DataFrame) -> DataFrame:
             "last_updated_at",
         )
     )
+
+
+# A key is hot when it holds at least this share of the large side's rows.
+HOT_SHARE = 0.02
+HOT_CANDIDATES = 20
+DEFAULT_SALTS = 16
+
+
+def hot_keys(big: DataFrame, key: str, share: float = HOT_SHARE, k: int = HOT_CANDIDATES) -> list:
+    """Keys holding at least ``share`` of ``big``'s rows (at most ``k`` of them).
+
+    Counts are exact and combined map-side; only the ``k`` largest keys reach
+    the driver, so the list has a fixed size bound.
+    """
+    total = big.count()
+    if total == 0:
+        return []
+    counts = big.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    top = counts.orderBy(F.col("n").desc()).limit(k).collect()
+    return [r[key] for r in top if r["n"] >= share * total]
+
+
+def salted_join(
+    big: DataFrame, small: DataFrame, key: str, hot: list, salts: int = DEFAULT_SALTS,
+    salt_cols: list[str] | None = None,
+) -> DataFrame:
+    """Inner equi-join that spreads each hot key over ``salts`` tasks.
+
+    Rows of ``big`` with a hot key get a salt from a hash of ``salt_cols``
+    (all columns by default), so retries route them the same way; the
+    matching rows of ``small`` are replicated once per salt. Other keys
+    keep salt 0 and join as usual. The result equals the plain join.
+    """
+    if not hot:
+        return big.join(small, key, "inner")
+    is_hot = F.col(key).isin(hot)
+    cols = salt_cols or big.columns
+    big_salted = big.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts))).otherwise(F.lit(0))
+    )
+    fan = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    small_salted = small.withColumn("_salt", F.explode(fan))
+    return big_salted.join(small_salted, [key, "_salt"], "inner").drop("_salt")

@@ -40,8 +40,14 @@ def person_school_lookup_join(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def person_school_shuffle_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every (person row, enrollment row) pair with equal ids."""
-    return J.pair_join(_persons(spark, tables_dir), _enrollments(spark, tables_dir)).select(
+    """Every (person row, enrollment row) pair with equal ids.
+
+    Ids holding a large share of enrollments are found first and salted, so
+    the busiest id is joined by many tasks instead of one.
+    """
+    enrollments = _enrollments(spark, tables_dir)
+    hot = J.hot_keys(enrollments.select("id"), "id")
+    return J.pair_join(_persons(spark, tables_dir), enrollments, hot=hot).select(
         "id", "name", "school"
     )
 
@@ -49,7 +55,9 @@ def person_school_shuffle_join(spark: SparkSession, tables_dir: str) -> DataFram
 def person_school_join_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined pairs written as comma-separated lines to a text folder, read back."""
     out = work_path(spark, "join_lines")
-    pairs = J.pair_join(_persons(spark, tables_dir), _enrollments(spark, tables_dir))
+    enrollments = _enrollments(spark, tables_dir)
+    hot = J.hot_keys(enrollments.select("id"), "id")
+    pairs = J.pair_join(_persons(spark, tables_dir), enrollments, hot=hot)
     pairs.select(J.join_line("id", "name", "school").alias("value")).write.mode(
         "overwrite"
     ).option("lineSep", "\n").text(out)

@@ -18,9 +18,9 @@ by the next run:
    exactly the old files listed in the manifest, and mark the run ``DONE``.
 
 Nothing is deleted before step 3 succeeds. On start, a run left before
-``VERIFIED`` is undone (its own staging folder is removed; originals were
-never touched) and a run left after it is finished (remaining moves and
-deletes are redone; both are idempotent).
+``VERIFIED`` is abandoned (marked so; its staged copies are never published
+and the originals were never touched) and a run left after it is finished
+(remaining moves and deletes are redone; both are idempotent).
 
 Run folders live under ``<root>/_compaction``; names starting with ``_`` are
 skipped by Spark's file listing, so readers of the dataset never see them.
@@ -43,6 +43,7 @@ from partwright.sources.folders import file_inventory
 STATE_DIR = "_compaction"
 VERIFIED = "VERIFIED"
 DONE = "DONE"
+ABANDONED = "ABANDONED"
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
@@ -173,11 +174,8 @@ class Compactor:
                 if limit is not None and ops >= limit:
                     return False
                 dest = f"{self.root}/{part_path}/{new_file_name(run, fname)}"
-                if not self.fs.exists(dest):
-                    if not self.fs.rename(f"{staged_dir}/{fname}", dest):
-                        raise OSError(f"could not move {fname} into {part_path}")
-                else:
-                    self.fs.delete(f"{staged_dir}/{fname}")
+                if not self.fs.exists(dest) and not self.fs.rename(f"{staged_dir}/{fname}", dest):
+                    raise OSError(f"could not move {fname} into {part_path}")
                 ops += 1
         for row in self.spark.read.parquet(f"{run_dir}/old_files").toLocalIterator():
             if self.fs.exists(row["path"]):
@@ -192,18 +190,18 @@ class Compactor:
     # -- driving ----------------------------------------------------------------
 
     def recover(self) -> list[str]:
-        """Finish verified runs and undo unverified ones left by a stop."""
+        """Finish verified runs and abandon unverified ones left by a stop."""
         handled = []
         for run in sorted(self.fs.list_names(self.state)):
             run_dir = f"{self.state}/{run}"
             names = set(self.fs.list_names(run_dir))
-            if DONE in names:
+            if DONE in names or ABANDONED in names:
                 continue
             if VERIFIED in names:
                 self.publish(run)
             else:
-                # Nothing was moved or deleted yet: drop this run's own folder.
-                self.fs.delete(run_dir, recursive=True)
+                # Nothing was moved or deleted yet; its staged copies stay unused.
+                self.fs.write_text(f"{run_dir}/{ABANDONED}", run)
             handled.append(run)
         return handled
 
@@ -221,6 +219,7 @@ class Compactor:
             return None
         self.stage(run)
         if not self.verify(run):
+            # This run's own staging folder; the originals were not touched.
             self.fs.delete(f"{self.state}/{run}", recursive=True)
             raise RuntimeError("staged line counts differ from the originals; nothing was changed")
         self.publish(run)

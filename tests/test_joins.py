@@ -71,6 +71,15 @@ def test_pair_join_is_m_by_n(spark):
     assert got == want
 
 
+def test_salted_join_equals_plain_join(spark):
+    p, e = _frames(spark)
+    hot = J.hot_keys(e, "id", share=0.2)
+    assert hot == ["110"]
+    salted = Counter(tuple(r) for r in J.pair_join(p, e, hot=hot).select("id", "name", "school").collect())
+    plain = Counter(tuple(r) for r in J.pair_join(p, e).select("id", "name", "school").collect())
+    assert salted == plain
+
+
 def test_join_line_keeps_positions(spark):
     df = spark.createDataFrame([("1", None, "X"), ("2", "B", None)], "id STRING, name STRING, school STRING")
     assert [r[0] for r in df.select(J.join_line("id", "name", "school")).collect()] == ["1,,X", "2,B,"]
