@@ -45,8 +45,10 @@ def position(name: str) -> int:
 
 
 def strip_cr(line: Column) -> Column:
-    """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r\\z", "")
+    """The line without one trailing carriage return (no regex involved)."""
+    return F.when(
+        F.endswith(line, F.lit("\r")), F.substr(line, F.lit(1), F.length(line) - 1)
+    ).otherwise(line)
 
 
 def split_fields(text: Column) -> Column:

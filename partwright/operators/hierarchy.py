@@ -30,25 +30,35 @@ def parent_links(cur: DataFrame) -> DataFrame:
     )
 
 
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def descend(links: DataFrame, roots: DataFrame) -> DataFrame:
     """Breadth-first levels below ``roots`` (empno, root, depth=0).
 
     Returns every node reachable downward with (empno, parent, root, depth);
-    roots keep depth 0. Nodes already placed are never placed again.
+    roots keep depth 0. Each node has one manager, so once the roots are
+    removed as children no node can be reached twice: a pass only joins the
+    newest level to the links, and only that level is checkpointed.
     """
-    placed = _keep(roots.join(links, "empno").select("empno", "parent", "root", "depth"))
-    frontier = placed
+    level = _keep(roots.join(links, "empno").select("empno", "parent", "root", "depth"))
+    children = _keep(links.join(roots.select("empno"), "empno", "left_anti"))
+    levels = [level]
     for _ in range(MAX_PASSES):
-        step = links.join(
-            frontier.select(F.col("empno").alias("parent"), "root", (F.col("depth") + 1).alias("depth")),
+        step = children.join(
+            level.select(F.col("empno").alias("parent"), "root", (F.col("depth") + 1).alias("depth")),
             "parent",
-        ).join(placed.select("empno"), "empno", "left_anti")
-        step = _keep(step.select("empno", "parent", "root", "depth"))
+        ).select("empno", "parent", "root", "depth")
+        step = _keep(step)
         if step.isEmpty():
             break
-        placed = _keep(placed.unionByName(step))
-        frontier = step
-    return placed
+        levels.append(step)
+        level = step
+    return _union_all(levels)
 
 
 def cycle_members(links: DataFrame, unplaced: DataFrame) -> DataFrame:
@@ -89,11 +99,16 @@ def cycle_labels(cycles: DataFrame) -> DataFrame:
 
 
 def subtree_sizes(placed: DataFrame) -> DataFrame:
-    """Nodes in each placed node's subtree (itself included), bottom-up by level."""
+    """Nodes in each placed node's subtree (itself included), bottom-up by level.
+
+    One pass per level, deepest first: a level's sizes are one plus the
+    summed sizes of its children on the level below.
+    """
+    placed = _keep(placed)
     max_depth = placed.agg(F.max("depth")).first()[0]
     if max_depth is None:
-        return placed.select("empno").withColumn("size", F.lit(1).cast("bigint")).limit(0)
-    sizes = None
+        return placed.select("empno", F.lit(1).cast("bigint").alias("size"))
+    levels = []
     below = None
     for d in range(max_depth, -1, -1):
         level = placed.filter(F.col("depth") == d).select("empno", "parent")
@@ -104,10 +119,9 @@ def subtree_sizes(placed: DataFrame) -> DataFrame:
             level_sizes = level.join(child_sums, "empno", "left").select(
                 "empno", "parent", (F.lit(1) + F.coalesce(F.col("_s"), F.lit(0))).cast("bigint").alias("size")
             )
-        level_sizes = _keep(level_sizes)
-        sizes = level_sizes if sizes is None else _keep(sizes.unionByName(level_sizes))
-        below = level_sizes
-    return sizes.select("empno", "size")
+        below = _keep(level_sizes)
+        levels.append(below)
+    return _union_all(levels).select("empno", "size")
 
 
 def management_chain(cur: DataFrame) -> DataFrame:
@@ -137,10 +151,7 @@ def reports_rollup(cur: DataFrame) -> DataFrame:
     labels = cycle_labels(loops)
     loop_roots = labels.select("empno", F.col("label").alias("root"), F.lit(0).alias("depth"))
     # Tails hanging into a loop: descend from loop nodes, loop nodes excluded.
-    tails = descend(links, loop_roots)
-    tails = tails.join(labels.select("empno"), "empno", "left_anti").select(
-        "empno", "parent", "root", (F.col("depth")).alias("depth")
-    )
+    tails = descend(links, loop_roots).filter(F.col("depth") > 0)
     tree_sizes = subtree_sizes(placed.unionByName(tails))
     loop_totals = (
         labels.select("empno", F.col("label").alias("root"))

@@ -13,15 +13,21 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     ``records`` comes from :func:`partwright.sources.extracts.to_records`.
     ``reason`` is null for a loadable record, else the first check it fails.
+
+    The parsed values are produced once per row by one projection (whose
+    code generation shares the split and conversions) and exposed through a
+    one-row ``inline``. Filters on them then stay above the ``Generate``
+    instead of being pushed down with the whole parsing expression inlined
+    into a filter, which would re-run it for every reference.
     """
     f = F.col("fields")
-    return records.select(
-        "*",
+    parsed = F.struct(
         *R.typed_columns(f),
         F.size(f).cast("int").alias("n_fields"),
         R.n_empty(f).cast("int").alias("n_empty"),
         R.failure_reason(f).alias("reason"),
     )
+    return records.select("*", F.inline(F.array(parsed)))
 
 
 def delimited_parse(records: DataFrame) -> DataFrame:
