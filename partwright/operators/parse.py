@@ -8,26 +8,38 @@ from pyspark.sql import functions as F
 from partwright.functions import records as R
 
 
+def with_computed(df: DataFrame, *cols: F.Column) -> DataFrame:
+    """Add columns computed once per row, shielded from filter push-down.
+
+    The columns are packed into one struct by a projection and unpacked by a
+    one-row ``inline``. Later filters on them cannot be pushed below that
+    ``Generate``, so an expensive expression is never re-inlined into a
+    filter (filters do not share subexpressions the way projections do).
+    """
+    packed = F.struct(*cols).alias("_computed")
+    return df.select("*", packed).select(*df.columns, F.inline(F.array(F.col("_computed"))))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the eight typed fields, ``n_fields``, ``n_empty`` and ``reason``.
 
     ``records`` comes from :func:`partwright.sources.extracts.to_records`.
     ``reason`` is null for a loadable record, else the first check it fails.
 
-    The parsed values are produced once per row by one projection (whose
-    code generation shares the split and conversions) and exposed through a
-    one-row ``inline``. Filters on them then stay above the ``Generate``
-    instead of being pushed down with the whole parsing expression inlined
-    into a filter, which would re-run it for every reference.
+    The parsed values are built once per row as one struct column by a
+    projection (whose generated code shares the split and the conversions)
+    and then unpacked with a one-row ``inline``. A filter on them stays above
+    that ``Generate`` instead of being pushed down to the scan with the whole
+    parsing expression inlined, where it would be re-run for every reference.
     """
     f = F.col("fields")
-    parsed = F.struct(
+    return with_computed(
+        records,
         *R.typed_columns(f),
         F.size(f).cast("int").alias("n_fields"),
         R.n_empty(f).cast("int").alias("n_empty"),
         R.failure_reason(f).alias("reason"),
     )
-    return records.select("*", F.inline(F.array(parsed)))
 
 
 def delimited_parse(records: DataFrame) -> DataFrame:

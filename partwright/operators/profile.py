@@ -50,10 +50,11 @@ def job_title_profile(records: DataFrame) -> DataFrame:
 
 def keyed_records(records: DataFrame) -> DataFrame:
     """Records with a usable (deptno, hiredate) partition key; others dropped."""
+    from partwright.operators.parse import with_computed
+
     f = F.col("fields")
-    return records.select(
-        "*", R.dept_key(f).alias("deptno"), R.hiredate_key(f).alias("hiredate")
-    ).filter(F.col("deptno").isNotNull() & F.col("hiredate").isNotNull())
+    keyed = with_computed(records, R.dept_key(f).alias("deptno"), R.hiredate_key(f).alias("hiredate"))
+    return keyed.filter(F.col("deptno").isNotNull() & F.col("hiredate").isNotNull())
 
 
 def partition_spelling_conflicts(records: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partwright.functions import records as R
+from partwright.operators.parse import with_computed
 from partwright.session import work_path
 from partwright.sinks import routed as W
 from partwright.sinks.partition_load import PartitionLoad
@@ -22,11 +23,12 @@ LINE_IDS = ["batch_id", "line_no"]
 def _routable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with their routing department (null when unusable)."""
     recs = to_records(read_table(spark, tables_dir, "emp_lines"))
-    return recs.select(
-        "batch_id", "line_no", F.col("record").alias("line"),
+    keyed = with_computed(
+        recs,
         R.dept_key(F.col("fields")).alias("deptno"),
         R.hiredate_key(F.col("fields")).alias("hiredate"),
     )
+    return keyed.select("batch_id", "line_no", F.col("record").alias("line"), "deptno", "hiredate")
 
 
 def _dept_stats(spark: SparkSession, path: str) -> DataFrame:
