@@ -2,9 +2,10 @@
 
 LATEST_NAME_CTE = """
 WITH latest AS (
-  SELECT id, arg_max(name, (updated_at, name IS NOT NULL, name)) AS name,
-         max(updated_at) AS updated_at, count(*) AS n_versions
-  FROM persons GROUP BY id
+  SELECT id, name, updated_at, count(*) OVER (PARTITION BY id) AS n_versions
+  FROM persons
+  QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY updated_at DESC, (name IS NOT NULL) DESC, name DESC) = 1
 )
 """
 
@@ -30,7 +31,9 @@ WITH norm_p AS (
   FROM (SELECT regexp_replace(id, '^\s+|\s+$', '', 'g') AS t, name, updated_at FROM persons)
   WHERE t IS NOT NULL
 ), lookup AS (
-  SELECT nid, arg_max(name, (updated_at, name IS NOT NULL, name)) AS name FROM norm_p GROUP BY nid
+  SELECT nid, name FROM norm_p
+  QUALIFY row_number() OVER (
+    PARTITION BY nid ORDER BY updated_at DESC, (name IS NOT NULL) DESC, name DESC) = 1
 ), norm_e AS (
   SELECT CASE WHEN t <> '' AND regexp_replace(t, '^0+', '') = '' THEN '0'
               ELSE regexp_replace(t, '^0+', '') END AS nid, raw_id, school

@@ -21,17 +21,27 @@ from partwright.operators import current as C
 from partwright.session import HadoopFS
 
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+BUCKETS_FILE = "_buckets"
 
 
 class CurrentTable:
-    """Current employee records keyed by empno, in hash buckets."""
+    """Current employee records keyed by empno, in hash buckets.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    The bucket count is fixed when the table is first written (by default
+    the session's shuffle parallelism, which a cluster sizes to its data)
+    and recorded in the table folder, so every later merge hashes keys the
+    same way whatever the session settings are then.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
         self.fs = HadoopFS(spark, self.path)
+        recorded = f"{self.path}/{BUCKETS_FILE}"
+        if self.fs.exists(recorded):
+            self.buckets = int(self.fs.read_text(recorded).strip())
+        else:
+            self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("empno"), F.lit(self.buckets)).cast("int")
@@ -62,3 +72,5 @@ class CurrentTable:
             .partitionBy(BUCKET)
             .parquet(self.path)
         )
+        if not self.fs.exists(f"{self.path}/{BUCKETS_FILE}"):
+            self.fs.write_text(f"{self.path}/{BUCKETS_FILE}", str(self.buckets))

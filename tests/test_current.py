@@ -46,6 +46,8 @@ def test_current_and_idempotent_merge(spark, scratch):
     table.merge(valid)
     again = sorted(map(tuple, table.read().select(*C.CURRENT_COLUMNS).collect()))
     assert first == again
+    # Reopened with another bucket count, the table keeps its recorded one.
+    assert CurrentTable(spark, f"{scratch}/cur", buckets=16).buckets == 4
 
 
 def test_salary_changes_and_history(spark):

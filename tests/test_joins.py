@@ -19,6 +19,7 @@ PERSONS = [
     ("333", "Cy", D(2024, 1, 1)), ("333", "Cy", D(2024, 1, 1)),
     ("00444", "Dee", D(2024, 1, 1)), ("444", "Dan", D(2023, 1, 1)),
     ("555", "Eve", D(2024, 5, 5)), ("555", "Evé", D(2024, 5, 5)),
+    ("666", "Old", D(2024, 1, 1)), ("666", None, D(2024, 6, 1)),
 ]
 ENROLLMENTS = [
     ("110", "North", "001"), ("110", "South", "002"), ("110", "North", "001"),
@@ -49,7 +50,7 @@ def test_latest_per_key(spark):
     want = _latest(PERSONS)
     counts = Counter(r[0] for r in PERSONS)
     assert got == {k: (v, counts[k]) for k, v in want.items()}
-    assert got["222"][0] == "Bob" and got["555"][0] == "Evé"
+    assert got["222"][0] == "Bob" and got["555"][0] == "Evé" and got["666"][0] is None
 
 
 def test_lookup_join_matches_brute_force(spark):
