@@ -11,10 +11,14 @@ executor recomputes from the last level, never from the start.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_PASSES = 10_000
+# Every this many passes a level is checkpointed (lineage cut); in between
+# levels are persisted, so a lost executor recomputes at most a few passes.
+CHECKPOINT_EVERY = 4
 
 
 def _keep(df: DataFrame) -> DataFrame:
@@ -22,6 +26,14 @@ def _keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _level(df: DataFrame, pass_no: int) -> tuple[DataFrame, int]:
+    """Materialise one level; returns it with its row count (one job)."""
+    if pass_no % CHECKPOINT_EVERY == 0:
+        df = df.checkpoint(eager=False)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df, df.count()
+
+
 def parent_links(cur: DataFrame) -> DataFrame:
     """(empno, parent): parent is mgr when mgr names a current record, else null."""
     known = cur.select(F.col("empno").alias("mgr")).withColumn("_known", F.lit(True))
@@ -48,17 +60,17 @@ def descend(links: DataFrame, roots: DataFrame) -> DataFrame:
     level = _keep(roots.join(links, "empno").select("empno", "parent", "root", "depth"))
     children = _keep(links.join(roots.select("empno"), "empno", "left_anti"))
     levels = [level]
-    for _ in range(MAX_PASSES):
+    for pass_no in range(1, MAX_PASSES):
         step = children.join(
             level.select(F.col("empno").alias("parent"), "root", (F.col("depth") + 1).alias("depth")),
             "parent",
         ).select("empno", "parent", "root", "depth")
-        step = _keep(step)
-        if step.isEmpty():
+        step, n = _level(step, pass_no)
+        if n == 0:
             break
         levels.append(step)
         level = step
-    return _union_all(levels)
+    return _keep(_union_all(levels))
 
 
 def cycle_members(links: DataFrame, unplaced: DataFrame) -> DataFrame:
@@ -67,13 +79,13 @@ def cycle_members(links: DataFrame, unplaced: DataFrame) -> DataFrame:
     Peels nodes without children (within the set) until none is left to
     peel; in a one-manager graph what remains are exactly the loops.
     """
-    rest = _keep(unplaced.join(links, "empno").select("empno", "parent"))
-    for _ in range(MAX_PASSES):
+    rest, n = _level(unplaced.join(links, "empno").select("empno", "parent"), 0)
+    for pass_no in range(1, MAX_PASSES):
         has_child = rest.select(F.col("parent").alias("empno")).distinct()
-        leaves = rest.join(has_child, "empno", "left_anti")
-        if leaves.isEmpty():
+        kept, m = _level(rest.join(has_child, "empno", "left_semi"), pass_no)
+        if m == n:
             break
-        rest = _keep(rest.join(leaves.select("empno"), "empno", "left_anti"))
+        rest, n = kept, m
     return rest
 
 
@@ -83,14 +95,16 @@ def cycle_labels(cycles: DataFrame) -> DataFrame:
     After pass k each node knows the minimum over the next 2^k nodes of its
     loop; when no label changes the minimum covers the whole loop.
     """
-    state = _keep(cycles.select("empno", F.col("parent").alias("ptr"), F.least("empno", "parent").alias("label")))
-    for _ in range(MAX_PASSES):
+    state, _ = _level(
+        cycles.select("empno", F.col("parent").alias("ptr"), F.least("empno", "parent").alias("label")), 0
+    )
+    for pass_no in range(1, MAX_PASSES):
         ahead = state.select(F.col("empno").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("label").alias("label2"))
         nxt = state.join(ahead, "ptr").select(
             "empno", F.col("ptr2").alias("ptr"), F.least("label", "label2").alias("label"),
             (F.col("label2") < F.col("label")).alias("_changed"),
         )
-        nxt = _keep(nxt)
+        nxt, _ = _level(nxt, pass_no)
         changed = nxt.filter("_changed").limit(1).count()
         state = nxt.drop("_changed")
         if changed == 0:
@@ -119,7 +133,7 @@ def subtree_sizes(placed: DataFrame) -> DataFrame:
             level_sizes = level.join(child_sums, "empno", "left").select(
                 "empno", "parent", (F.lit(1) + F.coalesce(F.col("_s"), F.lit(0))).cast("bigint").alias("size")
             )
-        below = _keep(level_sizes)
+        below, _ = _level(level_sizes, max_depth - d)
         levels.append(below)
     return _union_all(levels).select("empno", "size")
 
