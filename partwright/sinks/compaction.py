@@ -25,13 +25,15 @@ and the originals were never touched) and a run left after it is finished
 Run folders live under ``<root>/_compaction``; names starting with ``_`` are
 skipped by Spark's file listing, so readers of the dataset never see them.
 Moves and deletes go through Hadoop's FileSystem on the driver, one call per
-file; their number is the number of merged files, not of lines.
+file (the number of merged files, not of lines), issued concurrently by a
+small thread pool since each call is latency-bound on a remote store.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +47,9 @@ VERIFIED = "VERIFIED"
 DONE = "DONE"
 ABANDONED = "ABANDONED"
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
+# Concurrent file-system calls while publishing (each call is latency-bound).
+PUBLISH_THREADS = 16
+DELETE_CHUNK = 1000
 
 
 class Compactor:
@@ -161,28 +166,52 @@ class Compactor:
         """Move staged files in, then delete the listed originals; True when done.
 
         ``limit`` bounds the file operations of this call (a partial publish,
-        finished by a later call or by recovery).
+        finished by a later call or by recovery); without it the moves, and
+        then the deletes in chunks, run on a small thread pool.
         """
         run_dir = f"{self.state}/{run}"
         dirs = {r["dir_id"]: r["part_path"] for r in self.spark.read.parquet(f"{run_dir}/dirs").toLocalIterator()}
-        ops = 0
+        moves = []
         for dir_id, part_path in dirs.items():
             staged_dir = f"{run_dir}/staged/dir_id={dir_id}"
             for fname in self.fs.list_names(staged_dir):
-                if not fname.startswith("part-"):
-                    continue
-                if limit is not None and ops >= limit:
-                    return False
-                dest = f"{self.root}/{part_path}/{new_file_name(run, fname)}"
-                if not self.fs.exists(dest) and not self.fs.rename(f"{staged_dir}/{fname}", dest):
-                    raise OSError(f"could not move {fname} into {part_path}")
-                ops += 1
+                if fname.startswith("part-"):
+                    dest = f"{self.root}/{part_path}/{new_file_name(run, fname)}"
+                    moves.append((f"{staged_dir}/{fname}", dest))
+        if limit is not None:
+            return self._publish_limited(run_dir, run, moves, limit)
+        with ThreadPoolExecutor(PUBLISH_THREADS) as pool:
+            list(pool.map(lambda m: self._move(*m), moves))
+            chunk = []
+            for row in self.spark.read.parquet(f"{run_dir}/old_files").toLocalIterator():
+                chunk.append(row["path"])
+                if len(chunk) >= DELETE_CHUNK:
+                    list(pool.map(self._delete_original, chunk))
+                    chunk = []
+            list(pool.map(self._delete_original, chunk))
+        self.fs.write_text(f"{run_dir}/{DONE}", run)
+        return True
+
+    def _move(self, src: str, dest: str) -> None:
+        if not self.fs.exists(dest) and not self.fs.rename(src, dest):
+            raise OSError(f"could not move {src} to {dest}")
+
+    def _delete_original(self, path: str) -> None:
+        if self.fs.exists(path) and not self.fs.delete(path):
+            raise OSError(f"could not delete {path}")
+
+    def _publish_limited(self, run_dir: str, run: str, moves: list, limit: int) -> bool:
+        ops = 0
+        for src, dest in moves:
+            if ops >= limit:
+                return False
+            self._move(src, dest)
+            ops += 1
         for row in self.spark.read.parquet(f"{run_dir}/old_files").toLocalIterator():
             if self.fs.exists(row["path"]):
-                if limit is not None and ops >= limit:
+                if ops >= limit:
                     return False
-                if not self.fs.delete(row["path"]):
-                    raise OSError(f"could not delete {row['path']}")
+                self._delete_original(row["path"])
                 ops += 1
         self.fs.write_text(f"{run_dir}/{DONE}", run)
         return True
