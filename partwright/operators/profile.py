@@ -101,8 +101,11 @@ def redelivered_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
 
     A file's content is fingerprinted without gathering its lines: each
     distinct record text contributes ``count * hash`` to two independent
-    64-bit sums, and files are grouped on (record count, both sums). The
-    fingerprint is order-free, so it does not depend on line order.
+    sums, and files are grouped on (record count, distinct texts, both
+    sums). The fingerprint is order-free, so line order does not matter.
+    Each candidate pair (file, earliest file of its group) is then confirmed
+    exactly by comparing per-text counts in a distributed join, so a hash
+    collision can never report two different files as copies.
     """
     per_text = records.groupBy("batch_id", "record").agg(F.count(F.lit(1)).alias("n"))
     # Decimal sums cannot overflow here: |n * hash| < 2^84 per text.
@@ -115,15 +118,24 @@ def redelivered_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_texts"),
     )
     ordered = prints.join(batches.select("batch_id", "loaded_at"), "batch_id")
-    first = ordered.groupBy("n_records", "s1", "s2", "n_texts").agg(
-        F.min(F.struct("loaded_at", "batch_id")).alias("first")
-    )
-    return (
-        ordered.join(first, ["n_records", "s1", "s2", "n_texts"])
+    group = ["n_records", "s1", "s2", "n_texts"]
+    first = ordered.groupBy(*group).agg(F.min(F.struct("loaded_at", "batch_id")).alias("first"))
+    candidates = (
+        ordered.join(first, group)
         .filter(F.col("batch_id") != F.col("first.batch_id"))
-        .select(
-            "batch_id",
-            F.col("first.batch_id").alias("original_batch_id"),
-            F.col("n_records").cast("bigint").alias("n_records"),
-        )
+        .select("batch_id", F.col("first.batch_id").alias("original_batch_id"), "n_records", "n_texts")
+    )
+    # Exact check: every distinct text of the file has the same count in the original.
+    mine = candidates.join(per_text, "batch_id")
+    theirs = per_text.select(
+        F.col("batch_id").alias("original_batch_id"), "record", F.col("n").alias("n_orig")
+    )
+    matched = (
+        mine.join(theirs, ["original_batch_id", "record"], "left")
+        .groupBy("batch_id", "original_batch_id", "n_records", "n_texts")
+        .agg(F.count_if(F.col("n") == F.col("n_orig")).alias("n_same"))
+        .filter(F.col("n_same") == F.col("n_texts"))
+    )
+    return matched.select(
+        "batch_id", "original_batch_id", F.col("n_records").cast("bigint").alias("n_records")
     )
