@@ -140,6 +140,7 @@ def subtree_sizes(placed: DataFrame) -> DataFrame:
 
 def management_chain(cur: DataFrame) -> DataFrame:
     """Per current employee: top manager, chain length, and whether it loops."""
+    cur = _keep(cur.select("empno", "mgr"))
     links = _keep(parent_links(cur))
     tops = links.filter(F.col("parent").isNull()).select(
         "empno", F.col("empno").alias("root"), F.lit(0).alias("depth")
@@ -155,6 +156,7 @@ def management_chain(cur: DataFrame) -> DataFrame:
 
 def reports_rollup(cur: DataFrame) -> DataFrame:
     """Per current employee: direct reports and all reports through any chain."""
+    cur = _keep(cur.select("empno", "mgr"))
     links = _keep(parent_links(cur))
     tops = links.filter(F.col("parent").isNull()).select(
         "empno", F.col("empno").alias("root"), F.lit(0).alias("depth")
