@@ -42,15 +42,6 @@ def partition_owners(touch: DataFrame, order: tuple[str, ...]) -> DataFrame:
     )
 
 
-def owned_records(keyed: DataFrame, owners: DataFrame) -> DataFrame:
-    """Records of each partition's winning file (a semi join on the winner)."""
-    return keyed.join(
-        owners.select(*PARTITION_KEYS, "batch_id"),
-        [*PARTITION_KEYS, "batch_id"],
-        "left_semi",
-    )
-
-
 def replacement_history(touch: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """Each (file, partition) touch with the previous file that held it."""
     w = Window.partitionBy(*PARTITION_KEYS).orderBy(*order)

@@ -85,11 +85,6 @@ def emp_completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.counts_from_audited(audited)
 
 
-def audit_clean_folder(audit_path: str) -> str:
-    """The clean folder inside an audited table written by the audit job."""
-    return f"{audit_path.rstrip('/')}/status={A.STATUS_CLEAN}"
-
-
 def emp_field_gap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per field position: empty, spaces-only and NULL-word counts."""
     return A.gap_profile(_records(spark, tables_dir))

@@ -254,8 +254,12 @@ class Compactor:
         self.publish(run)
         return run
 
-    def report(self, run: str, run_day: str) -> DataFrame:
-        """Per compacted directory: files before and after, and the reduction."""
+    def report(self, run: str, run_day: str | None = None) -> DataFrame:
+        """Per compacted directory: files before and after, and the reduction.
+
+        ``run_day`` labels the rows (``yyyyMMdd``); by default it is the
+        session's current date.
+        """
         run_dir = f"{self.state}/{run}"
         inv = self.spark.read.parquet(f"{run_dir}/inventory")
         before = inv.groupBy("part_path").agg(F.count(F.lit(1)).alias("n_before"))
@@ -269,7 +273,7 @@ class Compactor:
         return out.select(
             F.lit(self.name).alias("table_dir"),
             "part_path",
-            F.lit(run_day).alias("run_day"),
+            (F.lit(run_day) if run_day else F.date_format(F.current_date(), "yyyyMMdd")).alias("run_day"),
             F.col("n_before").cast("bigint"),
             n_after.cast("bigint").alias("n_after"),
             (F.col("n_before") - n_after).cast("bigint").alias("n_removed"),
@@ -288,8 +292,3 @@ class Compactor:
 def new_file_name(run: str, staged_name: str) -> str:
     """Published name of a merged file: keeps the ``part-`` prefix, tags the run."""
     return f"part-{run}-{staged_name.removeprefix('part-')}"
-
-
-def today_stamp() -> str:
-    """Today's date as ``yyyyMMdd`` (the report's run-day label)."""
-    return _dt.date.today().strftime("%Y%m%d")
