@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the employee-extract jobs.
+"""Expected-result SQL (DuckDB dialect) for the employee-extract jobs.
 
 Each constant states a job's result in plain SQL over the input tables,
 registered as views under their table names. The tests run both and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the small-file folder jobs.
+"""Expected-result SQL (DuckDB dialect) for the small-file folder jobs.
 
 The folder is described by ``frag_files`` and ``frag_lines``: a file's size
 is the sum over its lines of (UTF-8 bytes + 1), minus one when its last line

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the person and enrollment jobs."""
+"""Expected-result SQL (DuckDB dialect) for the person and enrollment jobs."""
 
 LATEST_NAME_CTE = """
 WITH latest AS (

@@ -1,4 +1,4 @@
-"""Table jobs compared with their reference SQL on the smallest tables."""
+"""Table jobs compared with their expected-result SQL on the smallest tables."""
 
 from __future__ import annotations
 
