@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from partwright.functions import keys as K
 
-# Lookups up to this many rows are broadcast (about 100 bytes a row).
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Lookups up to this many rows are broadcast (about 100 bytes a row, ~20 MB):
+# small enough to ship to every executor of a large cluster.
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def latest_per_key(people: DataFrame, key: str = "id") -> DataFrame:
