@@ -38,15 +38,9 @@ def latest_per_key(people: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
-def sized_broadcast(lookup: DataFrame, max_rows: int) -> DataFrame:
-    """``lookup`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    The row count is measured (one small job) rather than assumed, so a
-    lookup that grows past the bound falls back to a shuffle join.
-    """
-    if max_rows > 0 and lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
+def fits_broadcast(lookup: DataFrame, max_rows: int) -> bool:
+    """Whether ``lookup`` holds at most ``max_rows`` rows (measured, not assumed)."""
+    return max_rows > 0 and lookup.limit(max_rows + 1).count() <= max_rows
 
 
 def lookup_join(
@@ -55,9 +49,16 @@ def lookup_join(
     key: str = "id",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Inner join of each enrollment to at most one lookup row on ``key``."""
-    side = sized_broadcast(lookup, max_broadcast_rows)
-    return enrollments.join(side, key, "inner")
+    """Inner join of each enrollment to at most one lookup row on ``key``.
+
+    A lookup under the row bound is broadcast, so the large side is never
+    shuffled. A larger lookup is joined by shuffle; then keys holding a large
+    share of the large side are salted over several tasks first.
+    """
+    if fits_broadcast(lookup, max_broadcast_rows):
+        return enrollments.join(F.broadcast(lookup), key, "inner")
+    hot = hot_keys(enrollments.select(key), key)
+    return salted_join(enrollments, lookup, key, hot)
 
 
 def pair_join(
