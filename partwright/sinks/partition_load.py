@@ -96,7 +96,15 @@ class PartitionLoad:
         n_pending = pending.select("batch_id").distinct().count()
         if n_pending == 0:
             return 0
-        pending.filter(~keyed_ok).write.mode("append").parquet(f"{self.path}/{REJECTED}")
+        # Per-file folders replaced on a rerun, so a retried load never
+        # sets the same records aside twice.
+        (
+            pending.filter(~keyed_ok)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{self.path}/{REJECTED}")
+        )
         good = pending.filter(keyed_ok)
         extra = [c for c in self.order if c != "batch_id"]
         touch = good.groupBy("batch_id", *extra, *self.keys).agg(

@@ -69,8 +69,17 @@ def test_incremental_loads_equal_one_load(spark, scratch):
     for b in (1, 2, 3):
         t.load(spark.createDataFrame(FILES[b], SCHEMA))
     assert _read(t) == _brute([FILES[1], FILES[2], FILES[3]])
-    rejected = spark.read.parquet(f"{t.path}/_rejected").count()
-    assert rejected == 2
+    rejected = spark.read.parquet(f"{t.path}/_rejected")
+    assert rejected.count() == 2
+    # A retried load of a file (ledger not yet written) sets nothing aside twice.
+    from partwright.sinks.partition_load import TOUCHES
+    t2 = _table(spark, f"{scratch}/retry")
+    t2.load(spark.createDataFrame(FILES[1], SCHEMA))
+    t3 = _table(spark, f"{scratch}/retry")
+    # Stand in for a stop after the data commit: the ledger append never happened.
+    t3.fs.rename(f"{t3.path}/{TOUCHES}", f"{scratch}/ledger_not_written")
+    t3.load(spark.createDataFrame(FILES[1], SCHEMA))
+    assert spark.read.parquet(f"{t3.path}/_rejected").count() == 1
 
 
 def test_older_file_never_overwrites_newer(spark, scratch):

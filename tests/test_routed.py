@@ -58,3 +58,23 @@ def test_partition_filter_prunes_directories(spark, scratch):
     plan = sel._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "deptno" in plan
     assert sel.count() == 4
+
+
+def test_awkward_string_keys_round_trip(spark, scratch):
+    # Made-up keys with characters that need escaping in directory names.
+    keys = ["a/b", "x=y", "001", "1", " sp ", None]
+    rows = [(k, i, f"{k}|{i}") for k in keys for i in range(3)]
+    df = spark.createDataFrame(rows, "k STRING, n INT, line STRING")
+    W.write_one_file_per_key(df, f"{scratch}/s", "k", "line")
+    back = W.read_routed(spark, f"{scratch}/s", "k STRING")
+    got = Counter((r["k"], r["value"]) for r in back.collect())
+    assert got == Counter((k, line) for k, _, line in rows)
+    files = {r["k"]: r["n_files"] for r in W.routed_stats(back, ["k"]).collect()}
+    assert files == {k: 1 for k in keys}
+
+
+def test_fanout_with_more_files_than_rows(spark, scratch):
+    df = spark.createDataFrame([(30, 0, "only"), (10, 0, "x")], "deptno INT, line_no INT, line STRING")
+    W.write_fanout(df, f"{scratch}/f", "deptno", "line", {30: 4}, ["deptno", "line_no"])
+    stats, routed = _stats(spark, f"{scratch}/f")
+    assert stats[30] == (1, 1, 1) and stats[10] == (1, 1, 1)
