@@ -13,7 +13,7 @@ from partwright.operators import partitions as PT
 from partwright.operators import profile as PR
 from partwright.operators import skew as S
 from partwright.session import work_path
-from partwright.sources.extracts import to_records, with_batch_info
+from partwright.sources.extracts import read_extract_files, to_records, with_batch_info
 from partwright.sources.tables import read_table
 
 SAMPLE_FRACTION = 0.3
@@ -52,13 +52,22 @@ def emp_delimited_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def emp_parse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that cannot be loaded, with the first failing check.
 
-    The failing lines are written to their own quarantine folder; the result
-    is that folder read back.
+    One parse feeds two folders: failing lines go to the quarantine folder,
+    passing records (typed) to the load folder. The result is the quarantine
+    folder read back.
     """
-    out = work_path(spark, "quarantine")
-    bad = P.quarantined(_records(spark, tables_dir))
-    bad.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    base = work_path(spark, "quarantine")
+    parsed = P.parse_records(_records(spark, tables_dir)).select(
+        "batch_id", "line_no", "record", *R.FIELDS, "reason"
+    )
+    (
+        parsed.withColumn("passed", F.col("reason").isNull())
+        .write.mode("overwrite")
+        .partitionBy("passed")
+        .parquet(base)
+    )
+    bad = spark.read.parquet(f"{base}/passed=false")
+    return bad.select("batch_id", "line_no", "reason", F.col("record").alias("line"))
 
 
 def emp_complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,6 +94,27 @@ def emp_completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.counts_from_audited(audited)
 
 
+def audit_landed_files(
+    spark: SparkSession, landing: str, batches: DataFrame, out: str
+) -> DataFrame:
+    """The completeness audit over landed extract files read as text.
+
+    Files are read with the declared one-column text schema (nothing is
+    inferred), mapped to their batch ids through the batch table, and
+    audited exactly like :func:`emp_completeness_audit`: one write of every
+    line into ``out`` partitioned by status (``status=clean`` is the clean
+    folder), then the per-file counts from that table.
+    """
+    lines = read_extract_files(spark, landing, drop_cr=False).join(
+        batches.select("file_name", "batch_id"), "file_name"
+    )
+    A.audited_lines(lines.select("batch_id", "line_no", "line")).write.mode(
+        "overwrite"
+    ).partitionBy("status").parquet(out)
+    audited = spark.read.parquet(out).select("batch_id", "n_empty", "status")
+    return A.counts_from_audited(audited)
+
+
 def emp_field_gap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per field position: empty, spaces-only and NULL-word counts."""
     return A.gap_profile(_records(spark, tables_dir))

@@ -17,7 +17,7 @@ from partwright.functions import records as R
 TEXT_SCHEMA = "value STRING"
 
 
-def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
+def read_extract_files(spark: SparkSession, path: str, drop_cr: bool = True) -> DataFrame:
     """Read landed extract files as ``(file_name, line_no, line)``.
 
     Each file is read whole (``wholetext``) so that line numbers are exact
@@ -32,7 +32,7 @@ def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
         .text(path, wholetext=True)
         .select(F.col("_metadata.file_name").alias("file_name"), "value")
     )
-    return file_lines(raw)
+    return file_lines(raw, drop_cr)
 
 
 def split_file(value: F.Column, drop_cr: bool = True) -> F.Column:
