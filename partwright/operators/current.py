@@ -52,12 +52,13 @@ def _same(a: str, b: str) -> F.Column:
     return F.col(a).eqNullSafe(F.col(b))
 
 
-def scd2_history(valid: DataFrame) -> DataFrame:
+def scd2_history(valid: DataFrame, keep_start: bool = False) -> DataFrame:
     """Type-2 history: one row per version of each employee.
 
     Consecutive applied records with equal typed fields form one version.
     A window per employee spans that employee's records only, whose number
-    is bounded by the number of files that restate it.
+    is bounded by the number of files that restate it. With ``keep_start``
+    each version also keeps the batch and line of the record that began it.
     """
     w = Window.partitionBy("empno").orderBy(*APPLY_ORDER)
     prev = valid.select(
@@ -80,10 +81,13 @@ def scd2_history(valid: DataFrame) -> DataFrame:
         F.col("loaded_at").alias("valid_from"),
         F.lead("loaded_at").over(wv).alias("valid_to"),
         F.lead("rn").over(wv).isNull().alias("is_current"),
+        F.col("batch_id").alias("start_batch_id"),
+        F.col("line_no").alias("start_line_no"),
     )
+    extra = ["start_batch_id", "start_line_no"] if keep_start else []
     return versions.select(
         "empno", "version_no", *[c for c in R.FIELDS if c != "empno"],
-        "valid_from", "valid_to", "is_current",
+        "valid_from", "valid_to", "is_current", *extra,
     )
 
 

@@ -228,10 +228,20 @@ def emp_salary_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def emp_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every version of each employee with its validity interval."""
-    out = work_path(spark, "scd2_history")
-    C.scd2_history(_valid_ordered(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Every version of each employee with its validity interval.
+
+    The valid records are merged into a bucketed history table (files
+    already merged are skipped, so a rerun changes nothing) and the table
+    is read back.
+    """
+    from partwright.sinks.keyed_table import HistoryTable
+
+    table = HistoryTable(spark, work_path(spark, "scd2_history"))
+    table.merge(_valid_ordered(spark, tables_dir))
+    return table.read().select(
+        "empno", "version_no", *[c for c in R.FIELDS if c != "empno"],
+        "valid_from", "valid_to", "is_current",
+    )
 
 
 def emp_dept_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:

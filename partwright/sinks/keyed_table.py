@@ -74,3 +74,78 @@ class CurrentTable:
         )
         if not self.fs.exists(f"{self.path}/{BUCKETS_FILE}"):
             self.fs.write_text(f"{self.path}/{BUCKETS_FILE}", str(self.buckets))
+
+
+APPLIED = "_applied"
+
+
+class HistoryTable:
+    """Type-2 history of employee records, merged file by file, in hash buckets.
+
+    Each version row keeps the apply order of the record that began it
+    (``start_batch_id``, ``start_line_no`` and ``valid_from``). A merge skips
+    files already applied (an ``_applied`` ledger), turns the existing
+    versions of the touched buckets back into their starting records, adds
+    the new records, recomputes the versions of those employees and rewrites
+    only those buckets. Consecutive equal records collapse into one version,
+    so a version's starting record stands for all of its records as long as
+    files are applied in arrival order, which is how loads run.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.fs = HadoopFS(spark, self.path)
+        recorded = f"{self.path}/{BUCKETS_FILE}"
+        if self.fs.exists(recorded):
+            self.buckets = int(self.fs.read_text(recorded).strip())
+        else:
+            self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("empno"), F.lit(self.buckets)).cast("int")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def merge(self, updates: DataFrame) -> int:
+        """Merge valid records (typed fields, batch_id, line_no, loaded_at); returns files applied."""
+        from partwright.functions import records as R
+
+        cols = [*R.FIELDS, "batch_id", "line_no", "loaded_at"]
+        new = updates.select(*cols)
+        ledger = f"{self.path}/{APPLIED}"
+        if self.fs.exists(ledger):
+            new = new.join(self.spark.read.parquet(ledger), "batch_id", "left_anti")
+        files = new.select("batch_id").distinct()
+        n_files = files.count()
+        if n_files == 0:
+            return 0
+        records = new
+        if self.fs.exists(f"{self.path}/{BUCKETS_FILE}"):
+            touched = new.select(self._bucket().alias(BUCKET)).distinct()
+            starts = (
+                self.read()
+                .join(touched, BUCKET, "left_semi")
+                .select(
+                    *[c for c in R.FIELDS],
+                    F.col("start_batch_id").alias("batch_id"),
+                    F.col("start_line_no").alias("line_no"),
+                    F.col("valid_from").alias("loaded_at"),
+                )
+            )
+            records = starts.unionByName(new)
+        records = records.dropDuplicates(["empno", "loaded_at", "batch_id", "line_no"])
+        history = C.scd2_history(records, keep_start=True)
+        (
+            history.withColumn(BUCKET, self._bucket())
+            .repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+        if not self.fs.exists(f"{self.path}/{BUCKETS_FILE}"):
+            self.fs.write_text(f"{self.path}/{BUCKETS_FILE}", str(self.buckets))
+        files.write.mode("append").parquet(ledger)
+        return n_files

@@ -58,3 +58,18 @@ def test_salary_changes_and_history(spark):
     hist = sorted((r["empno"], r["version_no"], r["is_current"]) for r in C.scd2_history(valid).collect())
     assert hist == [(1, 1, False), (1, 2, False), (1, 3, True), (2, 1, False), (2, 2, True),
                     (3, 1, False), (3, 2, True)]
+
+
+def test_history_merged_file_by_file_equals_full(spark, scratch):
+    from partwright.sinks.keyed_table import HistoryTable
+
+    valid = _valid(spark)
+    cols = ["empno", "version_no", "sal", "ename", "valid_from", "valid_to", "is_current"]
+    full = sorted(map(tuple, C.scd2_history(valid).select(*cols).collect()))
+    table = HistoryTable(spark, f"{scratch}/hist", buckets=2)
+    for b in (2, 1, 3):  # arrival (loaded_at) order
+        table.merge(valid.filter(f"batch_id = {b}"))
+    got = sorted(map(tuple, table.read().select(*cols).collect()))
+    assert got == full
+    assert table.merge(valid) == 0
+    assert sorted(map(tuple, table.read().select(*cols).collect())) == full
