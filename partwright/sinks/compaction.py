@@ -12,10 +12,11 @@ by the next run:
    ``_metadata.file_size`` filter) and write their lines into a staging
    folder inside the run folder, one sub-folder per directory;
 3. *verify* - compare line counts per directory between the originals and
-   the staged files, then write the manifest (old files, new files,
-   destinations) and mark the run ``VERIFIED``;
+   the staged files, then write the manifest (``old_files``; ``new_files``
+   with their destinations) and mark the run ``VERIFIED``;
 4. *publish* - move the staged files into their directories, then delete
-   exactly the old files listed in the manifest, and mark the run ``DONE``.
+   exactly the old files listed in the manifest, mark the run ``DONE`` and
+   write its report (files before and after per directory).
 
 Nothing is deleted before step 3 succeeds. On start, a run left before
 ``VERIFIED`` is abandoned (marked so; its staged copies are never published
@@ -159,9 +160,28 @@ class Compactor:
         self._selected_small(run_dir).select("path", "part_path").write.mode("overwrite").parquet(
             f"{run_dir}/old_files"
         )
+        self._new_files(run).write.mode("overwrite").parquet(f"{run_dir}/new_files")
         self.fs.write_text(f"{run_dir}/{VERIFIED}", run)
         return True
 
+    def _new_files(self, run: str) -> DataFrame:
+        """The staged files of a run with the path each is published under."""
+        run_dir = f"{self.state}/{run}"
+        staged = (
+            self.spark.read.schema("value STRING, dir_id STRING")
+            .option("lineSep", "\n")
+            .text(f"{run_dir}/staged")
+            .select("dir_id", F.col("_metadata.file_path").alias("staged_path"),
+                    F.col("_metadata.file_name").alias("file_name"))
+            .distinct()
+        )
+        dirs = self.spark.read.parquet(f"{run_dir}/dirs").select("dir_id", "part_path")
+        dest = F.concat(
+            F.lit(self.root + "/"), F.col("part_path"), F.lit("/"),
+            F.lit(f"part-{run}-"), F.regexp_replace(F.col("file_name"), "^part-", ""),
+        )
+        return staged.join(dirs, "dir_id").select("staged_path", dest.alias("dest_path"), "part_path")
+
     def publish(self, run: str, limit: int | None = None) -> bool:
         """Move staged files in, then delete the listed originals; True when done.
 
@@ -170,14 +190,10 @@ class Compactor:
         then the deletes in chunks, run on a small thread pool.
         """
         run_dir = f"{self.state}/{run}"
-        dirs = {r["dir_id"]: r["part_path"] for r in self.spark.read.parquet(f"{run_dir}/dirs").toLocalIterator()}
-        moves = []
-        for dir_id, part_path in dirs.items():
-            staged_dir = f"{run_dir}/staged/dir_id={dir_id}"
-            for fname in self.fs.list_names(staged_dir):
-                if fname.startswith("part-"):
-                    dest = f"{self.root}/{part_path}/{new_file_name(run, fname)}"
-                    moves.append((f"{staged_dir}/{fname}", dest))
+        moves = [
+            (r["staged_path"], r["dest_path"])
+            for r in self.spark.read.parquet(f"{run_dir}/new_files").toLocalIterator()
+        ]
         if limit is not None:
             return self._publish_limited(run_dir, run, moves, limit)
         with ThreadPoolExecutor(PUBLISH_THREADS) as pool:
@@ -252,6 +268,7 @@ class Compactor:
             self.fs.delete(f"{self.state}/{run}", recursive=True)
             raise RuntimeError("staged line counts differ from the originals; nothing was changed")
         self.publish(run)
+        self.report(run).write.mode("overwrite").parquet(f"{self.state}/{run}/report")
         return run
 
     def report(self, run: str, run_day: str | None = None) -> DataFrame:

@@ -90,6 +90,10 @@ def test_compaction_keeps_every_line(spark, scratch):
     report = {r["part_path"]: (r["n_before"], r["n_after"], r["n_removed"]) for r in c.report(run, "20250101").collect()}
     assert report == {"day=1/minute=5": (7, 3, 4), "day=2/minute=5": (2, 1, 1)}
     assert len(c.report(run).first()["run_day"]) == 8
+    written = spark.read.parquet(os.path.join(scratch, "_compaction", run, "report"))
+    assert written.count() == 2
+    manifest = spark.read.parquet(os.path.join(scratch, "_compaction", run, "new_files"))
+    assert manifest.count() == 2 and manifest.filter("dest_path LIKE '%/part-%'").count() == 2
     # A second run finds fewer than two small files per directory: nothing changes.
     assert c.run() is None
     assert _lines_by_dir(scratch) == before
