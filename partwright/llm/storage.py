@@ -1,0 +1,19 @@
+"""Intermediate tables on the cluster's shared storage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from partwright.session import work_path
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written as Parquet under the shared checkpoint folder and read back.
+
+    The copy cuts the lineage: later steps read it, column by column, also
+    after executors are lost.
+    """
+    spark = frame.sparkSession
+    path = work_path(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
