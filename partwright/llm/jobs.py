@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwright.llm import decontamination, quality_rules, sharding
+from partwright.llm import decontamination, near_duplicates, quality_rules, sharding
 from partwright.sources.tables import read_table
 
 
@@ -25,6 +25,11 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates of each document, and the one that is kept."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 16 shards of near-equal bytes."""
     placed = sharding.shards(read_table(spark, tables_dir, "documents"), 16)
