@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwright.llm import decontamination, near_duplicates, quality_rules, sharding
+from partwright.llm import decontamination, near_duplicates, packing, quality_rules, sharding
 from partwright.sources.tables import read_table
 
 
@@ -42,3 +42,8 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules.judged_documents(read_table(spark, tables_dir, "documents"), carried=["doc_id"])
     return judged.select(F.col("row")["doc_id"].alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "signs", "host_rate")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' tokens in sequences of 2048, piece by piece."""
+    return packing.packed(read_table(spark, tables_dir, "documents"))
