@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwright.llm import decontamination, near_duplicates, packing, quality_rules, sharding
+from partwright.llm import decontamination, near_duplicates, packing, passages, quality_rules, sharding
 from partwright.sources.tables import read_table
 
 
@@ -47,3 +47,8 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents' tokens in sequences of 2048, piece by piece."""
     return packing.packed(read_table(spark, tables_dir, "documents"))
+
+
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that documents share, where they stand and where they are kept."""
+    return passages.repeated_passages(read_table(spark, tables_dir, "documents"))

@@ -92,6 +92,13 @@ def _powers_to(n: int) -> np.ndarray:
     return _powers
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the values from each start to the next; zeros at a run's end don't count."""
+    place = np.arange(starts[0], len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
+    values = values[starts[0] :] * _powers_to(int(place.max()) + 1)[place]
+    return mixed(np.add.reduceat(values, starts - starts[0]))
+
+
 def find_words(texts: Texts, table: np.ndarray) -> Words:
     """All words of the rows, in order."""
     values = table[texts.data]
@@ -107,6 +114,4 @@ def find_words(texts: Texts, table: np.ndarray) -> Words:
     first = np.searchsorted(starts, texts.bounds)
     if not len(starts):
         return Words(starts, ends, np.empty(0, np.uint64), first)
-    place = np.arange(starts[0], n) - np.repeat(starts, np.diff(starts, append=n))
-    values = values[starts[0] :] * _powers_to(int(place.max()) + 1)[place]
-    return Words(starts, ends, mixed(np.add.reduceat(values, starts - starts[0])), first)
+    return Words(starts, ends, run_hashes(values, starts), first)
