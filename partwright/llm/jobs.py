@@ -6,13 +6,28 @@ a compact form: counts, digests and verdicts instead of texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwright.llm import decontamination, near_duplicates, packing, passages, quality_rules, sharding
+from partwright.llm import (
+    decontamination,
+    near_duplicates,
+    packing,
+    passages,
+    personal_data,
+    quality_model,
+    quality_rules,
+    sharding,
+    toxicity,
+)
+from partwright.llm.labelled import remainder
 from partwright.sources.tables import read_table
 
 
+#: Scores from here on count as label 1.
+POSITIVE_SCORE = 0.7
+
+
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document inside 10-word benchmark passages, and the items hit."""
     found = decontamination.benchmark_matches(
@@ -52,3 +67,35 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that documents share, where they stand and where they are kept."""
     return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned quality score per document; a quarter of the ids is never learned from."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = quality_model.train_quality_model(docs, labels, remainder(4) != 2)
+    return _judged(quality_model.quality_scores(docs, model), remainder(4) == 2)
+
+
+def document_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned toxicity score per document; a third of the ids is never learned from."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = toxicity.train_toxicity_model(docs, labels, remainder(3) != 1)
+    return _judged(toxicity.toxicity_scores(docs, model), remainder(3) == 1)
+
+
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= POSITIVE_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data or credentials."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = personal_data.with_personal_data(docs.select("doc_id", "text"), personal_data.train_candidate_model(docs))
+    kinds = F.array(*(F.lit(kind) for kind in personal_data.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"], s["end"])), ",")
+    count = lambda rank: F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long")
+    return found.select(
+        F.col("row.doc_id").alias("doc_id"), *(count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS[:4])),
+        F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"),
+    )

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from partwright.llm.columns import without_spans
 from partwright.llm.storage import stored
-from partwright.llm.words import alphabet, find_words, run_hashes, SPACED, mixed, text_slices
+from partwright.llm.words import SPACED, alphabet, find_words, mixed, run_hashes, text_slices
 
 #: The gear hash covers this many bytes, which is also the least chunk size.
 GEAR_BYTES = 16
@@ -124,8 +125,5 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     rows = rows.join(cuts, F.col("row.doc_id") == F.col("cut_id"), "left")
     text = F.col("row.text")
-    begins = F.concat(F.array(F.lit(0)), F.transform("cut", lambda c: c["end"]))
-    ends = F.concat(F.transform("cut", lambda c: c["start"]), F.array(F.char_length(text)))
-    kept = F.zip_with(begins, ends, lambda a, b: F.substring(text, a + 1, F.greatest(b - a, F.lit(0))))
-    text = F.when(F.col("cut").isNull(), text).otherwise(F.array_join(kept, ""))
+    text = F.when(F.col("cut").isNull(), text).otherwise(without_spans(text, F.col("cut")))
     return rows.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))

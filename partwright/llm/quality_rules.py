@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partwright.llm.columns import computed_once
 from partwright.llm.storage import stored
 
 MIN_WORDS = 50
@@ -22,16 +23,6 @@ _SPACE = "[ \\t\\n\\x0B\\f\\r]"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
-def _step(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns computed once per row.
-
-    The one-row generator keeps the optimizer from copying an expression into
-    each place, such as a lambda's body, that refers to it.
-    """
-    made = F.struct(*(c.alias(name) for name, c in columns.items()))
-    return frame.select("*", F.inline(F.array(made)))
-
-
 def measured(docs: DataFrame, carried: list[str]) -> DataFrame:
     """``row`` (the ``carried`` columns) and measures of each document's whole text.
 
@@ -43,14 +34,14 @@ def measured(docs: DataFrame, carried: list[str]) -> DataFrame:
     rows = docs.select(row, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     words = F.filter(F.split("text", f"{_SPACE}+"), lambda w: w != "")
     # Few characters of prose are left without lower-case letters and spaces.
-    rows = _step(rows, words=words, rest=F.translate("text", f"{_LOWER} ", ""))
+    rows = computed_once(rows, words=words, rest=F.translate("text", f"{_LOWER} ", ""))
     n = F.size("words")
     windows = F.when(n >= 3, F.transform(
         F.slice("words", 1, F.greatest(n - 2, F.lit(0))),
         lambda w, i: F.struct(F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)).alias("key"), i.alias("at")),
     )).otherwise(F.array().cast("array<struct<key: bigint, at: int>>"))
     count = lambda characters: (F.char_length("rest") - F.char_length(F.translate("rest", characters, ""))).cast("long")
-    rows = _step(
+    rows = computed_once(
         rows,
         n_words=n.cast("long"),
         word_chars=F.char_length(F.array_join("words", "")).cast("long"),
@@ -66,7 +57,7 @@ def measured(docs: DataFrame, carried: list[str]) -> DataFrame:
         later = F.get("windows", i + 1)["key"]
         return F.coalesce(window["key"] == earlier, F.lit(False)) | F.coalesce(window["key"] == later, F.lit(False))
 
-    rows = _step(
+    rows = computed_once(
         rows,
         n_lines=F.size("lines").cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
