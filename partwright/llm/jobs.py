@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from partwright.llm import (
     decontamination,
+    language_model,
     near_duplicates,
     packing,
     passages,
@@ -76,6 +77,15 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _judged(quality_model.quality_scores(docs, model), remainder(4) == 2)
 
 
+def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document; a tenth of the ids is never learned from."""
+    docs = read_table(spark, tables_dir, "documents")
+    model, counts = language_model.train_language_model(docs.where(remainder(10) != 0))
+    return language_model.text_scores(docs, model, counts).select(
+        "doc_id", (remainder(10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def document_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A learned toxicity score per document; a third of the ids is never learned from."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
