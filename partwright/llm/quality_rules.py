@@ -13,6 +13,8 @@ MIN_WORDS = 50
 MAX_REPEATED = 0.5
 #: Warning signs: shares of a document that clean prose stays below.
 MAX_SYMBOLS_PER_WORD = 0.1
+#: More symbols than this are a second sign: menus, tables and mark-up.
+MANY_SYMBOLS_PER_WORD = 0.3
 MAX_DUPLICATE_LINES = 0.3
 MAX_MARKS_PER_WORD = 0.5
 MAX_CAPITALS = 0.5
@@ -102,6 +104,7 @@ def judged_documents(docs: DataFrame, host_column: str = "source", carried: list
     repeated = F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")
     signs = [
         _share("n_symbols", "n_words") > MAX_SYMBOLS_PER_WORD,
+        _share("n_symbols", "n_words") > MANY_SYMBOLS_PER_WORD,
         _share("n_marks", "n_words") > MAX_MARKS_PER_WORD,
         _share("n_capitals", "word_chars") > MAX_CAPITALS,
         _share("n_dup_lines", "n_lines") > MAX_DUPLICATE_LINES,
