@@ -1,37 +1,19 @@
-"""Management chains over current employee records, by iterative joins.
-
-Each employee has at most one manager, so the links form a forest whose
-roots are *top* managers (no manager, or a manager with no current record),
-plus a few chains that loop. Every pass below is a distributed join that
-moves one level (or doubles a pointer); the number of passes follows the
-depth of the hierarchy, not its size. Intermediate levels are checkpointed
-into the session's checkpoint folder so lineage stays short and a lost
-executor recomputes from the last level, never from the start.
+"""Management chains over current employee records, by pointer doubling.
+
+Each employee has at most one manager, so the links form trees below *top*
+managers (no manager, or one without a current record) and a few chains that
+loop. Every pass doubles the distance that a pointer spans, so the number of
+passes grows with the logarithm of the longest chain, and passes end when they
+have nothing left to do. Each pass writes its result to shared storage: a lost
+executor recomputes one pass at most.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PASSES = 10_000
-# Every this many passes a level is checkpointed (lineage cut); in between
-# levels are persisted, so a lost executor recomputes at most a few passes.
-CHECKPOINT_EVERY = 4
-
-
-def _keep(df: DataFrame) -> DataFrame:
-    """Materialise a pass result and cut its lineage (reliable checkpoint)."""
-    return df.checkpoint(eager=True)
-
-
-def _level(df: DataFrame, pass_no: int) -> tuple[DataFrame, int]:
-    """Materialise one level; returns it with its row count (one job)."""
-    if pass_no % CHECKPOINT_EVERY == 0:
-        df = df.checkpoint(eager=False)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df, df.count()
+from partwright.session import stored
 
 
 def parent_links(cur: DataFrame) -> DataFrame:
@@ -42,155 +24,114 @@ def parent_links(cur: DataFrame) -> DataFrame:
     )
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def _ahead(state: DataFrame, *columns: str) -> DataFrame:
+    """``state`` keyed by the pointer that leads to it, with renamed columns."""
+    return state.select(F.col("empno").alias("ptr"), *[F.col(c).alias(f"next_{c}") for c in columns])
 
 
-def descend(links: DataFrame, roots: DataFrame) -> DataFrame:
-    """Breadth-first levels below ``roots`` (empno, root, depth=0).
+def place_below_tops(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(empno, root, depth) of all employees below a top, and (empno, ptr) of the rest.
 
-    Returns every node reachable downward with (empno, parent, root, depth);
-    roots keep depth 0. Each node has one manager, so once the roots are
-    removed as children no node can be reached twice: a pass only joins the
-    newest level to the links, and only that level is checkpointed.
+    Before each pass, those placed are less than 2^k steps below their top, and
+    the others point 2^k steps up. A pass that places nobody shows that the
+    others reach no top: their chains loop.
     """
-    level = _keep(roots.join(links, "empno").select("empno", "parent", "root", "depth"))
-    children = _keep(links.join(roots.select("empno"), "empno", "left_anti"))
-    levels = [level]
-    for pass_no in range(1, MAX_PASSES):
-        step = children.join(
-            level.select(F.col("empno").alias("parent"), "root", (F.col("depth") + 1).alias("depth")),
-            "parent",
-        ).select("empno", "parent", "root", "depth")
-        step, n = _level(step, pass_no)
-        if n == 0:
-            break
-        levels.append(step)
-        level = step
-    return _keep(_union_all(levels))
-
-
-def cycle_members(links: DataFrame, unplaced: DataFrame) -> DataFrame:
-    """Nodes on a loop, among nodes whose chain never reaches a top.
-
-    Peels nodes without children (within the set) until none is left to
-    peel; in a one-manager graph what remains are exactly the loops.
+    columns = ("root", "depth", "ptr", "steps")
+    none = F.lit(None).cast("int")
+    placed = links.filter("parent IS NULL").select(
+        "empno", F.col("empno").alias("root"), F.lit(0).alias("depth"), none.alias("ptr"), F.lit(0).alias("steps"))
+    rest = links.filter("parent IS NOT NULL").select(
+        "empno", none.alias("root"), none.alias("depth"), F.col("parent").alias("ptr"), F.lit(1).alias("steps"))
+    found = 1
+    while found:
+        ahead = _ahead(placed.unionByName(rest), *columns)
+        moved = stored(rest.select("empno", "ptr", "steps").join(ahead, "ptr").select(
+            "empno", F.col("next_root").alias("root"),
+            F.when(F.col("next_root").isNotNull(), F.col("steps") + F.col("next_depth")).alias("depth"),
+            F.col("next_ptr").alias("ptr"), (F.col("steps") + F.col("next_steps")).alias("steps"),
+        ), "placed")
+        found = moved.filter("root IS NOT NULL").count()
+        placed, rest = placed.unionByName(moved.filter("root IS NOT NULL")), moved.filter("root IS NULL")
+    return placed.select("empno", "root", "depth"), rest.select("empno", "ptr")
+
+
+def loop_members(rest: DataFrame) -> DataFrame:
+    """(empno) of the employees on a loop, among chains that reach no top.
+
+    Following a pointer for as many steps as the longest tail ends on a loop,
+    from every loop member too. The set of places reached shrinks until then.
     """
-    rest, n = _level(unplaced.join(links, "empno").select("empno", "parent"), 0)
-    for pass_no in range(1, MAX_PASSES):
-        has_child = rest.select(F.col("parent").alias("empno")).distinct()
-        kept, m = _level(rest.join(has_child, "empno", "left_semi"), pass_no)
-        if m == n:
+    reached = rest.select(F.col("ptr").alias("empno")).distinct()
+    n = reached.count()
+    while n:
+        rest = stored(rest.join(_ahead(rest, "ptr"), "ptr").select("empno", F.col("next_ptr").alias("ptr")), "loop-pointers")
+        reached = rest.select(F.col("ptr").alias("empno")).distinct()
+        before, n = n, reached.count()
+        if n == before:
             break
-        rest, n = kept, m
-    return rest
+    return reached
 
 
-def cycle_labels(cycles: DataFrame) -> DataFrame:
-    """Label each loop by its smallest empno, by pointer doubling.
+def loop_labels(loops: DataFrame) -> DataFrame:
+    """Each loop member (empno, parent) with its loop's smallest empno as label.
 
-    After pass k each node knows the minimum over the next 2^k nodes of its
-    loop; when no label changes the minimum covers the whole loop.
+    After pass k a label is the minimum over the next 2^k members; when no
+    label changes it covers the whole loop.
     """
-    state, _ = _level(
-        cycles.select("empno", F.col("parent").alias("ptr"), F.least("empno", "parent").alias("label")), 0
-    )
-    for pass_no in range(1, MAX_PASSES):
-        ahead = state.select(F.col("empno").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("label").alias("label2"))
-        nxt = state.join(ahead, "ptr").select(
-            "empno", F.col("ptr2").alias("ptr"), F.least("label", "label2").alias("label"),
-            (F.col("label2") < F.col("label")).alias("_changed"),
-        )
-        nxt, _ = _level(nxt, pass_no)
-        changed = nxt.filter("_changed").limit(1).count()
-        state = nxt.drop("_changed")
-        if changed == 0:
-            break
+    state = stored(loops.select("empno", F.col("parent").alias("ptr"), F.least("empno", "parent").alias("label")), "loops")
+    changed = state.limit(1).count()
+    while changed:
+        moved = stored(state.join(_ahead(state, "ptr", "label"), "ptr").select(
+            "empno", F.col("next_ptr").alias("ptr"), F.least("label", "next_label").alias("label"),
+            (F.col("next_label") < F.col("label")).alias("_changed"),
+        ), "loops")
+        changed = moved.filter("_changed").limit(1).count()
+        state = moved.drop("_changed")
     return state.select("empno", "label")
 
 
-def subtree_sizes(placed: DataFrame) -> DataFrame:
-    """Nodes in each placed node's subtree (itself included), bottom-up by level.
+def subtree_sizes(links: DataFrame) -> DataFrame:
+    """(empno, size): employees in each subtree, itself included; links have no loop.
 
-    One pass per level, deepest first: a level's sizes are one plus the
-    summed sizes of its children on the level below.
+    After pass k a size covers everyone less than 2^k steps below, and each
+    employee adds its own to the one 2^k steps above.
     """
-    placed = _keep(placed)
-    max_depth = placed.agg(F.max("depth")).first()[0]
-    if max_depth is None:
-        return placed.select("empno", F.lit(1).cast("bigint").alias("size"))
-    levels = []
-    below = None
-    for d in range(max_depth, -1, -1):
-        level = placed.filter(F.col("depth") == d).select("empno", "parent")
-        if below is None:
-            level_sizes = level.select("empno", "parent", F.lit(1).cast("bigint").alias("size"))
-        else:
-            child_sums = below.groupBy(F.col("parent").alias("empno")).agg(F.sum("size").alias("_s"))
-            level_sizes = level.join(child_sums, "empno", "left").select(
-                "empno", "parent", (F.lit(1) + F.coalesce(F.col("_s"), F.lit(0))).cast("bigint").alias("size")
-            )
-        below, _ = _level(level_sizes, max_depth - d)
-        levels.append(below)
-    return _union_all(levels).select("empno", "size")
+    state = stored(links.select("empno", F.col("parent").alias("ptr"), F.lit(1).cast("bigint").alias("size")), "subtrees")
+    while state.filter("ptr IS NOT NULL").limit(1).count():
+        below = state.filter("ptr IS NOT NULL").groupBy(F.col("ptr").alias("empno")).agg(F.sum("size").alias("_below"))
+        further = state.filter("ptr IS NOT NULL").join(_ahead(state, "ptr"), "ptr").select("empno", "next_ptr")
+        state = stored(state.join(further, "empno", "left").join(below, "empno", "left").select(
+            "empno", F.col("next_ptr").alias("ptr"), (F.col("size") + F.coalesce("_below", F.lit(0))).alias("size")
+        ), "subtrees")
+    return state.select("empno", "size")
 
 
 def management_chain(cur: DataFrame) -> DataFrame:
     """Per current employee: top manager, chain length, and whether it loops."""
-    cur = _keep(cur.select("empno", "mgr"))
-    links = _keep(parent_links(cur))
-    tops = links.filter(F.col("parent").isNull()).select(
-        "empno", F.col("empno").alias("root"), F.lit(0).alias("depth")
-    )
-    placed = descend(links, tops)
-    return links.join(placed.select("empno", "root", "depth"), "empno", "left").select(
-        "empno",
-        F.col("root").alias("top_empno"),
-        F.col("depth").cast("int").alias("depth"),
-        F.col("root").isNull().alias("reaches_cycle"),
-    )
+    placed, rest = place_below_tops(stored(parent_links(stored(cur.select("empno", "mgr"), "managers")), "managers"))
+    return placed.select(
+        "empno", F.col("root").alias("top_empno"), F.col("depth").cast("int").alias("depth"), F.lit(False).alias("reaches_cycle")
+    ).unionByName(rest.select(
+        "empno", F.lit(None).cast("int").alias("top_empno"), F.lit(None).cast("int").alias("depth"), F.lit(True).alias("reaches_cycle")
+    ))
 
 
 def reports_rollup(cur: DataFrame) -> DataFrame:
-    """Per current employee: direct reports and all reports through any chain."""
-    cur = _keep(cur.select("empno", "mgr"))
-    links = _keep(parent_links(cur))
-    tops = links.filter(F.col("parent").isNull()).select(
-        "empno", F.col("empno").alias("root"), F.lit(0).alias("depth")
-    )
-    placed = descend(links, tops)
-    unplaced = links.select("empno").join(placed.select("empno"), "empno", "left_anti")
-    loops = cycle_members(links, unplaced)
-    labels = cycle_labels(loops)
-    loop_roots = labels.select("empno", F.col("label").alias("root"), F.lit(0).alias("depth"))
-    # Tails hanging into a loop: descend from loop nodes, loop nodes excluded.
-    tails = descend(links, loop_roots).filter(F.col("depth") > 0)
-    tree_sizes = subtree_sizes(placed.unionByName(tails))
-    loop_totals = (
-        labels.select("empno", F.col("label").alias("root"))
-        .unionByName(tails.select("empno", "root"))
-        .groupBy("root")
-        .agg(F.count(F.lit(1)).alias("_in_loop"))
-    )
-    loop_sizes = labels.join(loop_totals, labels["label"] == loop_totals["root"]).select(
-        "empno", F.col("_in_loop").cast("bigint").alias("size")
-    )
-    sizes = tree_sizes.unionByName(loop_sizes)
-    direct = (
-        cur.filter(F.col("mgr").isNotNull() & (F.col("mgr") != F.col("empno")))
-        .groupBy(F.col("mgr").alias("empno"))
-        .agg(F.count(F.lit(1)).alias("n_direct"))
-    )
-    return (
-        cur.select("empno")
-        .join(direct, "empno", "left")
-        .join(sizes, "empno", "left")
-        .select(
-            "empno",
-            F.coalesce(F.col("n_direct"), F.lit(0)).cast("bigint").alias("n_direct"),
-            (F.coalesce(F.col("size"), F.lit(1)) - 1).cast("bigint").alias("n_total"),
-        )
+    """Per current employee: direct reports and all reports through any chain.
+
+    Members of a loop report to each other, so each has the whole loop and
+    everyone below it. With the loops' own links cut, the rest are trees.
+    """
+    cur = stored(cur.select("empno", "mgr"), "managers")
+    links = stored(parent_links(cur), "managers")
+    _, rest = place_below_tops(links)
+    loops = loop_members(rest).join(links, "empno")
+    labels = loop_labels(loops)
+    cut = links.join(labels, "empno", "left").select("empno", F.when(F.col("label").isNull(), F.col("parent")).alias("parent"), "label")
+    sizes = subtree_sizes(cut).join(labels, "empno", "left")
+    whole = sizes.filter("label IS NOT NULL").groupBy("label").agg(F.sum("size").alias("_whole"))
+    sizes = sizes.join(whole, "label", "left").select("empno", F.coalesce("_whole", "size").alias("size"))
+    direct = cur.filter("mgr <> empno").groupBy(F.col("mgr").alias("empno")).agg(F.count(F.lit(1)).alias("n_direct"))
+    return sizes.join(direct, "empno", "left").select(
+        "empno", F.coalesce("n_direct", F.lit(0)).cast("bigint").alias("n_direct"), (F.col("size") - 1).cast("bigint").alias("n_total")
     )

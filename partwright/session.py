@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,6 +40,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/partwright/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written as Parquet under the checkpoint root and read back.
+
+    The copy cuts the lineage: later steps read it, column by column, also
+    after executors are lost.
+    """
+    spark = frame.sparkSession
+    path = work_path(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 class HadoopFS:
     """Thin access to Hadoop's FileSystem for the few driver-side file moves.
 

@@ -55,3 +55,15 @@ def test_management_chain(spark):
 def test_reports_rollup(spark):
     got = {r["empno"]: (r["n_direct"], r["n_total"]) for r in H.reports_rollup(_cur(spark)).collect()}
     assert got == {e: _brute_reports(e) for e in LINKS}
+
+
+def test_a_long_chain_takes_logarithmic_passes(spark, monkeypatch):
+    passes, stored = [], H.stored
+    monkeypatch.setattr(H, "stored", lambda frame, name: passes.append(name) or stored(frame, name))
+    n = 11_000
+    cur = spark.range(n).selectExpr("CAST(id AS INT) AS empno", "CAST(IF(id = 0, NULL, id - 1) AS INT) AS mgr")
+    chain = H.management_chain(cur)
+    assert chain.filter("top_empno = 0 AND depth = empno AND NOT reaches_cycle").count() == n
+    sizes = H.subtree_sizes(cur.selectExpr("empno", "mgr AS parent"))
+    assert sizes.filter(f"size = {n} - empno").count() == n
+    assert len(passes) < 35
