@@ -2,10 +2,9 @@
 
 Enrollments are the large side and are skewed (one id can hold a large share
 of rows). The lookup side is deduplicated to one row per id first, so a
-lookup join yields at most one row per enrollment. Join strategy follows the
-measured size of the lookup: :func:`lookup_join` broadcasts it only after
-counting it under a row bound, and otherwise leaves a shuffle join to the
-adaptive planner, whose skew-join handling splits a hot id's partition.
+lookup join yields at most one row per enrollment. Joins salt the ids that hold
+a large share of the enrollments, and the adaptive planner broadcasts a side
+whose measured size allows it. Reports aggregate enrollments before they join.
 """
 
 from __future__ import annotations
@@ -15,11 +14,6 @@ from pyspark.sql import functions as F
 
 from partwright.functions import keys as K
 
-# Lookups up to this many rows are broadcast (about 100 bytes a row, ~20 MB):
-# small enough to ship to every executor of a large cluster.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
 def latest_per_key(people: DataFrame, key: str = "id") -> DataFrame:
     """One row per key: name and updated_at of its latest version, plus n_versions.
 
@@ -38,27 +32,14 @@ def latest_per_key(people: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
-def fits_broadcast(lookup: DataFrame, max_rows: int) -> bool:
-    """Whether ``lookup`` holds at most ``max_rows`` rows (measured, not assumed)."""
-    return max_rows > 0 and lookup.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(
-    enrollments: DataFrame,
-    lookup: DataFrame,
-    key: str = "id",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def lookup_join(enrollments: DataFrame, lookup: DataFrame, key: str = "id") -> DataFrame:
     """Inner join of each enrollment to at most one lookup row on ``key``.
 
-    A lookup under the row bound is broadcast, so the large side is never
-    shuffled. A larger lookup is joined by shuffle; then keys holding a large
-    share of the large side are salted over several tasks first.
+    Keys that hold a large share of the enrollments are spread over several
+    tasks. The adaptive planner broadcasts the lookup instead when its measured
+    bytes are under the session's broadcast threshold.
     """
-    if fits_broadcast(lookup, max_broadcast_rows):
-        return enrollments.join(F.broadcast(lookup), key, "inner")
-    hot = hot_keys(enrollments.select(key), key)
-    return salted_join(enrollments, lookup, key, hot)
+    return salted_join(enrollments, lookup, key, hot_keys(enrollments.select(key), key))
 
 
 def pair_join(
@@ -94,26 +75,25 @@ def normalized_lookup(persons: DataFrame) -> DataFrame:
 
 def unmatched_enrollments(enrollments: DataFrame, persons: DataFrame) -> DataFrame:
     """Enrollments whose id matches no person, grouped by id (null its own group)."""
-    ids = persons.select("id").distinct()
-    misses = enrollments.join(ids, "id", "left_anti")
-    return misses.groupBy("id").agg(
+    by_id = enrollments.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("school").alias("n_schools"),
     )
+    return by_id.join(persons.select("id").distinct(), "id", "left_anti")
 
 
 def school_counts(enrollments: DataFrame, persons: DataFrame) -> DataFrame:
-    """Per normalised school: rows, distinct ids, distinct ids that match a person."""
-    ids = persons.select("id").distinct().withColumn("matched", F.lit(True))
-    flagged = enrollments.join(ids, "id", "left").select(
-        K.fold_text(F.col("school")).alias("school"),
-        "id",
-        F.when(F.col("matched"), F.col("id")).alias("matched_id"),
-    )
-    return flagged.groupBy("school").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("id").alias("n_ids"),
-        F.count_distinct("matched_id").alias("n_matched_ids"),
+    """Per normalised school: rows, distinct ids, distinct ids that match a person.
+
+    One row per school and id is joined, so an id with many enrollments is as
+    light as any other.
+    """
+    ids = persons.select("id").distinct().withColumn("matched", F.lit(1))
+    pairs = enrollments.groupBy(K.fold_text(F.col("school")).alias("school"), "id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.join(ids, "id", "left").groupBy("school").agg(
+        F.sum("n").alias("n_rows"),
+        F.count("id").alias("n_ids"),
+        F.count("matched").alias("n_matched_ids"),
     )
 
 
@@ -138,22 +118,17 @@ def duplicate_ids(persons: DataFrame) -> DataFrame:
 
 # A key is hot when it holds at least this share of the large side's rows.
 HOT_SHARE = 0.02
-HOT_CANDIDATES = 20
 DEFAULT_SALTS = 16
 
 
-def hot_keys(big: DataFrame, key: str, share: float = HOT_SHARE, k: int = HOT_CANDIDATES) -> list:
-    """Keys holding at least ``share`` of ``big``'s rows (at most ``k`` of them).
+def hot_keys(big: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """All keys holding at least ``share`` of ``big``'s rows: 1 / share at most.
 
-    Counts are exact and combined map-side; only the ``k`` largest keys reach
-    the driver, so the list has a fixed size bound.
+    Counts are exact and combined map-side.
     """
-    total = big.count()
-    if total == 0:
-        return []
-    counts = big.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.col("n").desc()).limit(k).collect()
-    return [r[key] for r in top if r["n"] >= share * total]
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    least = big.count() * share
+    return [r[key] for r in counts.filter((F.col("n") >= least) & F.col(key).isNotNull()).orderBy(key).collect()]
 
 
 def salted_join(

@@ -12,24 +12,29 @@ from partwright.functions import keys as K
 
 
 def salary_examples(cur: DataFrame) -> DataFrame:
-    """Examples with features (normalised job, department, hire year) and salary."""
+    """Examples with features (normalised job, department, hire year) and salary.
+
+    Every record with a salary, job, department and hire date is one; a job of
+    only spaces is a category of its own.
+    """
     return cur.filter(
         F.col("sal").isNotNull() & F.col("job").isNotNull()
         & F.col("deptno").isNotNull() & F.col("hiredate").isNotNull()
     ).select(
         "empno",
-        K.fold_text(F.col("job")).alias("job_n"),
+        F.coalesce(K.fold_text(F.col("job")), F.lit("")).alias("job_n"),
         F.col("deptno").cast("string").alias("dept_s"),
         F.year("hiredate").cast("double").alias("hire_year"),
         F.col("sal").cast("double").alias("sal"),
-    ).filter(F.col("job_n").isNotNull() & (F.col("sal") > 0))
+    )
 
 
 def salary_model(train: DataFrame):
     """Fit log-salary on one-hot job, one-hot department and hire year.
 
     Salaries scale multiplicatively with job and department, so the model
-    is linear in the log of salary. Training is distributed (Spark ML).
+    is linear in the log of salary. Salaries under 1 count as 1 there.
+    Training is distributed (Spark ML).
     """
     stages = [
         StringIndexer(inputCol="job_n", outputCol="job_i", handleInvalid="keep"),
@@ -38,7 +43,7 @@ def salary_model(train: DataFrame):
         VectorAssembler(inputCols=["job_v", "dept_v", "hire_year"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="log_sal", regParam=0.001, elasticNetParam=0.0),
     ]
-    data = train.withColumn("log_sal", F.log(F.col("sal")))
+    data = train.withColumn("log_sal", F.log(F.greatest("sal", F.lit(1.0))))
     return Pipeline(stages=stages).fit(data)
 
 
@@ -67,7 +72,9 @@ def anomaly_scores(cur: DataFrame) -> DataFrame:
         *[F.avg(m).alias(f"{m}_mean") for m in measures],
         *[F.stddev_samp(m).alias(f"{m}_sd") for m in measures],
     )
-    joined = base.join(stats, ["deptno", "job"], "left")
+    # Records without a job or department form groups as well.
+    group = stats.select(F.col("deptno").alias("_deptno"), F.col("job").alias("_job"), *[c for c in stats.columns if c not in ("deptno", "job")])
+    joined = base.join(group, F.col("deptno").eqNullSafe(F.col("_deptno")) & F.col("job").eqNullSafe(F.col("_job")))
 
     def z(m: str):
         sd = F.col(f"{m}_sd")

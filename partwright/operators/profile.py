@@ -117,7 +117,9 @@ def redelivered_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
         F.sum(F.col("n") * h2).alias("s2"),
         F.count(F.lit(1)).alias("n_texts"),
     )
-    ordered = prints.join(batches.select("batch_id", "loaded_at"), "batch_id")
+    # Files without records have equal contents, too.
+    ordered = batches.select("batch_id", "loaded_at").join(prints, "batch_id", "left").fillna(0, ["n_records", "n_texts"]).withColumns(
+        {s: F.coalesce(F.col(s), F.lit(0)) for s in ("s1", "s2")})
     group = ["n_records", "s1", "s2", "n_texts"]
     first = ordered.groupBy(*group).agg(F.min(F.struct("loaded_at", "batch_id")).alias("first"))
     candidates = (
@@ -126,7 +128,7 @@ def redelivered_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
         .select("batch_id", F.col("first.batch_id").alias("original_batch_id"), "n_records", "n_texts")
     )
     # Exact check: every distinct text of the file has the same count in the original.
-    mine = candidates.join(per_text, "batch_id")
+    mine = candidates.join(per_text, "batch_id", "left")
     theirs = per_text.select(
         F.col("batch_id").alias("original_batch_id"), "record", F.col("n").alias("n_orig")
     )

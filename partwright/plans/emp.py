@@ -264,7 +264,7 @@ def emp_dept_salary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.groupBy("deptno").agg(
         F.count(F.lit(1)).alias("n_employees"),
         F.sum("sal").cast("decimal(17,2)").alias("total_sal"),
-        F.avg("sal").cast("double").alias("avg_sal"),
+        F.avg(F.col("sal").cast("double")).alias("avg_sal"),
         F.max("sal").alias("max_sal"),
         F.count("comm").alias("n_with_comm"),
     )

@@ -56,13 +56,18 @@ def test_latest_per_key(spark):
 def test_lookup_join_matches_brute_force(spark):
     p, e = _frames(spark)
     lookup = J.latest_per_key(p).select("id", "name")
-    for max_rows in (0, 1000):
-        got = Counter(tuple(r) for r in J.lookup_join(e.select("id", "school"), lookup, max_broadcast_rows=max_rows)
-                      .select("id", "name", "school").collect())
-        latest = _latest(PERSONS)
-        want = Counter((i, latest[i], s) for i, s, _ in ENROLLMENTS if i is not None and i in latest)
-        assert got == want
-        assert sum(got.values()) <= len(ENROLLMENTS)
+    got = Counter(tuple(r) for r in J.lookup_join(e.select("id", "school"), lookup).select("id", "name", "school").collect())
+    latest = _latest(PERSONS)
+    assert got == Counter((i, latest[i], s) for i, s, _ in ENROLLMENTS if i is not None and i in latest)
+
+
+def test_all_hot_keys_are_spread(spark):
+    big = spark.range(3000).selectExpr("CONCAT('k', id % 30) AS id", "id AS row")
+    hot = J.hot_keys(big, "id")
+    assert len(hot) == 30
+    small = spark.range(40).selectExpr("CONCAT('k', id) AS id", "id AS value")
+    joined = J.salted_join(big, small, "id", hot)
+    assert joined.count() == 3000 and joined.filter("value <> row % 30").count() == 0
 
 
 def test_pair_join_is_m_by_n(spark):
