@@ -15,24 +15,17 @@ from tests.helpers import lines_frame
 
 T = "\t"
 
-# Made-up employees: (empno, name, job, mgr, hiredate, sal, comm, deptno).
-# Ten have no commission, the top manager also has no manager (two gaps in
-# one row), and one commission is 0.00, which is a value.
+# Made-up staff of a bakery: (empno, name, job, mgr, hiredate, sal, comm, deptno).
+# The owner lacks a manager and a commission (two gaps in one row), three others
+# lack a commission, and one commission is 0.00, which is a value.
 EMPLOYEES = [
-    (8001, "ARDEN", "CLERK", 8013, "1980-12-17", "800.00", "", 20),
-    (8002, "BRISK", "SALESMAN", 8006, "1981-2-20", "1600.00", "300.00", 30),
-    (8003, "COVE", "SALESMAN", 8006, "1981-2-22", "1250.00", "500.00", 30),
-    (8004, "DELL", "MANAGER", 8009, "1981-4-2", "2975.00", "", 20),
-    (8005, "EBBE", "SALESMAN", 8006, "1981-9-28", "1250.00", "1400.00", 30),
-    (8006, "FENN", "MANAGER", 8009, "1981-5-1", "2850.00", "", 30),
-    (8007, "GLEN", "MANAGER", 8009, "1981-6-9", "2450.00", "", 10),
-    (8008, "HOLT", "ANALYST", 8004, "1987-4-19", "3000.00", "", 20),
-    (8009, "IVES", "PRESIDENT", "", "1981-11-17", "5000.00", "", 10),
-    (8010, "JUNO", "SALESMAN", 8006, "1981-9-8", "1500.00", "0.00", 30),
-    (8011, "KIRK", "CLERK", 8008, "1987-5-23", "1100.00", "", 20),
-    (8012, "LARK", "CLERK", 8006, "1981-12-3", "950.00", "", 30),
-    (8013, "MOSS", "ANALYST", 8004, "1981-12-3", "3000.00", "", 20),
-    (8014, "NASH", "CLERK", 8007, "1982-1-23", "1300.00", "", 10),
+    (501, "Ostrava", "OWNER", "", "2011-6-30", "4310.50", "", 40),
+    (502, "Lindqvist", "ROUTE LEAD", 501, "2015-10-5", "2275.25", "60.00", 50),
+    (503, "Okafor", "DRIVER", 502, "2018-3-14", "1640.00", "0.00", 50),
+    (504, "Marchetti", "MARKET STALL", 502, "2019-12-9", "1420.75", "215.40", 50),
+    (505, "Tamm", "MARKET STALL", 502, "2020-8-1", "1390.00", "", 50),
+    (506, "Iyer", "BAKER", 501, "2021-1-18", "1915.00", "", 40),
+    (507, "Bakshi", "PACKER", 506, "2022-11-27", "1188.30", "", 60),
 ]
 
 
@@ -46,14 +39,14 @@ def _batch(batch_id, years=0, extra=()):
     lines = [_line(e, years) for e in EMPLOYEES] + list(extra)
     rows = [(batch_id, i + 1, line) for i, line in enumerate(lines)]
     blanks = len(lines)
-    return rows + [(batch_id, blanks + j + 1, "") for j in range(6)]
+    return rows + [(batch_id, blanks + j + 1, "") for j in range(3)]
 
 
 def test_audit_counts_cells_not_rows(spark):
     flagged = A.flag_lines(lines_frame(spark, _batch(1)))
     first = A.audit_counts(flagged).first().asDict()
-    assert first == dict(batch_id=1, n_lines=20, n_blank=6, n_records=14, n_complete=4,
-                         n_incomplete=10, n_empty_cells=11)
+    assert first == dict(batch_id=1, n_lines=10, n_blank=3, n_records=7, n_complete=3,
+                         n_incomplete=4, n_empty_cells=5)
     assert A.audit_counts(flagged).first().asDict() == first
 
 
@@ -64,11 +57,11 @@ def test_routing_and_fanout(spark, scratch):
     W.write_one_file_per_key(recs, f"{scratch}/one", "deptno", "line")
     stats = {r["deptno"]: (r["n_lines"], r["n_files"]) for r in
              W.routed_stats(W.read_routed(spark, f"{scratch}/one", "deptno INT"), ["deptno"]).collect()}
-    assert stats == {10: (3, 1), 20: (5, 1), 30: (6, 1)}
-    W.write_fanout(recs, f"{scratch}/two", "deptno", "line", {30: 2}, ["batch_id", "line_no"])
+    assert stats == {40: (2, 1), 50: (4, 1), 60: (1, 1)}
+    W.write_fanout(recs, f"{scratch}/two", "deptno", "line", {50: 2}, ["batch_id", "line_no"])
     stats = {r["deptno"]: r["n_files"] for r in
              W.routed_stats(W.read_routed(spark, f"{scratch}/two", "deptno INT"), ["deptno"]).collect()}
-    assert stats == {10: 1, 20: 1, 30: 2}
+    assert stats == {40: 1, 50: 2, 60: 1}
 
 
 def test_reloads_replace_and_append(spark, scratch):
@@ -85,7 +78,7 @@ def test_reloads_replace_and_append(spark, scratch):
     first = records(_batch(1), 1)
     table.load(first)
     table.load(first)
-    assert table.read().count() == 14
-    new_hire = T.join(["8015", "OTIS", "CLERK", "8007", "1992-3-1", "1000.00", "", "10"])
+    assert table.read().count() == 7
+    new_hire = T.join(["508", "Vuong", "APPRENTICE", "506", "2024-2-12", "905.00", "", "40"])
     table.load(records(_batch(2, years=10, extra=[new_hire]), 2))
-    assert table.read().count() == 29
+    assert table.read().count() == 15

@@ -11,20 +11,20 @@ from tests.helpers import lines_frame
 
 T = "\t"
 
-# Made-up extract lines for the test, including deliberately malformed ones.
+# Made-up extract lines for the test, one for each way a line can look.
 LINES = [
-    (1, 1, T.join(["7499", "ALLEN", "SALESMAN", "7698", "1981-2-20", "1600.00", "300.00", "30"])),
-    (1, 2, T.join(["7521", "WARD", "SALESMAN", "7698", "1981-02-22", "1250.00", "500.00", "030"]) + "\r"),
+    (1, 1, T.join(["301", "NOVAK", "PLUMBER", "340", "2003-7-9", "1450.00", "120.00", "70"])),
+    (1, 2, T.join(["302", "SATO", "ROOFER", "340", "2003-07-19", "1505.50", "80.00", "070"]) + "\r"),
     (1, 3, ""),
     (1, 4, "\r"),
     (1, 5, T * 7),
-    (1, 6, T.join(["7566", "JONES", "MANAGER", "", "1981-4-2", "2975.00", "", "20"])),
-    (1, 7, T.join(["7654", "MARTIN", "SALESMAN", "7698", "1990-2-30", "1250.00", "NULL", "30"])),
-    (1, 8, T.join(["7698", "BLAKE", "MANAGER", "7839", "1981-5-1", "1,250.00", "", "30"])),
-    (1, 9, T.join(["7782", "CLARK", "MANAGER", "7839", "1981-6-9"])),
-    (1, 10, T.join(["7788", " Zoë ", "analyst", "7566", " 1987-4-19 ", " 3000.00", " ", " 20 ", "extra"])),
-    (1, 11, T.join(["", "KING", "PRESIDENT", "", "1981-11-17", "5000.00", "", "10"])),
-    (1, 12, T.join(["7900", "JAMES", "CLERK", "7698", "3/12/1981", "950.00", "", "30"])),
+    (1, 6, T.join(["340", "DIAZ", "FOREMAN", "", "1998-11-2", "3120.00", "", "80"])),
+    (1, 7, T.join(["303", "HOLM", "PLUMBER", "340", "2001-2-30", "1440.00", "NULL", "70"])),
+    (1, 8, T.join(["304", "ABARA", "WELDER", "340", "2004-5-6", "2,040.00", "", "70"])),
+    (1, 9, T.join(["305", "REYES", "WELDER", "340", "2004-8-11"])),
+    (1, 10, T.join(["306", " Zoë ", "surveyor", "340", " 2006-1-23 ", " 2750.00", " ", " 80 ", "extra"])),
+    (1, 11, T.join(["", "KOHL", "OWNER", "", "1995-9-4", "6400.00", "", "60"])),
+    (1, 12, T.join(["307", "MBEKI", "WELDER", "340", "17/4/2005", "1390.00", "", "70"])),
 ]
 
 
@@ -40,10 +40,10 @@ def test_blank_lines_are_not_records(spark):
 
 def test_conversions(spark):
     p = _parsed(spark)
-    assert p[1]["hiredate"] == dt.date(1981, 2, 20) and p[1]["sal"] == Decimal("1600.00")
-    assert p[2]["deptno"] == 30 and p[2]["hiredate"] == dt.date(1981, 2, 22) and p[2]["is_valid"]
-    assert p[10]["ename"] == " Zoë " and p[10]["job"] == "analyst"
-    assert p[10]["hiredate"] == dt.date(1987, 4, 19) and p[10]["deptno"] == 20
+    assert p[1]["hiredate"] == dt.date(2003, 7, 9) and p[1]["sal"] == Decimal("1450.00")
+    assert p[2]["deptno"] == 70 and p[2]["hiredate"] == dt.date(2003, 7, 19) and p[2]["is_valid"]
+    assert p[10]["ename"] == " Zoë " and p[10]["job"] == "surveyor"
+    assert p[10]["hiredate"] == dt.date(2006, 1, 23) and p[10]["deptno"] == 80
     assert p[10]["comm"] is None and p[10]["n_empty"] == 0
     assert p[7]["hiredate"] is None and p[7]["comm"] is None
     assert p[8]["sal"] is None
