@@ -51,7 +51,7 @@ FROM files f JOIN lines l USING (file_id) GROUP BY 1, 2, 3
 """
 
 COMPACTION_REPORT_ONE_FILE = FILES_CTE + """
-SELECT table_dir, part_path, '20250101' AS run_day, count(*) AS n_before,
+SELECT table_dir, part_path, strftime(current_date, '%Y%m%d') AS run_day, count(*) AS n_before,
        (count(*) - count_if(n_bytes < 450) + 1)::BIGINT AS n_after,
        (count_if(n_bytes < 450) - 1)::BIGINT AS n_removed
 FROM files GROUP BY table_dir, part_path HAVING count_if(n_bytes < 450) >= 2

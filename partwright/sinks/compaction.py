@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from partwright.operators import files as FS
 from partwright.session import HadoopFS
-from partwright.sources.folders import file_inventory
+from partwright.sources.folders import file_inventory, scanned_file_path
 
 STATE_DIR = "_compaction"
 VERIFIED = "VERIFIED"
@@ -101,7 +101,7 @@ class Compactor:
         return (
             inv.filter(F.col("n_bytes") < self.small_bytes)
             .join(dirs, "part_path")
-            .select("path", "part_path", "dir_id", "k")
+            .select("path", "part_path", "dir_id", "k", "n_bytes")
         )
 
     def _original_lines(self, run_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ class Compactor:
             .text(self.root)
             .where(F.col("_metadata.file_size") < self.small_bytes)
             .select(
-                F.regexp_replace(F.col("_metadata.file_path"), "^file:/+", "file:///").alias("path"),
+                scanned_file_path().alias("path"),
                 "value",
             )
         )
@@ -140,8 +140,15 @@ class Compactor:
         )
 
     def verify(self, run: str) -> bool:
-        """Check staged line counts per directory, then write the manifest."""
+        """Check staged line counts per directory, then write the manifest.
+
+        Every selected file with content must have been read, too.
+        """
         run_dir = f"{self.state}/{run}"
+        unread = self._selected_small(run_dir).filter("n_bytes > 0").join(
+            self._original_lines(run_dir).select("path").distinct(), "path", "left_anti")
+        if unread.limit(1).count():
+            return False
         before = self._original_lines(run_dir).groupBy("dir_id").agg(F.count(F.lit(1)).alias("n"))
         staged = (
             self.spark.read.schema("value STRING, dir_id STRING")
@@ -171,7 +178,7 @@ class Compactor:
             self.spark.read.schema("value STRING, dir_id STRING")
             .option("lineSep", "\n")
             .text(f"{run_dir}/staged")
-            .select("dir_id", F.col("_metadata.file_path").alias("staged_path"),
+            .select("dir_id", scanned_file_path().alias("staged_path"),
                     F.col("_metadata.file_name").alias("file_name"))
             .distinct()
         )
@@ -180,7 +187,11 @@ class Compactor:
             F.lit(self.root + "/"), F.col("part_path"), F.lit("/"),
             F.lit(f"part-{run}-"), F.regexp_replace(F.col("file_name"), "^part-", ""),
         )
-        return staged.join(dirs, "dir_id").select("staged_path", dest.alias("dest_path"), "part_path")
+        moved = staged.join(dirs, "dir_id").select("staged_path", dest.alias("dest_path"), "part_path")
+        # Empty files alone leave no lines; one new empty file takes their place.
+        empty = F.concat(F.lit(self.root + "/"), F.col("part_path"), F.lit("/" + new_file_name(run, "empty.txt")))
+        return moved.unionByName(dirs.join(staged, "dir_id", "left_anti").select(
+            F.lit(None).cast("string").alias("staged_path"), empty.alias("dest_path"), "part_path"))
 
     def publish(self, run: str, limit: int | None = None) -> bool:
         """Move staged files in, then delete the listed originals; True when done.
@@ -205,11 +216,19 @@ class Compactor:
                     list(pool.map(self._delete_original, chunk))
                     chunk = []
             list(pool.map(self._delete_original, chunk))
-        self.fs.write_text(f"{run_dir}/{DONE}", run)
+        self._finish(run)
         return True
 
-    def _move(self, src: str, dest: str) -> None:
-        if not self.fs.exists(dest) and not self.fs.rename(src, dest):
+    def _finish(self, run: str) -> None:
+        """Write the run's report, then mark the run done."""
+        self.report(run).write.mode("overwrite").parquet(f"{self.state}/{run}/report")
+        self.fs.write_text(f"{self.state}/{run}/{DONE}", run)
+
+    def _move(self, src: str | None, dest: str) -> None:
+        """Publish a staged file; without one, an empty file."""
+        if src is None:
+            self.fs.write_text(dest, "")
+        elif not self.fs.exists(dest) and not self.fs.rename(src, dest):
             raise OSError(f"could not move {src} to {dest}")
 
     def _delete_original(self, path: str) -> None:
@@ -229,7 +248,7 @@ class Compactor:
                     return False
                 self._delete_original(row["path"])
                 ops += 1
-        self.fs.write_text(f"{run_dir}/{DONE}", run)
+        self._finish(run)
         return True
 
     # -- driving ----------------------------------------------------------------
@@ -268,7 +287,6 @@ class Compactor:
             self.fs.delete(f"{self.state}/{run}", recursive=True)
             raise RuntimeError("staged line counts differ from the originals; nothing was changed")
         self.publish(run)
-        self.report(run).write.mode("overwrite").parquet(f"{self.state}/{run}/report")
         return run
 
     def report(self, run: str, run_day: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ directory relative to the root, and the file name.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,15 @@ def _normal_path(col: F.Column) -> F.Column:
     return F.regexp_replace(col, "^file:/+", "file:///")
 
 
+def scanned_file_path() -> F.Column:
+    """The path of the file a scanned row comes from, spelled as in the inventory.
+
+    The metadata column percent-encodes it, as URLs do, but for plus signs.
+    """
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return _normal_path(F.url_decode(encoded))
+
+
 def file_inventory(spark: SparkSession, datasets: dict[str, str]) -> DataFrame:
     """One row per ``part-*`` file: table_dir, part_path, file_name, n_bytes, path.
 
@@ -40,7 +50,8 @@ def file_inventory(spark: SparkSession, datasets: dict[str, str]) -> DataFrame:
             _normal_path(F.col("path")).alias("path"), F.col("length").alias("n_bytes")
         )
         listed = reader.load(root).inputFiles()
-        all_files = spark.createDataFrame([(p,) for p in listed], "path STRING").select(
+        # The listing percent-encodes paths; the scan gives them as they are.
+        all_files = spark.createDataFrame([(unquote(p),) for p in listed], "path STRING").select(
             _normal_path(F.col("path")).alias("path")
         )
         sized = all_files.join(scanned, "path", "left").select(

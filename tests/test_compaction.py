@@ -117,3 +117,32 @@ def test_stop_at_each_step_is_recovered(spark, scratch):
         assert _lines_by_dir(root) == before, step
         after = _digests(root, 450)
         assert all(after.get(p) == d for p, d in big.items()), step
+
+
+def test_unusual_names_and_empty_files(spark, scratch):
+    """Directory names with characters that URLs encode, one with only empty files."""
+    parts = ["k=a b", "k=50%", "k=a+b", "k=\u00e9\u4f60", "k=%20"]
+    for part in parts:
+        os.makedirs(f"{scratch}/{part}")
+        for i, text in enumerate(("one\n", "two\n", "x" * 600 + "\n")):
+            with open(f"{scratch}/{part}/part-{i}.txt", "w") as f:
+                f.write(text)
+    os.makedirs(f"{scratch}/k=empty")
+    for i in range(3):
+        open(f"{scratch}/k=empty/part-{i}.txt", "w").close()
+    sizes = {(r["part_path"], r["file_name"]): r["n_bytes"] for r in file_inventory(spark, {"t": scratch}).collect()}
+    assert len(sizes) == 18 and all(sizes[p, "part-2.txt"] == 601 for p in parts)
+    compactor = Compactor(spark, "t", scratch)
+    run = compactor.new_run()
+    compactor.plan(run)
+    compactor.stage(run)
+    assert compactor.verify(run)
+    assert compactor.recover() == [run]
+    assert {d for d in os.listdir(scratch) if d.startswith("k=")} == {*parts, "k=empty"}
+    for part in parts:
+        names = [n for n in os.listdir(f"{scratch}/{part}") if n.startswith("part-")]
+        text = "".join(sorted(open(f"{scratch}/{part}/{n}").read() for n in names))
+        assert sorted(text.split()) == sorted(["one", "two", "x" * 600])
+    assert len([n for n in os.listdir(f"{scratch}/k=empty") if n.startswith("part-")]) == 1
+    report = {r["part_path"]: (r["n_before"], r["n_after"]) for r in spark.read.parquet(f"{scratch}/_compaction/{run}/report").collect()}
+    assert report["k=empty"] == (3, 1) and report["k=a b"] == (3, 2)
