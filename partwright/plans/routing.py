@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from partwright.functions import records as R
 from partwright.operators.parse import with_computed
-from partwright.session import work_path
+from partwright.session import stored, work_path
 from partwright.sinks import routed as W
 from partwright.sinks.partition_load import PartitionLoad
 from partwright.sources.extracts import to_records, with_batch_info
@@ -36,30 +36,30 @@ def _dept_stats(spark: SparkSession, path: str) -> DataFrame:
     return W.routed_stats(routed, ["deptno"])
 
 
-def emp_dept_routed_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+def emp_dept_routed_write(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Every record line under its department's directory, one file each."""
-    out = work_path(spark, "routed")
+    out = out or work_path(spark, "routed")
     W.write_one_file_per_key(_routable(spark, tables_dir), out, "deptno", "line")
     return _dept_stats(spark, out).select("deptno", "n_lines", "n_files")
 
 
-def emp_hot_dept_fanout_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+def emp_hot_dept_fanout_write(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Routed write giving the hot department two files and the others one."""
-    out = work_path(spark, "fanout")
+    out = out or work_path(spark, "fanout")
     W.write_fanout(_routable(spark, tables_dir), out, "deptno", "line", HOT_DEPT_FILES, LINE_IDS)
     return _dept_stats(spark, out).select("deptno", "n_lines", "n_files")
 
 
-def emp_sized_routed_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+def emp_sized_routed_write(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Routed write with ceil(n / 5000) files per department, none over 5000 lines."""
-    out = work_path(spark, "sized")
+    out = out or work_path(spark, "sized")
     W.write_sized(_routable(spark, tables_dir), out, "deptno", "line", MAX_LINES_PER_FILE, LINE_IDS)
     return _dept_stats(spark, out)
 
 
-def emp_multilevel_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+def emp_multilevel_write(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Records nested by department then hire date; unusable keys are not written."""
-    out = work_path(spark, "nested")
+    out = out or work_path(spark, "nested")
     rows = _routable(spark, tables_dir).filter(
         F.col("deptno").isNotNull() & F.col("hiredate").isNotNull()
     )
@@ -68,9 +68,9 @@ def emp_multilevel_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routed.groupBy("deptno", "hiredate").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
-def emp_routed_partition_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+def emp_routed_partition_read(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Department 30 read back from the routed folder, pruning all other directories."""
-    out = work_path(spark, "routed_read")
+    out = out or work_path(spark, "routed_read")
     W.write_one_file_per_key(_routable(spark, tables_dir), out, "deptno", "line")
     routed = W.read_routed(spark, out, "deptno INT")
     return routed.filter(F.col("deptno") == ROUTED_READ_DEPT).select(
@@ -78,21 +78,17 @@ def emp_routed_partition_read(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def emp_full_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The routed folder after rewriting it from the last loaded file.
+def emp_full_overwrite(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The routed folder ``out`` after rewriting it from each file in load order.
 
-    Every run removes everything the folder held. Each earlier run's output
-    is replaced wholesale by the next, so the folder's state before the last
-    run is stood in for by routing all earlier files at once (a superset of
-    any single earlier file); the last file's run must then remove all of
-    it, departments absent from that file included.
+    Every run first removes all that the folder held, departments absent from
+    its file included, so only the last file's records are left.
     """
-    out = work_path(spark, "full_overwrite")
-    batches = read_table(spark, tables_dir, "emp_batches")
-    last = batches.orderBy(F.col("loaded_at").desc(), F.col("batch_id").desc()).select("batch_id").first()[0]
-    rows = _routable(spark, tables_dir).select("batch_id", "line_no", "line", "deptno")
-    W.write_table_per_key(rows.filter(F.col("batch_id") != last), out, "deptno")
-    W.write_table_per_key(rows.filter(F.col("batch_id") == last), out, "deptno")
+    out = out or work_path(spark, "full_overwrite")
+    batches = read_table(spark, tables_dir, "emp_batches").orderBy("loaded_at", "batch_id").select("batch_id")
+    rows = stored(_routable(spark, tables_dir).select("batch_id", "line_no", "line", "deptno"), "routable")
+    for batch in batches.toLocalIterator():
+        W.write_table_per_key(rows.filter(F.col("batch_id") == batch["batch_id"]), out, "deptno")
     back = spark.read.schema("batch_id BIGINT, line_no INT, line STRING, deptno INT").parquet(out)
     return back.select("deptno", "line_no", "line")
 

@@ -1,15 +1,12 @@
-"""A keyed table holding the current row per key, merged bucket by bucket.
-
-Rows are spread over ``buckets`` directories by a hash of the key. A merge
-reads only the buckets its updates touch (a semi join on the bucket column,
-which dynamic partition pruning turns into a directory filter), keeps the
-row greatest in apply order per key, and replaces just those buckets with a
-dynamic partition overwrite. The table is never rewritten whole, so a merge
-costs in proportion to the buckets it touches.
-
-Rows carry their apply order, so merging the same records again - a
-replayed micro-batch, a reloaded file, a rerun - leaves the table unchanged;
-a merge interrupted during its commit is completed by running it again.
+"""Keyed tables of employee records, merged bucket by bucket.
+
+Rows are spread over buckets by a hash of the key. A merge reads only the
+buckets that its updates touch and writes only those anew, so it costs in
+proportion to them, and all its buckets are switched at once: a merge that is
+stopped leaves the table as it was.
+
+Rows carry their apply order, so merging the same records again (a replayed
+micro-batch, a reloaded file, a rerun) leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -17,135 +14,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partwright.functions import records as R
 from partwright.operators import current as C
-from partwright.session import HadoopFS
-
-BUCKET = "bucket"
-BUCKETS_FILE = "_buckets"
+from partwright.sinks.versions import BUCKET, VersionedBuckets
 
 
 class CurrentTable:
-    """Current employee records keyed by empno, in hash buckets.
-
-    The bucket count is fixed when the table is first written (by default
-    the session's shuffle parallelism, which a cluster sizes to its data)
-    and recorded in the table folder, so every later merge hashes keys the
-    same way whatever the session settings are then.
-    """
+    """Current employee records keyed by empno."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.fs = HadoopFS(spark, self.path)
-        recorded = f"{self.path}/{BUCKETS_FILE}"
-        if self.fs.exists(recorded):
-            self.buckets = int(self.fs.read_text(recorded).strip())
-        else:
-            self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("empno"), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        return self.fs.exists(f"{self.path}/_SUCCESS") or any(
-            n.startswith(f"{BUCKET}=") for n in self.fs.list_names(self.path)
-        )
+        self.table = VersionedBuckets(spark, path, "empno", buckets)
 
     def read(self) -> DataFrame:
         """Current rows: the record columns, ``loaded_at`` and the bucket."""
-        return self.spark.read.parquet(self.path)
+        return self.table.read()
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert records (record columns plus ``loaded_at``) by apply order."""
         upd = updates.select(*C.CURRENT_COLUMNS, "loaded_at")
-        if self.exists():
-            touched = upd.select(self._bucket().alias(BUCKET)).distinct()
-            existing = self.read().join(touched, BUCKET, "left_semi").drop(BUCKET)
-            merged = C.merge_current(existing, upd)
-        else:
-            merged = C.merge_current(None, upd)
-        (
-            merged.withColumn(BUCKET, self._bucket())
-            .repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-        if not self.fs.exists(f"{self.path}/{BUCKETS_FILE}"):
-            self.fs.write_text(f"{self.path}/{BUCKETS_FILE}", str(self.buckets))
-
-
-APPLIED = "_applied"
+        manifest = self.table.manifest()
+        existing = self.table.read(manifest)
+        if existing is not None:
+            touched = upd.select(self.table.bucket(manifest)).distinct()
+            existing = existing.join(touched, BUCKET, "left_semi").drop(BUCKET)
+        self.table.replace(C.merge_current(existing, upd), manifest)
 
 
 class HistoryTable:
-    """Type-2 history of employee records, merged file by file, in hash buckets.
+    """Type-2 history of employee records, merged file by file.
 
     Each version row keeps the apply order of the record that began it
     (``start_batch_id``, ``start_line_no`` and ``valid_from``). A merge skips
-    files already applied (an ``_applied`` ledger), turns the existing
-    versions of the touched buckets back into their starting records, adds
-    the new records, recomputes the versions of those employees and rewrites
-    only those buckets. Consecutive equal records collapse into one version,
-    so a version's starting record stands for all of its records as long as
-    files are applied in arrival order, which is how loads run.
+    files already applied, turns the existing versions of the touched buckets
+    back into their starting records, adds the new records and recomputes the
+    versions of those employees. Consecutive equal records collapse into one
+    version, so a version's starting record stands for all of its records as
+    long as files are applied in arrival order, which is how loads run.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.fs = HadoopFS(spark, self.path)
-        recorded = f"{self.path}/{BUCKETS_FILE}"
-        if self.fs.exists(recorded):
-            self.buckets = int(self.fs.read_text(recorded).strip())
-        else:
-            self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("empno"), F.lit(self.buckets)).cast("int")
+        self.table = VersionedBuckets(spark, path, "empno", buckets)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.table.read()
 
     def merge(self, updates: DataFrame) -> int:
         """Merge valid records (typed fields, batch_id, line_no, loaded_at); returns files applied."""
-        from partwright.functions import records as R
-
-        cols = [*R.FIELDS, "batch_id", "line_no", "loaded_at"]
-        new = updates.select(*cols)
-        ledger = f"{self.path}/{APPLIED}"
-        if self.fs.exists(ledger):
-            new = new.join(self.spark.read.parquet(ledger), "batch_id", "left_anti")
+        new = updates.select(*R.FIELDS, "batch_id", "line_no", "loaded_at")
+        manifest = self.table.manifest()
+        applied = self.table.applied(manifest)
+        if applied is not None:
+            new = new.join(applied, "batch_id", "left_anti")
         files = new.select("batch_id").distinct()
         n_files = files.count()
         if n_files == 0:
             return 0
-        records = new
-        if self.fs.exists(f"{self.path}/{BUCKETS_FILE}"):
-            touched = new.select(self._bucket().alias(BUCKET)).distinct()
-            starts = (
-                self.read()
-                .join(touched, BUCKET, "left_semi")
-                .select(
-                    *[c for c in R.FIELDS],
-                    F.col("start_batch_id").alias("batch_id"),
-                    F.col("start_line_no").alias("line_no"),
-                    F.col("valid_from").alias("loaded_at"),
-                )
+        records, existing = new, self.table.read(manifest)
+        if existing is not None:
+            touched = new.select(self.table.bucket(manifest)).distinct()
+            starts = existing.join(touched, BUCKET, "left_semi").select(
+                *R.FIELDS,
+                F.col("start_batch_id").alias("batch_id"),
+                F.col("start_line_no").alias("line_no"),
+                F.col("valid_from").alias("loaded_at"),
             )
             records = starts.unionByName(new)
         records = records.dropDuplicates(["empno", "loaded_at", "batch_id", "line_no"])
-        history = C.scd2_history(records, keep_start=True)
-        (
-            history.withColumn(BUCKET, self._bucket())
-            .repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-        if not self.fs.exists(f"{self.path}/{BUCKETS_FILE}"):
-            self.fs.write_text(f"{self.path}/{BUCKETS_FILE}", str(self.buckets))
-        files.write.mode("append").parquet(ledger)
+        self.table.replace(C.scd2_history(records, keep_start=True), manifest, files)
         return n_files

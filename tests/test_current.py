@@ -47,7 +47,27 @@ def test_current_and_idempotent_merge(spark, scratch):
     again = sorted(map(tuple, table.read().select(*C.CURRENT_COLUMNS).collect()))
     assert first == again
     # Reopened with another bucket count, the table keeps its recorded one.
-    assert CurrentTable(spark, f"{scratch}/cur", buckets=16).buckets == 4
+    assert CurrentTable(spark, f"{scratch}/cur", buckets=16).table.manifest()["buckets"] == 4
+
+
+def test_a_stopped_merge_leaves_the_table_as_it_was(spark, scratch, monkeypatch):
+    import pytest
+
+    valid = _valid(spark)
+    table = CurrentTable(spark, f"{scratch}/cur", buckets=4)
+    rows = lambda: sorted(map(tuple, table.read().select(*C.CURRENT_COLUMNS).collect()))
+    table.merge(valid.filter("1 = 0"))
+    assert rows() == []
+    table.merge(valid.filter("batch_id = 2"))
+    before = rows()
+    for step in ("write_text", "rename"):  # before the manifest is written, and before the switch
+        with monkeypatch.context() as stop:
+            stop.setattr(table.table.fs, step, lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+            with pytest.raises(OSError):
+                table.merge(valid)
+        assert rows() == before
+    table.merge(valid)
+    assert rows() == sorted(map(tuple, C.current_records(valid).select(*C.CURRENT_COLUMNS).collect()))
 
 
 def test_salary_changes_and_history(spark):

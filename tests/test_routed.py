@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from partwright.sinks import routed as W
+from tests.helpers import batches_frame, lines_frame
 
 
 def _frame(spark, counts):
@@ -78,3 +81,16 @@ def test_fanout_with_more_files_than_rows(spark, scratch):
     W.write_fanout(df, f"{scratch}/f", "deptno", "line", {30: 4}, ["deptno", "line_no"])
     stats, routed = _stats(spark, f"{scratch}/f")
     assert stats[30] == (1, 1, 1) and stats[10] == (1, 1, 1)
+
+
+def test_each_full_overwrite_removes_departments_of_earlier_files(spark, scratch):
+    """Made-up files: departments 10 and 20, then only 30."""
+    from partwright.plans.routing import emp_full_overwrite
+
+    line = lambda dept: "\t".join(["1", "A", "B", "", "2020-1-1", "1.00", "", str(dept)])
+    lines_frame(spark, [(2, 1, line(10)), (2, 2, line(20)), (1, 1, line(30)), (1, 2, "")]).write.parquet(f"{scratch}/emp_lines.parquet")
+    days = [dt.datetime(2024, 1, d) for d in (1, 2)]
+    batches_frame(spark, [(2, "a", days[0], days[0]), (1, "b", days[1], days[1])]).write.parquet(f"{scratch}/emp_batches.parquet")
+    left = emp_full_overwrite(spark, scratch, f"{scratch}/out").collect()
+    assert [(r["deptno"], r["line_no"]) for r in left] == [(30, 1)]
+    assert [n for n in os.listdir(f"{scratch}/out") if "=" in n] == ["deptno=30"]
