@@ -97,6 +97,24 @@ def school_counts(enrollments: DataFrame, persons: DataFrame) -> DataFrame:
     )
 
 
+def clean_enrollments(enrollments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per normalised (id, school) with the school's usual code, and rows without id.
+
+    A school's code is the one that most of its enrollments have, the smallest
+    on ties. ``n_rows`` counts the enrollments folded into a row.
+    """
+    rows = enrollments.select("*", K.normalized_id(F.col("id")).alias("_id"), K.fold_text(F.col("school")).alias("_school"))
+    has_id = F.coalesce(F.col("_id") != "", F.lit(False))
+    usual = F.min(F.struct((-F.col("n")).alias("n"), "code")).alias("usual")
+    codes = rows.filter("_school IS NOT NULL AND code IS NOT NULL").groupBy("_school", "code").agg(F.count(F.lit(1)).alias("n"))
+    codes = codes.groupBy("_school").agg(usual).select("_school", "usual.code")
+    clean = rows.filter(has_id).groupBy("_id", "_school").agg(F.count(F.lit(1)).alias("n_rows")).join(codes, "_school", "left")
+    return (
+        clean.select(F.col("_id").alias("id"), F.col("_school").alias("school"), "code", "n_rows"),
+        rows.filter(~has_id).select(*enrollments.columns),
+    )
+
+
 def duplicate_ids(persons: DataFrame) -> DataFrame:
     """Ids recorded more than once, with distinct names and exact repeats."""
     return (

@@ -343,3 +343,8 @@ SELECT record AS line, arg_min(batch_id, (loaded_at, batch_id, line_no)) AS batc
        arg_min(line_no, (loaded_at, batch_id, line_no)) AS line_no
 FROM typed JOIN emp_batches USING (batch_id) GROUP BY record
 """
+
+RECORDS_WITH_DEPT = RECORDS_CTE + """
+SELECT t.batch_id, t.line_no, t.deptno, d.dname, d.loc, t.record AS line
+FROM typed t JOIN depts d ON d.deptno = t.deptno
+"""

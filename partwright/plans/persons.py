@@ -86,6 +86,15 @@ def school_enrollment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.school_counts(_enrollments(spark, tables_dir), _persons(spark, tables_dir))
 
 
+def enrollment_clean_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Clean enrollments written under ``out``; rows without an id go to their own folder."""
+    out = out or work_path(spark, "clean_enrollments")
+    clean, aside = J.clean_enrollments(_enrollments(spark, tables_dir))
+    aside.write.mode("overwrite").parquet(f"{out}/without_id")
+    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    return spark.read.schema(clean.schema).parquet(f"{out}/clean")
+
+
 def enrollment_hot_ids_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequent enrollment ids: the keys that skew the school join."""
     return AP.top_keys(_enrollments(spark, tables_dir).select("id"), "id", HOT_ID_K)

@@ -62,3 +62,16 @@ SELECT id, count(*) AS n_rows, count(DISTINCT name) AS n_names,
        max(updated_at) AS last_updated_at
 FROM persons GROUP BY id HAVING count(*) >= 2
 """
+
+CLEAN_ENROLLMENTS = r"""
+WITH rows AS (
+  SELECT CASE WHEN t <> '' AND regexp_replace(t, '^0+', '') = '' THEN '0' ELSE regexp_replace(t, '^0+', '') END AS id,
+         nullif(upper(regexp_replace(school, '^\s+|\s+$', '', 'g')), '') AS school, code
+  FROM (SELECT regexp_replace(id, '^\s+|\s+$', '', 'g') AS t, school, code FROM enrollments)
+), codes AS (
+  SELECT school, code FROM rows WHERE school IS NOT NULL AND code IS NOT NULL GROUP BY school, code
+  QUALIFY row_number() OVER (PARTITION BY school ORDER BY count(*) DESC, code) = 1
+)
+SELECT r.id, r.school, any_value(c.code) AS code, count(*) AS n_rows
+FROM rows r LEFT JOIN codes c ON c.school = r.school WHERE r.id <> '' GROUP BY r.id, r.school
+"""

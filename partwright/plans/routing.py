@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partwright.functions import records as R
+from partwright.operators.joins import salted_join
 from partwright.operators.parse import with_computed
 from partwright.session import stored, work_path
 from partwright.sinks import routed as W
@@ -78,6 +79,14 @@ def emp_routed_partition_read(spark: SparkSession, tables_dir: str, out: str | N
     )
 
 
+def emp_dept_hot_key_salted_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record with its department, the hot department's spread over several tasks."""
+    depts = read_table(spark, tables_dir, "depts").select("deptno", "dname", "loc")
+    records = _routable(spark, tables_dir).select("batch_id", "line_no", "deptno", "line")
+    joined = salted_join(records, depts, "deptno", list(HOT_DEPT_FILES), salt_cols=LINE_IDS)
+    return joined.select("batch_id", "line_no", "deptno", "dname", "loc", "line")
+
+
 def emp_full_overwrite(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The routed folder ``out`` after rewriting it from each file in load order.
 

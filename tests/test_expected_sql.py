@@ -36,6 +36,8 @@ CASES = [
     (routing.emp_sized_routed_write, emp_sql.SIZED_DEPT_FILES),
     (routing.emp_routed_partition_read, emp_sql.ROUTED_DEPT_30_LINES),
     (routing.emp_full_overwrite, emp_sql.LAST_FILE_ROUTED_ROWS),
+    (routing.emp_dept_hot_key_salted_join, emp_sql.RECORDS_WITH_DEPT),
+    (persons.enrollment_clean_table, persons_sql.CLEAN_ENROLLMENTS),
     (persons.person_latest_name, persons_sql.LATEST_NAMES),
     (persons.person_duplicate_ids, persons_sql.DUPLICATE_IDS),
     (persons.person_school_lookup_join, persons_sql.LOOKUP_JOIN_ROWS),
