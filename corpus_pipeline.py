@@ -1,7 +1,7 @@
 """From raw documents to packed token sequences for training.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it
-keeps, as rewritten by it; the last returns their tokens in sequences.
+keeps, as rewritten by it; the last returns the places of their tokens in sequences.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of all documents, placed in sequences of 2048."""
-    return packed(docs, with_ids=True)
+    """Where each piece of each document stands in sequences of 2048 tokens."""
+    return packed(docs)
 
 
 STAGES = [

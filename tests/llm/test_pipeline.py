@@ -14,7 +14,7 @@ def test_stages_keep_the_columns_and_take_effect(spark, corpus_dir):
     assert sizes[0] > sizes[1] > sizes[2] >= sizes[3] == sizes[4] > sizes[0] / 2
     rows = corpus_pipeline.STAGES[-1][1](spark, docs, corpus_dir).collect()
     assert {r.doc_id for r in rows} == {r.doc_id for r in docs.collect()}
-    assert all(len(r.ids) == r.length for r in rows)
+    assert sum(r.length for r in rows) == sum(r.doc_tokens for r in rows if r.start == 0)
 
 
 def test_odd_rows_pass_through(spark, odd_docs, corpus_dir):
