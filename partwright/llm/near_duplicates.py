@@ -21,11 +21,11 @@ from partwright.session import stored
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-#: Signature coordinates, one byte each. At similarity 0.75 a pair agrees on 96
-#: of 128 with a standard deviation of 4.9.
-COORDINATES = 128
+#: Signature coordinates, one byte each. At similarity 0.75 a pair agrees on 288
+#: of 384 with a standard deviation of 8.5.
+COORDINATES = 384
 #: Equal coordinates of a candidate: 3.9 standard deviations below that mean.
-MIN_EQUAL = 77
+MIN_EQUAL = 255
 #: Coordinates a class is posted under; a pair at 0.75 shares two or fewer of
 #: them once in 26,000 pairs.
 POSTED = 12
@@ -81,14 +81,25 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bounds, ids, components and signatures of a batch of posting lists."""
+def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Bounds, ids, components, signatures and posted values of a batch of posting lists."""
     members = batch["members"]
     bounds = members.offsets.to_numpy()
     flat = members.flatten()
     column = lambda name: flat.field(name)
     signatures = np.frombuffer(b"".join(column("signature").to_pylist()), np.uint8).reshape(-1, COORDINATES)
-    return bounds - bounds[0], column("id").to_numpy(), column("component").to_numpy(), signatures
+    posted = column("posted").flatten().to_numpy().reshape(-1, POSTED)
+    return bounds - bounds[0], column("id").to_numpy(), column("component").to_numpy(), signatures, posted
+
+
+def _meet_first(a: np.ndarray, b: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Whether ``value`` is the first that both rows of posted values hold.
+
+    Similar classes meet in many lists; only the first one yields their pair.
+    """
+    shared = a == b
+    first = shared.argmax(axis=-1)
+    return (np.take_along_axis(b, first[..., None], -1)[..., 0] == value) | ~shared.any(axis=-1)
 
 
 def _tree(ids: np.ndarray, signatures: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -109,13 +120,13 @@ def _tree(ids: np.ndarray, signatures: np.ndarray) -> Iterator[tuple[int, int]]:
 def _pairs(batches: Iterator[pa.RecordBatch], across: bool) -> Iterator[pa.RecordBatch]:
     """Candidate pairs of posting lists: spanning trees, or all pairs across components."""
     for batch in batches:
-        bounds, ids, components, signatures = _lists(batch)
-        first, size = bounds[:-1], np.diff(bounds)
+        bounds, ids, components, signatures, posted = _lists(batch)
+        first, size, values = bounds[:-1], np.diff(bounds), batch["value"].to_numpy()
         two = first[size == 2]
-        two = two[(signatures[two] == signatures[two + 1]).sum(axis=1) >= MIN_EQUAL]
-        two = two[(components[two] != components[two + 1])]
+        alike = (signatures[two] == signatures[two + 1]).sum(axis=1) >= MIN_EQUAL
+        two = two[alike & (components[two] != components[two + 1]) & _meet_first(posted[two], posted[two + 1], values[size == 2])]
         a, b = [ids[two]], [ids[two + 1]]
-        for start, n, main in zip(first[size > 2], size[size > 2], batch["main"].to_numpy(zero_copy_only=False)[size > 2]):
+        for start, n, main, value in zip(first[size > 2], size[size > 2], batch["main"].to_numpy()[size > 2], values[size > 2]):
             own = slice(start, start + n)
             if not across:
                 pairs = list(_tree(ids[own], signatures[own]))
@@ -124,7 +135,8 @@ def _pairs(batches: Iterator[pa.RecordBatch], across: bool) -> Iterator[pa.Recor
                 continue
             for x in np.flatnonzero(components[own] != main) + start:
                 equal = (signatures[own] == signatures[x]).sum(axis=1)
-                others = ids[own][(equal >= MIN_EQUAL) & (components[own] != components[x])]
+                others = np.flatnonzero((equal >= MIN_EQUAL) & (components[own] != components[x])) + start
+                others = ids[others[_meet_first(posted[x], posted[others], value)]]
                 a.append(np.full(len(others), ids[x]))
                 b.append(others)
         a, b = np.concatenate(a), np.concatenate(b)
@@ -148,16 +160,20 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _postings(classes: DataFrame) -> DataFrame:
-    """``value, parts, id``: values that several classes share, and their classes.
+    """``value, parts, id, posted``: values that several classes share, and their classes.
 
     ``parts`` is over 1 where a value's list is split over that many tasks.
+    ``posted`` has the values of a class. Where some were left out, it has values
+    that no other class has instead.
     """
     postings = classes.select("id", F.explode("posted").alias("value"))
     shared = postings.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     postings = stored(postings.join(shared, "value").select("value", "id", F.ceil(F.col("n") / LIST_ROWS).alias("parts")), "postings")
-    frequent = postings.where("parts > 1")
-    often = frequent.groupBy("id").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_FREQUENT)
-    return postings.where("parts = 1").unionByName(frequent.join(often.select("id"), "id", "left_semi").select(*postings.columns))
+    frequent = postings.where("parts > 1").groupBy("id").agg(F.count("*").alias("frequent"))
+    few = F.coalesce(F.col("frequent") < MIN_FREQUENT, F.lit(False))
+    own = F.transform("posted", lambda v, i: F.xxhash64("id", i))
+    posted = classes.join(frequent, "id", "left").select("id", few.alias("few"), F.when(few, own).otherwise(F.col("posted")).alias("posted"))
+    return postings.join(posted, "id").where("parts = 1 OR NOT few").select("value", "parts", "id", "posted")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -187,10 +203,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL")
 
     listed = postings.join(classes.select("id", "signature"), "id")
-    member = F.collect_list(F.struct("id", F.col("component").alias("component"), "signature")).alias("members")
+    member = F.collect_list(F.struct("id", "component", "signature", "posted")).alias("members")
     part = F.pmod(F.xxhash64("id", "value"), F.col("parts"))
     lists = listed.withColumn("component", F.col("id")).groupBy("value", part.alias("part")).agg(member).where(F.size("members") > 1)
-    tested = stored(lists.select("members", F.lit(0).cast("long").alias("main")).mapInArrow(lambda b: _pairs(b, False), _PAIR).distinct(), "near-pairs")
+    tested = stored(lists.select("value", "members", F.lit(0).cast("long").alias("main")).mapInArrow(lambda b: _pairs(b, False), _PAIR).distinct(), "near-pairs")
     links = _confirmed(tested, texts)
     found = connected_components(links)
 
@@ -200,8 +216,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     listed = listed.join(main, "value")
     parts = F.when(F.col("component") == F.col("main"), F.array(part)).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     lists = listed.withColumn("part", F.explode(parts)).groupBy("value", "part", "main").agg(member).where(F.size("members") > 1)
-    pairs = lists.select("members", "main").mapInArrow(lambda b: _pairs(b, True), _PAIR).distinct()
-    late = _confirmed(pairs.join(tested, ["a", "b"], "left_anti"), texts)
+    pairs = lists.select("value", "members", "main").mapInArrow(lambda b: _pairs(b, True), _PAIR).distinct()
+    late = _confirmed(stored(pairs.join(tested, ["a", "b"], "left_anti"), "near-pairs"), texts)
     found = connected_components(links.union(late))
 
     named = classes.select(*same, "id").join(found, "id", "left").select(*same, F.coalesce("component_id", "id").alias("component_id"))
