@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from partwright.llm.columns import without_spans
 from partwright.llm.words import SPACED, alphabet, find_words, mixed, run_hashes, text_slices
-from partwright.session import stored
 
 #: The gear hash covers this many bytes, which is also the least chunk size.
 GEAR_BYTES = 16
@@ -101,7 +100,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("string").alias("text"))
     kinds = "doc_id long, digest long, number int, start int, end int, first_word int, last_word int"
-    pairs = stored(docs.mapInArrow(_chunk_pairs, kinds), "chunks")
+    # Cut twice, for the counts and for the join: that takes less than to keep all chunks.
+    pairs = docs.mapInArrow(_chunk_pairs, kinds)
     seen = pairs.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
     repeated = pairs.join(seen.where("first_doc_id < last_doc_id").drop("last_doc_id"), "digest")
     repeated = repeated.withColumn("removed", F.col("doc_id") > F.col("first_doc_id"))
