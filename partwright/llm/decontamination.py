@@ -168,7 +168,18 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str,
     yield block
 
 
+def _united(spans: list[tuple[int, int]], more: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Two lists of word ranges as one sorted list without overlaps."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(spans + more):
+        if out and out[-1][1] >= a:
+            a, b = out[-1][0], max(out.pop()[1], b)
+        out.append((a, b))
+    return out
+
+
 def _matched(docs: DataFrame, automaton: Automaton, cleaned: bool) -> DataFrame:
+    """``docs`` with their matches; word ranges in a column ``earlier`` join the hits."""
     fields = docs.schema.fieldNames()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,6 +189,9 @@ def _matched(docs: DataFrame, automaton: Automaton, cleaned: bool) -> DataFrame:
                 counts = np.diff(words.first)
                 found = [automaton.scan(words.hashes[a:b]) for a, b in zip(words.first, words.first[1:])]
                 rows = batch.slice(texts.first_row, len(found))
+                if "earlier" in fields:
+                    earlier = ([(s["start"], s["end"]) for s in spans] for spans in rows["earlier"].to_pylist())
+                    found = [(_united(spans, more) if more else spans, items) for (spans, items), more in zip(found, earlier)]
                 columns = {name: rows[name] for name in fields}
                 if cleaned:
                     columns["text"] = _without(rows["text"], texts, words, [spans for spans, _ in found])
@@ -267,7 +281,12 @@ def decontaminated(
     """
     fields = docs.schema.fieldNames()
     plain = docs.select(F.struct(*(F.col(f"`{f}`") for f in fields)).alias("row"), F.col("text").cast("string").alias("text"))
-    for block in _blocks(benchmark, block_words):
-        hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-        plain = _matched(plain, Automaton(block, window), True).where(hit <= max_coverage * F.col("n_words")).select("row", "text")
+    blocks = _blocks(benchmark, block_words)
+    block = next(blocks)
+    # All blocks are matched with the whole text; only the last one cuts it.
+    while following := next(blocks, None):
+        plain = _matched(plain, Automaton(block, window), False).select("row", "text", F.col("hits").alias("earlier"))
+        block = following
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    plain = _matched(plain, Automaton(block, window), True).where(hit <= max_coverage * F.col("n_words"))
     return plain.select(*(F.col("text") if f == "text" else F.col("row")[f].alias(f) for f in fields))

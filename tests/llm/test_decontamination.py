@@ -68,3 +68,19 @@ def test_mostly_copied_documents_go(spark):
     docs = spark.createDataFrame([(1, item + " end"), (2, "own " * 50 + item)], "doc_id long, text string")
     left = decontamination.decontaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
     assert [(r.doc_id, r.text.strip()) for r in left.collect()] == [(2, ("own " * 50).strip())]
+
+
+def test_cleaning_does_not_depend_on_the_blocks(spark):
+    run = [f"w{i}" for i in range(24)]
+    one, two = " ".join(run[:14]), " ".join(run[9:])
+    other = " ".join(f"v{i}" for i in range(30))
+    own = " ".join(f"own{i}" for i in range(40))
+    docs = spark.createDataFrame([
+        (1, f"{own} {' '.join(run)} end"),  # two items' windows overlap
+        (2, f"{' '.join(run)} {own[:len(own) // 2]} {other}"),  # each item alone covers less than half
+        (3, own), (4, None),
+    ], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, one), (2, two), (3, other)], "item_id long, text string")
+    for block_words in (1000, 20, 1):
+        left = {r.doc_id: r.text for r in decontamination.decontaminated(docs, bench, block_words=block_words).collect()}
+        assert left == {1: f"{own}  end", 3: own, 4: None}, block_words
