@@ -37,9 +37,16 @@ _GENERATORS = (
 #: Formats that are certainly credentials: cloud key ids and assigned hexadecimal strings.
 _CERTAIN = r"^(?:AK|AS)IA[0-9A-Z]{16}$"
 _CERTAIN_ASSIGNED = r"^[0-9a-f]{16,128}$"
+#: Every text with a certain credential matches this, and few others do.
+_MAY_HOLD_CERTAIN = (
+    r"(?:AK|AS)IA[0-9A-Z]{16}(?![^\s\x22'=:,;()])"
+    r"|[=:]\s*+[\x22']?[0-9a-f]{16,128}+(?![^\s\x22'=:,;()])"
+)
 
-#: Candidates that the trees learn from, at most about this many.
+#: Candidates that the trees learn from, at most this many; half of them at most are credentials.
 TRAINING_CANDIDATES = 20_000
+#: Fewer other candidates than this share of them need a larger sample of documents.
+ENOUGH_OTHERS = 0.02
 #: Share of selected held-out candidates that must be credentials.
 MIN_PRECISION = 0.98
 _MARK = "\u0001"
@@ -138,30 +145,49 @@ def _score(candidate: Column, trees: list[Tree]) -> Column:
     return sum((branch(tree, 0) for tree in trees), F.lit(0.0))
 
 
+def _certain(described: Column) -> Column:
+    value = described["value"]
+    return value.rlike(_CERTAIN) | (value.rlike(_CERTAIN_ASSIGNED) & (described["assigned"] > 0))
+
+
+def _examples(texts: DataFrame, certain: bool, limit: int) -> np.ndarray:
+    """Features of up to ``limit`` candidates that are certainly credentials, or of other known ones."""
+    rows = _with_candidates(texts).select("base", F.explode("candidates").alias("candidate"))
+    rows = rows.select(_described(F.col("candidate")).alias("c"), _overlaps(F.col("candidate"), F.col("base")).alias("other"))
+    known = rows.where(_certain(F.col("c")) & ~F.col("other") if certain else F.col("other")).select(*(f"c.{f}" for f in _FEATURES))
+    found = known.orderBy(F.xxhash64(*_FEATURES)).limit(limit).collect()
+    return np.array([tuple(r) for r in found]).reshape(-1, len(_FEATURES))
+
+
 def train_candidate_model(docs: DataFrame, candidates: int = TRAINING_CANDIDATES) -> CandidateModel:
-    """Trees and threshold from a sample of about ``candidates`` candidates of ``docs``.
+    """Trees and threshold from up to ``candidates`` candidates of ``docs``.
 
     Candidates in formats that are certainly credentials are the positive
-    examples; those inside mail addresses, card numbers and the like are the
-    negative ones. The trees see neither rule, only format and context.
+    examples; as they can be rare, they come from all documents. Those inside
+    mail addresses, card numbers and the like are the negative ones, from a
+    sample that grows until it has enough of them. The trees see neither rule,
+    only format and context.
     """
-    total = docs.count()
-    share = min(1.0, candidates / 2 / max(total, 1))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)
-    rows = _with_candidates(docs.where(draw).select("text")).select("base", F.explode("candidates").alias("candidate"))
-    rows = rows.select(_described(F.col("candidate")).alias("c"), _overlaps(F.col("candidate"), F.col("base")).alias("other"))
-    certain = F.col("c.value").rlike(_CERTAIN) | (F.col("c.value").rlike(_CERTAIN_ASSIGNED) & (F.col("c.assigned") > 0))
-    known = rows.where(certain | F.col("other")).select((certain & ~F.col("other")).cast("double").alias("label"), *(f"c.{f}" for f in _FEATURES))
-    draw = F.xxhash64("label", *_FEATURES)
-    found = known.orderBy(draw).limit(candidates).collect()
-    data = np.array([tuple(r) for r in found]).reshape(-1, 1 + len(_FEATURES))
-    label, features = data[:, 0], data[:, 1:]
+    texts = docs.select(F.col("text").cast("string").alias("text"))
+    positive = _examples(texts.where(F.col("text").rlike(_MAY_HOLD_CERTAIN)), True, candidates // 2)
+    share = min(1.0, candidates / 2 / max(docs.count(), 1))
+    while True:
+        draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * (1 << 40)
+        negative = _examples(texts.where(draw), False, candidates // 2)
+        if share == 1 or len(negative) >= ENOUGH_OTHERS * candidates:
+            break
+        share = min(1.0, 16 * share)
+    label, features = np.repeat([1.0, 0.0], [len(positive), len(negative)]), np.concatenate([positive, negative])
     held = np.arange(len(label)) % 4 == 0
     trees = fit_trees(features[~held], label[~held], rounds=25, depth=2, rate=0.4)
     scores, truth = tree_scores(trees, features[held]), label[held]
     order = np.argsort(-scores, kind="stable")
-    precise = np.flatnonzero(np.cumsum(truth[order]) >= MIN_PRECISION * np.arange(1, len(order) + 1))
-    threshold = float(scores[order][precise[-1]]) if len(precise) and 0 < label.sum() < len(label) else np.inf
+    scores, truth = scores[order], truth[order]
+    # Equal scores are selected together; the threshold is just above the first group left out.
+    last = np.append(scores[1:] != scores[:-1], True)[: len(scores)]
+    precise = np.flatnonzero(last & (np.cumsum(truth) >= MIN_PRECISION * np.arange(1, len(truth) + 1)))
+    learned = len(precise) > 0 and 0 < label.sum() < len(label)
+    threshold = float(np.nextafter(np.append(scores, -np.inf)[precise[-1] + 1], np.inf)) if learned else np.inf
     return CandidateModel(trees, max(threshold, 0.0))
 
 
@@ -170,15 +196,16 @@ def with_personal_data(docs: DataFrame, model: CandidateModel) -> DataFrame:
 
     ``rank`` is the kind's place in ``KINDS``; places are characters, end
     exclusive. ``base`` has the fixed formats and ``spans`` also the selected
-    credentials, which overlap neither those nor each other. Null and empty
-    texts have no spans. Every row is treated by itself.
+    credentials, which overlap neither those nor each other. Candidates in
+    certain formats are selected whatever the model says. Null and empty texts
+    have no spans. Every row is treated by itself.
     """
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
     rows = _with_candidates(rows)
     free = F.filter("candidates", lambda c: ~_overlaps(c, F.col("base")))
     rows = computed_once(rows, described=F.transform(free, _described))
     scored = F.transform("described", lambda c: F.struct(
-        (-_score(c, model.trees)).alias("cost"), c["start"].alias("start"), c["end"].alias("end")))
+        F.when(_certain(c), float("-inf")).otherwise(-_score(c, model.trees)).alias("cost"), c["start"].alias("start"), c["end"].alias("end")))
     likely = F.array_sort(F.filter(scored, lambda c: c["cost"] <= -model.threshold))
     rows = computed_once(rows, likely=likely)
     chosen = F.aggregate("likely", F.array().cast("array<struct<start: int, rank: int, end: int>>"), lambda done, c: F.when(
