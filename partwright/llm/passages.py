@@ -92,9 +92,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, start, end, n_words, first_doc_id, removed`` of each repeated passage.
 
     ``start`` and ``end`` are characters of the text, end exclusive. A passage
-    counts when at least ``min_words`` words in a row also stand in another
-    document, A-Z read as a-z. ``first_doc_id`` is the smallest id that holds a
-    part of it; there the passage stays, and ``removed`` is false. Repeats
+    counts when at least ``min_words`` words in a row also stand in other
+    documents, A-Z read as a-z. ``first_doc_id`` is the smallest id that holds
+    ``min_words`` of them; there the passage stays, and ``removed`` is false. Repeats
     within one document don't count. Documents without such a passage, null and
     empty ones included, have no row, and neither have rows without an id.
     """
@@ -106,12 +106,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     repeated = pairs.join(seen.where("first_doc_id < last_doc_id").drop("last_doc_id"), "digest")
     repeated = repeated.withColumn("removed", F.col("doc_id") > F.col("first_doc_id"))
 
-    order = Window.partitionBy("doc_id", "removed").orderBy("number")
-    runs = repeated.withColumn("run", F.col("number") - F.dense_rank().over(order))
-    runs = runs.groupBy("doc_id", "removed", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"),
-        (F.max("last_word") - F.min("first_word")).alias("n_words"), F.min("first_doc_id").alias("first_doc_id"))
-    return runs.where(F.col("n_words") >= min_words).select("doc_id", "start", "end", "n_words", "first_doc_id", "removed")
+    place = lambda *keys: F.dense_rank().over(Window.partitionBy(*keys).orderBy("number"))
+    words = F.max("last_word") - F.min("first_word")
+    bounds = [F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_word").alias("first_word"),
+              F.max("last_word").alias("last_word"), F.min("first_doc_id").alias("first_doc_id")]
+    parts = repeated.withColumn("run", F.col("number") - place("doc_id")).withColumn("part", F.col("number") - place("doc_id", "removed"))
+    parts = parts.groupBy("doc_id", "run", "removed", "part").agg(F.min("number").alias("number"), (words >= min_words).alias("long"), *bounds)
+    # An earlier document that holds only a few words of a run doesn't split it.
+    parts = parts.withColumn("removed", F.col("removed") & F.col("long"))
+    parts = parts.withColumn("part", place("doc_id", "run") - place("doc_id", "run", "removed"))
+    runs = parts.groupBy("doc_id", "run", "removed", "part").agg(words.alias("n_words"), *bounds)
+    first = F.when(F.col("removed"), F.col("first_doc_id")).otherwise(F.col("doc_id")).alias("first_doc_id")
+    return runs.where(F.col("n_words") >= min_words).select("doc_id", "start", "end", "n_words", first, "removed")
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

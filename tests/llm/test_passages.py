@@ -32,6 +32,21 @@ def test_planted_passages_are_found_and_clean_documents_left(spark):
     assert removed == sum(r.end - r.start for r in rows if r.removed) > 0
 
 
+def test_passages_count_although_an_earlier_document_holds_their_middle(spark):
+    """Made-up texts; of a shared passage, an earlier document holds the middle third."""
+    rng, texts = random.Random(8), []
+    for k in range(0, 90, 3):
+        words = prose(rng, 60).split()
+        for i, part in enumerate((words[20:40], words, words)):
+            texts.append((k + i, f"{prose(rng, 50)} {' '.join(part)} {prose(rng, 50)}"))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.removed) for r in rows} == {(i, i % 3 == 2) for i, _ in texts if i % 3}
+    assert len(rows) == 60  # each passage is one row
+    clean = {r.doc_id: r.text for r in passages.without_repeats(docs).collect()}
+    assert all((clean[i] == text) == (i % 3 < 2) for i, text in texts)
+
+
 def test_repeats_of_the_tables_stand_in_both_documents(spark, corpus_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{corpus_dir}/documents.parquet").collect()}
     rows = jobs.document_repeated_passages(spark, corpus_dir).collect()
