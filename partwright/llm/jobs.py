@@ -6,12 +6,15 @@ a compact form: counts, digests and verdicts instead of texts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partwright.llm import (
     decontamination,
     language_model,
+    line_runs,
     near_duplicates,
     packing,
     passages,
@@ -20,8 +23,10 @@ from partwright.llm import (
     quality_rules,
     sharding,
     toxicity,
+    vector_codes,
 )
 from partwright.llm.labelled import remainder
+from partwright.session import stored
 from partwright.sources.tables import read_table
 
 
@@ -109,3 +114,20 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("row.doc_id").alias("doc_id"), *(count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS[:4])),
         F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that a document with a smaller id holds."""
+    rest = line_runs.without_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return rest.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings as eight codebook indexes each, with their errors by row and by label."""
+    coded, books = vector_codes.vector_codes(read_table(spark, tables_dir, "embeddings"))
+    coded = stored(coded, "vector-codes")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda i: F.lpad(F.lower(F.hex(i)), 2, "0")), "").alias("code")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -99,9 +99,26 @@ def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mixed(np.add.reduceat(values, starts - starts[0]))
 
 
+def letters(data: np.ndarray) -> np.ndarray:
+    """A value per byte, 0 outside the letters A-Z, a-z and U+00C0 to U+00FF.
+
+    The latter are the characters with first byte 0xC3, which have two bytes.
+    """
+    values = ALPHANUMERIC[data]
+    values[(data >= ord("0")) & (data <= ord("9"))] = 0
+    latin = data == 0xC3
+    latin[1:] |= latin[:-1]
+    values[(data >= 0x80) & ~latin] = 0
+    return values
+
+
 def find_words(texts: Texts, table: np.ndarray) -> Words:
     """All words of the rows, in order."""
-    values = table[texts.data]
+    return runs_of(texts, table[texts.data])
+
+
+def runs_of(texts: Texts, values: np.ndarray) -> Words:
+    """All runs of nonzero values within the rows, in order."""
     n = len(values)
     inside = values != 0
     edge = np.zeros(n + 1, bool)
