@@ -105,7 +105,9 @@ class LineRuns:
 def line_key(line: Column) -> Column:
     """The line without blanks at its ends, A-Z in lower case."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.translate(F.btrim(line, F.lit(BLANKS)), upper, upper.lower())
+    line = F.btrim(line, F.lit(BLANKS))
+    is_ascii = F.octet_length(line) == F.char_length(line)
+    return F.when(is_ascii, F.lower(line)).otherwise(F.translate(line, upper, upper.lower()))
 
 
 def without_repeated_lines(docs: DataFrame, runs: LineRuns | None = None, batches: int = 4, min_length: int = 10) -> DataFrame:
