@@ -179,7 +179,8 @@ def near_words(words: DataFrame, partition_words: int = PARTITION_WORDS) -> Data
         full = full.select("prefix", F.lit(1).alias(f"full_{d}"))
         placed = placed.join(full, (F.char_length("word") >= d) & (prefix == F.col("prefix")), "left").drop("prefix")
         depth = depth + F.coalesce(F.col(f"full_{d}"), F.lit(0))
-    placed = placed.select("word", "n", depth.alias("depth"))
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = placed.select("word", "n", depth.alias("depth")).repartition(tasks, "word")  # a word makes many rows
     columns = "word string, n long, n_near long, form string, form_n long"
     later = placed.groupBy("depth", F.expr("substring(word, 1, depth)")).applyInArrow(_near_in_partition, columns)
     found = later.unionByName(_near_by_prefix(placed.where("depth > 0")))
