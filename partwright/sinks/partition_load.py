@@ -2,42 +2,47 @@
 
 A *load* takes the records of one or more landed files, each record already
 carrying its partition keys and the file's order columns (for example
-``loaded_at, batch_id``). For every partition the file that comes last in
-that order wins, and its rows replace the partition's old contents in one
-dynamic-overwrite write; partitions no file touches are left alone.
-
-Two small ledgers live inside the table folder (underscore-prefixed, so
-readers of the table never see them):
-
-* ``_touches`` - one row per (file, partition) applied, appended after each
-  successful data commit. It records which files are finished and which
-  file owns each partition.
-* ``_rejected`` - records without a usable partition key, set aside.
-
-Guarantees:
-
-* A file already in the ledger is skipped, so rerunning a load, or loading
-  a file again, leaves the table unchanged.
-* A partition is only replaced by a file that orders after its current
-  owner, so a late or repeated file never puts older data over newer.
-* A failed or interrupted write is redone whole on the next run: the
-  ledger is written after the data commit, and a dynamic overwrite replaces
-  each partition wholly, so no partition can end with rows of two files.
+``loaded_at, batch_id``). In every partition the file that comes last in that
+order counts; partitions that no file touches stay as they are.
+
+Nothing is overwritten. Every change writes a folder of its own, and a manifest,
+renamed into place at the end, makes all of it count at once: a change that is
+stopped anywhere leaves the table as it was, and is simply run again.
+
+* ``load_id=<id>/<keys>`` - the records that a change put into partitions;
+* ``_replaced`` - records of files that were out of date when they were loaded;
+* ``_touches`` - a row per file and partition: its place in the order, its number
+  of records and where they lie. A file's records without usable keys are its row
+  with null keys, so every applied file has rows;
+* ``_rejected`` - the records without usable keys.
+
+The current table follows from the touches alone, and so does every earlier state
+of it: :meth:`PartitionLoad.withdraw` undoes the load of one file long after.
+Folders of replaced records stay until the owner of the storage clears them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwright.session import HadoopFS
+from partwright.session import stored
+from partwright.sinks.manifest import Manifest
 
 TOUCHES = "_touches"
 REJECTED = "_rejected"
+REPLACED = "_replaced"
+LOAD = "load_id"
 
 
 class PartitionLoad:
-    """A table partitioned by ``keys`` and loaded file by file."""
+    """A table partitioned by ``keys`` and loaded file by file.
+
+    ``order`` must end on ``batch_id``, the file's number, which ``payload`` holds too.
+    """
 
     def __init__(
         self,
@@ -49,93 +54,158 @@ class PartitionLoad:
         payload: tuple[str, ...],
         payload_schema: str,
     ):
+        if "batch_id" not in order:
+            raise ValueError("the load order must end its ties on batch_id")
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
-        self.key_schema = key_schema
         self.order = order
         self.payload = payload
-        self.payload_schema = payload_schema
-        self.fs = HadoopFS(spark, self.path)
+        self.schema = f"{payload_schema}, {key_schema}"
+        self.manifest = Manifest(spark, self.path)
 
-    # -- ledger ---------------------------------------------------------------
+    # -- what the table consists of ---------------------------------------------
 
-    def touches(self) -> DataFrame | None:
-        """Applied (file, partition) rows, or None before the first load."""
-        ledger = f"{self.path}/{TOUCHES}"
-        if not self.fs.exists(ledger):
-            return None
-        return self.spark.read.parquet(ledger).dropDuplicates(["batch_id", *self.keys])
+    def touches(self, state: dict | None = None) -> DataFrame | None:
+        """A row per file and partition that counts, or None before the first load.
 
-    def owners(self) -> DataFrame | None:
-        """Per partition: the applied file that holds it, with its order values."""
-        t = self.touches()
-        if t is None:
+        ``batch_id``, the other order columns, the keys, ``n_rows``, ``load_id``
+        and ``placed``: whether the records lie in a partition or are set aside.
+        """
+        state = state or self.manifest.read()
+        if not state.get("loads"):
             return None
-        packed = F.struct(*[F.col(c) for c in self.order])
-        return t.groupBy(*self.keys).agg(F.max(packed).alias("_owner_order"))
+        rows = self.spark.read.option("basePath", f"{self.path}/{TOUCHES}").parquet(*(f"{self.path}/{TOUCHES}/{LOAD}={i}" for i in state["loads"]))
+        for batch_id, last_load in state["withdrawn"].items():
+            rows = rows.where((F.col("batch_id") != int(batch_id)) | (F.col(LOAD) > last_load))
+        return rows
+
+    def partitions(self, state: dict | None = None) -> DataFrame | None:
+        """Per partition the touch that counts now: the last file's, as last rewritten."""
+        touches = self.touches(state)
+        return None if touches is None else self._last(touches.where(self._keyed()))
+
+    def _last(self, touches: DataFrame) -> DataFrame:
+        order = [*self.order, LOAD, "n_rows", "placed"]
+        last = touches.groupBy(*self.keys).agg(F.max(F.struct(*order)).alias("last"))
+        return last.select(*self.keys, "last.*")
+
+    def _keyed(self) -> Column:
+        return reduce(Column.__and__, (F.col(k).isNotNull() for k in self.keys))
 
-    # -- loading ----------------------------------------------------------------
+    def read(self) -> DataFrame:
+        """The table as loaded: payload columns and typed partition keys."""
+        return self.records().select(*self.payload, *self.keys)
+
+    def records(self) -> DataFrame:
+        """The table with the order columns of each record's file, and ``load_id``."""
+        partitions = self.partitions()
+        extra = [c for c in self.order if c not in self.payload]
+        if partitions is None:
+            return self.spark.createDataFrame([], f"{self.schema}, {LOAD} STRING").select(
+                *self.payload, *self.keys, *(F.lit(None).alias(c) for c in extra), LOAD)
+        current = partitions.select(*self.keys, *extra, LOAD)
+        return self._folders("").join(current, [*self.keys, LOAD]).select(*self.payload, *self.keys, *extra, LOAD)
+
+    def rejected(self) -> DataFrame:
+        """The records without usable keys of all applied files."""
+        return self._folders(f"{REJECTED}/").select(*self.payload, *self.keys)
+
+    def _folders(self, part: str) -> DataFrame:
+        """All records that finished changes wrote to a part of the table folder."""
+        base = f"{self.path}/{part}"
+        loads = [i for i in self.manifest.read().get("loads", []) if self.manifest.fs.exists(f"{base}{LOAD}={i}")]
+        if not loads:
+            return self.spark.createDataFrame([], f"{self.schema}, {LOAD} STRING")
+        return self.spark.read.schema(f"{self.schema}, {LOAD} STRING").option("basePath", base).parquet(
+            *(f"{base}{LOAD}={i}" for i in loads))
+
+    # -- changes ----------------------------------------------------------------
 
     def load(self, records: DataFrame) -> int:
         """Apply the files in ``records`` not applied yet; returns files applied.
 
-        ``records`` holds the order columns (``batch_id`` among them), the
-        key columns (null when a record lacks a usable key) and the payload.
+        ``records`` holds the order columns, the key columns (null when a record
+        lacks a usable key) and the payload. Files that were applied before are
+        skipped, so loading them again changes nothing.
         """
-        if "batch_id" not in self.order:
-            raise ValueError("the load order must end its ties on batch_id")
-        keyed_ok = F.lit(True)
-        for k in self.keys:
-            keyed_ok = keyed_ok & F.col(k).isNotNull()
-        applied = self.touches()
-        pending = records
+        load_id, state = self._new_load()
+        applied = self.touches(state)
         if applied is not None:
-            done = applied.select("batch_id").distinct()
-            pending = records.join(done, "batch_id", "left_anti")
-        n_pending = pending.select("batch_id").distinct().count()
-        if n_pending == 0:
+            records = records.join(applied.select("batch_id").distinct(), "batch_id", "left_anti")
+        keyed = self._keyed()
+        columns = list(dict.fromkeys([*self.order, *self.payload]))
+        records = stored(records.select(*columns, *(F.when(keyed, F.col(k)).alias(k) for k in self.keys)), "load-records")
+        touched = stored(records.groupBy(*self.order, *self.keys).agg(F.count("*").alias("n_rows")), "load-touches")
+        n_files = touched.select("batch_id").distinct().count()
+        if n_files == 0:
             return 0
-        # Per-file folders replaced on a rerun, so a retried load never
-        # sets the same records aside twice.
-        (
-            pending.filter(~keyed_ok)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{self.path}/{REJECTED}")
-        )
-        good = pending.filter(keyed_ok)
-        extra = [c for c in self.order if c != "batch_id"]
-        touch = good.groupBy("batch_id", *extra, *self.keys).agg(
-            F.count(F.lit(1)).alias("n_rows")
-        )
-        order_struct = F.struct(*[F.col(c) for c in self.order])
-        winners = touch.groupBy(*self.keys).agg(F.max(order_struct).alias("_w"))
-        owners = self.owners()
-        if owners is not None:
-            # Replace a partition only with a file ordered after its owner.
-            winners = winners.join(owners, list(self.keys), "left").filter(
-                F.col("_owner_order").isNull() | (F.col("_w") > F.col("_owner_order"))
-            )
-        winners = winners.select(*self.keys, F.col("_w.batch_id").alias("batch_id"))
-        rows = good.join(winners, [*self.keys, "batch_id"], "left_semi").select(
-            *self.payload, *self.keys
-        )
-        (
-            rows.repartition(*[F.col(k) for k in self.keys])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.keys)
-            .parquet(self.path)
-        )
-        # The ledger is appended only after the data commit succeeded.
-        touch.write.mode("append").parquet(f"{self.path}/{TOUCHES}")
-        return n_pending
-
-    def read(self) -> DataFrame:
-        """The table as loaded: payload columns and typed partition keys."""
-        if not self.fs.exists(self.path):
-            schema = f"{self.payload_schema}, {self.key_schema}"
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(f"{self.payload_schema}, {self.key_schema}").parquet(self.path)
+        news = touched.select("*", F.lit(load_id).alias(LOAD), F.lit(True).alias("placed"))
+        known = news if applied is None else news.unionByName(applied)
+        last = self._last(known.where(self._keyed())).where(F.col(LOAD) == load_id).select(*self.keys, "batch_id", "placed")
+        touched = touched.join(last, [*self.keys, "batch_id"], "left").withColumn("placed", F.coalesce("placed", F.lit(False)))
+        rows = records.select(*self.payload, *self.keys)
+        self._write_partitions(rows.join(last, [*self.keys, "batch_id"], "left_semi"), load_id)
+        replaced = rows.where(self._keyed()).join(last, [*self.keys, "batch_id"], "left_anti")
+        replaced.select(*self.payload, *self.keys).write.parquet(f"{self.path}/{REPLACED}/{LOAD}={load_id}")
+        rows.where(~self._keyed()).write.parquet(f"{self.path}/{REJECTED}/{LOAD}={load_id}")
+        self._finish(touched, load_id, state)
+        return n_files
+
+    def withdraw(self, batch_id: int) -> DataFrame:
+        """Undo the load of one file; the table is as if it had never been loaded.
+
+        Partitions that hold the file's records get back those of the file before
+        it, or disappear. Returns a row for each: the keys, ``n_removed``,
+        ``restored_batch_id`` (null if none) and ``n_restored``. A file that is not
+        loaded changes nothing; a withdrawn one may be loaded again.
+        """
+        load_id, state = self._new_load()
+        touches, partitions = self.touches(state), self.partitions(state)
+        if touches is None:
+            raise ValueError(f"nothing was loaded into {self.path}")
+        held = partitions.where(F.col("batch_id") == batch_id).select(*self.keys, F.col("n_rows").alias("n_removed"))
+        others = touches.where((F.col("batch_id") != batch_id) & self._keyed())
+        before = self._last(others.join(held, list(self.keys), "left_semi"))
+        report = stored(held.join(before, list(self.keys), "left"), "withdrawn")
+        # Records in a partition folder count again by themselves; others are put into one.
+        aside = report.where("NOT placed").drop("n_removed")
+        found = self._folders(f"{REPLACED}/").join(aside.select(*self.keys, "batch_id", LOAD), [*self.keys, "batch_id", LOAD], "left_semi")
+        self._write_partitions(found.select(*self.payload, *self.keys), load_id)
+        state["withdrawn"][str(batch_id)] = load_id
+        self._finish(aside.withColumn("placed", F.lit(True)), load_id, state)
+        return report.where("n_removed > 0").select(
+            *self.keys, "n_removed", F.col("batch_id").alias("restored_batch_id"), F.coalesce("n_rows", F.lit(0)).alias("n_restored"))
+
+    def remove(self, rows: DataFrame, ids: tuple[str, ...]) -> None:
+        """Remove the table's records whose ``keys`` and ``ids`` are in ``rows``.
+
+        Only partitions that hold such records are written anew.
+        """
+        rows = rows.select(*self.keys, *ids).distinct()
+        load_id, state = self._new_load()
+        touched = self.records().join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        left = touched.join(rows, [*self.keys, *ids], "left_anti")
+        self._write_partitions(left.select(*self.payload, *self.keys), load_id)
+        rest = self.spark.read.schema(self.schema).parquet(f"{self.path}/{LOAD}={load_id}").groupBy(*self.keys).agg(F.count("*").alias("n"))
+        partitions = self.partitions(state).join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        touches = partitions.drop("n_rows").join(rest, list(self.keys), "left").withColumn("n_rows", F.coalesce("n", F.lit(0))).drop("n")
+        self._finish(touches, load_id, state)
+
+    def _new_load(self) -> tuple[str, dict]:
+        """The id of the next change, which sorts after all earlier ones, and the state it starts from."""
+        state = {"loads": [], "withdrawn": {}} | self.manifest.read()
+        return f"{state['number']:09d}-{uuid.uuid4().hex[:8]}", state
+
+    def _write_partitions(self, rows: DataFrame, load_id: str) -> None:
+        """One file per partition. Tasks move their own files into place: nobody reads the folder yet."""
+        writer = rows.repartition(*self.keys).write.partitionBy(*self.keys)
+        writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(f"{self.path}/{LOAD}={load_id}")
+
+    def _finish(self, touches: DataFrame, load_id: str, state: dict) -> None:
+        touches.select(*self.order, *self.keys, "n_rows", "placed").write.parquet(f"{self.path}/{TOUCHES}/{LOAD}={load_id}")
+        state["loads"].append(load_id)
+        self._commit(state)
+
+    def _commit(self, state: dict) -> None:
+        self.manifest.commit(state)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
+
 from partwright.sinks.partition_load import PartitionLoad
 
 D = dt.datetime
@@ -69,17 +71,66 @@ def test_incremental_loads_equal_one_load(spark, scratch):
     for b in (1, 2, 3):
         t.load(spark.createDataFrame(FILES[b], SCHEMA))
     assert _read(t) == _brute([FILES[1], FILES[2], FILES[3]])
-    rejected = spark.read.parquet(f"{t.path}/_rejected")
-    assert rejected.count() == 2
-    # A retried load of a file (ledger not yet written) sets nothing aside twice.
-    from partwright.sinks.partition_load import TOUCHES
-    t2 = _table(spark, f"{scratch}/retry")
-    t2.load(spark.createDataFrame(FILES[1], SCHEMA))
-    t3 = _table(spark, f"{scratch}/retry")
-    # Stand in for a stop after the data commit: the ledger append never happened.
-    t3.fs.rename(f"{t3.path}/{TOUCHES}", f"{scratch}/ledger_not_written")
-    t3.load(spark.createDataFrame(FILES[1], SCHEMA))
-    assert spark.read.parquet(f"{t3.path}/_rejected").count() == 1
+    assert t.rejected().count() == 2
+
+
+class Stopped(Exception):
+    pass
+
+
+def _stopped_before(monkeypatch, step):
+    """A made-up failure: the table's next change ends just before ``step``."""
+    def stop(*args, **kwargs):
+        raise Stopped
+
+    monkeypatch.setattr(PartitionLoad, step, stop)
+
+
+@pytest.mark.parametrize("step", ["_write_partitions", "_finish", "_commit"])
+def test_a_stopped_load_leaves_the_table_as_it_was(spark, scratch, monkeypatch, step):
+    t = _table(spark, f"{scratch}/stopped")
+    t.load(spark.createDataFrame(FILES[1], SCHEMA))
+    later = spark.createDataFrame(FILES[1] + FILES[2] + FILES[3], SCHEMA)
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        _stopped_before(patched, step)
+        t.load(later)
+    assert _read(t) == _brute([FILES[1]])
+    assert t.load(later) == 2
+    assert _read(t) == _brute([FILES[1], FILES[2], FILES[3]])
+    assert t.rejected().count() == 2
+
+
+def test_a_file_without_usable_keys_is_applied_once(spark, scratch):
+    t = _table(spark, f"{scratch}/bad")
+    bad = spark.createDataFrame(_rows(7, 7, [(1, None, 1), (2, 10, 0)]), SCHEMA)
+    assert (t.load(bad), t.load(bad)) == (1, 0)
+    assert t.read().count() == 0 and t.rejected().count() == 2
+
+
+@pytest.mark.parametrize("loads", [[[1, 2, 3]], [[1], [2], [3]], [[3], [1, 2]]])
+@pytest.mark.parametrize("batch", [1, 2, 3])
+def test_withdrawn_file_as_if_never_loaded(spark, scratch, loads, batch):
+    t = _table(spark, f"{scratch}/withdraw")
+    for files in loads:
+        t.load(spark.createDataFrame([r for f in files for r in FILES[f]], SCHEMA))
+    before = _read(t)
+    report = t.withdraw(batch).collect()
+    assert _read(t) == _brute([FILES[f] for f in (1, 2, 3) if f != batch])
+    assert sum(r.n_removed for r in report) == sum(n for row, n in before.items() if row[2] == batch)
+    assert sum(r.n_restored for r in report) == sum((_read(t) - before).values())
+    t.load(spark.createDataFrame(FILES[batch], SCHEMA))
+    assert _read(t) == before
+
+
+def test_removed_records_leave_other_partitions_alone(spark, scratch):
+    t = _table(spark, f"{scratch}/remove")
+    t.load(spark.createDataFrame(FILES[1] + FILES[2] + FILES[3], SCHEMA))
+    before, folders = _read(t), {r.deptno: r.load_id for r in t.records().collect()}
+    t.remove(t.read().where("line IN ('b2-l2', 'b3-l1')"), ("batch_id", "line_no"))
+    assert _read(t) == Counter({row: n for row, n in before.items() if row[4] not in ("b2-l2", "b3-l1")})
+    after = {r.deptno: r.load_id for r in t.records().collect()}
+    assert after[10] == folders[10] and after[30] != folders[30] and 20 not in after
+    assert t.load(spark.createDataFrame(FILES[3], SCHEMA)) == 0
 
 
 def test_older_file_never_overwrites_newer(spark, scratch):
@@ -91,19 +142,3 @@ def test_older_file_never_overwrites_newer(spark, scratch):
     assert (20, dt.date(1981, 1, 2), 3, 1, "b3-l1") in got
     assert (20, dt.date(1981, 1, 2), 1, 3, "b1-l3") not in got
     assert (10, dt.date(1981, 1, 1), 1, 1, "b1-l1") in got
-
-
-def test_interrupted_write_is_redone_whole(spark, scratch):
-    t = _table(spark, f"{scratch}/stop")
-    t.load(spark.createDataFrame(FILES[1], SCHEMA))
-    # A stop inside file 2's write: one of its partitions replaced, no ledger entry.
-    partial = spark.createDataFrame(FILES[2][:1], SCHEMA).select("batch_id", "line_no", "line", "deptno", "hiredate")
-    partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "deptno", "hiredate").parquet(t.path)
-    t.load(spark.createDataFrame(FILES[1] + FILES[2] + FILES[3], SCHEMA))
-    got = _read(t)
-    assert got == _brute([FILES[1], FILES[2], FILES[3]])
-    per_partition = {}
-    for (dept, hire, b, _, _) in got:
-        per_partition.setdefault((dept, hire), set()).add(b)
-    assert all(len(v) == 1 for v in per_partition.values())
