@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from partwright.functions import keys as K
 
 
+#: The category of jobs of only spaces; the encoder takes no empty names.
+BLANK_JOB = "(blank)"
+
+
 def salary_examples(cur: DataFrame) -> DataFrame:
     """Examples with features (normalised job, department, hire year) and salary.
 
@@ -22,7 +26,7 @@ def salary_examples(cur: DataFrame) -> DataFrame:
         & F.col("deptno").isNotNull() & F.col("hiredate").isNotNull()
     ).select(
         "empno",
-        F.coalesce(K.fold_text(F.col("job")), F.lit("")).alias("job_n"),
+        F.coalesce(K.fold_text(F.col("job")), F.lit(BLANK_JOB)).alias("job_n"),
         F.col("deptno").cast("string").alias("dept_s"),
         F.year("hiredate").cast("double").alias("hire_year"),
         F.col("sal").cast("double").alias("sal"),

@@ -86,3 +86,15 @@ def partition_deletions(touch: DataFrame, members: DataFrame) -> DataFrame:
     return candidates.join(
         members, [*PARTITION_KEYS, "batch_id", "empno"], "left_anti"
     ).select(*PARTITION_KEYS, "empno", "batch_id", "prev_batch_id")
+
+
+def superseded_records(records: DataFrame) -> DataFrame:
+    """Records of employees of whom a later file's record is in the table too.
+
+    ``records`` holds ``empno``, ``loaded_at`` and ``batch_id``. Adds
+    ``latest_batch_id``, the last file in load order with that employee. Records
+    without an employee number are never superseded.
+    """
+    latest = records.where("empno IS NOT NULL").groupBy("empno").agg(F.max(F.struct("loaded_at", "batch_id")).alias("latest"))
+    latest = latest.select("empno", F.col("latest.batch_id").alias("latest_batch_id"))
+    return records.join(latest, "empno").where("batch_id <> latest_batch_id")

@@ -348,3 +348,41 @@ RECORDS_WITH_DEPT = RECORDS_CTE + """
 SELECT t.batch_id, t.line_no, t.deptno, d.dname, d.loc, t.record AS line
 FROM typed t JOIN depts d ON d.deptno = t.deptno
 """
+
+WITHDRAWN_FILE = RECORDS_CTE + """
+, file AS (
+  SELECT batch_id FROM (SELECT batch_id, loaded_at FROM emp_batches ORDER BY loaded_at DESC, batch_id DESC LIMIT 2)
+  ORDER BY loaded_at, batch_id LIMIT 1
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY deptno, hiredate ORDER BY loaded_at DESC, batch_id DESC) AS age FROM touch
+)
+SELECT now.deptno, now.hiredate, now.n_lines AS n_removed, old.batch_id AS restored_batch_id,
+       coalesce(old.n_lines, 0) AS n_restored
+FROM ranked now LEFT JOIN ranked old ON old.deptno = now.deptno AND old.hiredate = now.hiredate AND old.age = 2
+WHERE now.age = 1 AND now.batch_id = (SELECT batch_id FROM file)
+"""
+
+LEFT_BEHIND_RECORDS = RECORDS_CTE + """
+, held AS (
+  SELECT k.* FROM keyed k JOIN (
+    SELECT deptno, hiredate, arg_max(batch_id, (loaded_at, batch_id)) AS batch_id FROM touch GROUP BY 1, 2
+  ) o USING (deptno, hiredate, batch_id)
+), latest AS (
+  SELECT empno, arg_max(batch_id, (loaded_at, batch_id)) AS latest_batch_id FROM held WHERE empno IS NOT NULL GROUP BY 1
+)
+SELECT batch_id, line_no, empno, deptno, hiredate, record AS line, latest_batch_id
+FROM held JOIN latest USING (empno) WHERE batch_id <> latest_batch_id
+"""
+
+LOAD_RECONCILIATION = RECORDS_CTE + """
+, owner AS (
+  SELECT deptno, hiredate, arg_max(batch_id, (loaded_at, batch_id)) AS owner_id FROM touch GROUP BY 1, 2
+), counts AS (
+  SELECT batch_id, count(*) AS n_records, count_if(deptno IS NULL OR hiredate IS NULL) AS n_rejected,
+         count_if(owner_id = batch_id) AS n_current
+  FROM typed LEFT JOIN owner USING (deptno, hiredate) GROUP BY batch_id
+)
+SELECT batch_id, coalesce(n_records, 0) AS n_records, coalesce(n_rejected, 0) AS n_rejected,
+       coalesce(n_current, 0) AS n_current, coalesce(n_records - n_rejected - n_current, 0) AS n_replaced
+FROM emp_batches LEFT JOIN counts USING (batch_id)
+"""

@@ -102,7 +102,8 @@ def emp_full_overwrite(spark: SparkSession, tables_dir: str, out: str | None = N
     return back.select("deptno", "line_no", "line")
 
 
-def _keyed_for_load(spark: SparkSession, tables_dir: str, *batch_cols: str) -> DataFrame:
+def keyed_for_load(spark: SparkSession, tables_dir: str, *batch_cols: str) -> DataFrame:
+    """All records with their partition keys and columns of their file."""
     return with_batch_info(_routable(spark, tables_dir), read_table(spark, tables_dir, "emp_batches"), *batch_cols)
 
 
@@ -126,12 +127,12 @@ def _load_result(table: PartitionLoad) -> DataFrame:
 def emp_rerun_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files loaded in arrival order, each replacing the partitions it touches."""
     table = partition_load_table(spark, work_path(spark, "rerun_load"), ("loaded_at", "batch_id"))
-    table.load(_keyed_for_load(spark, tables_dir, "loaded_at"))
+    table.load(keyed_for_load(spark, tables_dir, "loaded_at"))
     return _load_result(table)
 
 
 def emp_load_by_extract_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partition load where each partition keeps the newest extract."""
     table = partition_load_table(spark, work_path(spark, "extract_load"), ("extracted_at", "batch_id"))
-    table.load(_keyed_for_load(spark, tables_dir, "extracted_at"))
+    table.load(keyed_for_load(spark, tables_dir, "extracted_at"))
     return _load_result(table)

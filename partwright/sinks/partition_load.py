@@ -198,8 +198,14 @@ class PartitionLoad:
         return f"{state['number']:09d}-{uuid.uuid4().hex[:8]}", state
 
     def _write_partitions(self, rows: DataFrame, load_id: str) -> None:
-        """One file per partition. Tasks move their own files into place: nobody reads the folder yet."""
-        writer = rows.repartition(*self.keys).write.partitionBy(*self.keys)
+        """One file per partition.
+
+        The number of tasks is fixed, as the work lies in the number of files, not in
+        their size, by which Spark would merge tasks. Tasks move their own files into
+        place, since nobody reads the folder yet.
+        """
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(tasks, *self.keys).write.partitionBy(*self.keys)
         writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(f"{self.path}/{LOAD}={load_id}")
 
     def _finish(self, touches: DataFrame, load_id: str, state: dict) -> None:

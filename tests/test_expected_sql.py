@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from partwright.plans import emp, emp_sql, persons, persons_sql, routing
+from partwright.plans import emp, emp_sql, loads, persons, persons_sql, routing
 from tests.helpers import rows_of, sql_rows
 
 CASES = [
@@ -37,6 +37,9 @@ CASES = [
     (routing.emp_routed_partition_read, emp_sql.ROUTED_DEPT_30_LINES),
     (routing.emp_full_overwrite, emp_sql.LAST_FILE_ROUTED_ROWS),
     (routing.emp_dept_hot_key_salted_join, emp_sql.RECORDS_WITH_DEPT),
+    (loads.emp_load_withdraw_file, emp_sql.WITHDRAWN_FILE),
+    (loads.emp_moved_employee_cleanup, emp_sql.LEFT_BEHIND_RECORDS),
+    (loads.emp_load_reconciliation, emp_sql.LOAD_RECONCILIATION),
     (persons.enrollment_clean_table, persons_sql.CLEAN_ENROLLMENTS),
     (persons.person_latest_name, persons_sql.LATEST_NAMES),
     (persons.person_duplicate_ids, persons_sql.DUPLICATE_IDS),
