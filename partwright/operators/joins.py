@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partwright.functions import keys as K
+from partwright.operators.approx import frequent_keys
 
 def latest_per_key(people: DataFrame, key: str = "id") -> DataFrame:
     """One row per key: name and updated_at of its latest version, plus n_versions.
@@ -140,13 +141,11 @@ DEFAULT_SALTS = 16
 
 
 def hot_keys(big: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """All keys holding at least ``share`` of ``big``'s rows: 1 / share at most.
+    """All keys that hold more than ``share`` of ``big``'s rows, and perhaps some just under it.
 
-    Counts are exact and combined map-side.
+    One scan finds them; there are about 1 / share at most.
     """
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    least = big.count() * share
-    return [r[key] for r in counts.filter((F.col("n") >= least) & F.col(key).isNotNull()).orderBy(key).collect()]
+    return [r[key] for r in frequent_keys(big, key, share).orderBy(key).collect()]
 
 
 def salted_join(

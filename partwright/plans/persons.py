@@ -11,7 +11,7 @@ from partwright.operators import joins as J
 from partwright.session import work_path
 from partwright.sources.tables import read_table
 
-HOT_ID_K = 10
+HOT_ID_SHARE = 0.01
 
 
 def _persons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,5 +96,5 @@ def enrollment_clean_table(spark: SparkSession, tables_dir: str, out: str | None
 
 
 def enrollment_hot_ids_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The most frequent enrollment ids: the keys that skew the school join."""
-    return AP.top_keys(_enrollments(spark, tables_dir).select("id"), "id", HOT_ID_K)
+    """All enrollment ids with over 1% of the rows: the keys that skew the school join."""
+    return AP.frequent_keys(_enrollments(spark, tables_dir), "id", HOT_ID_SHARE).orderBy(F.desc("approx_rows"), "id")

@@ -36,12 +36,12 @@ import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partwright.operators import files as FS
 from partwright.session import HadoopFS
-from partwright.sources.folders import file_inventory, scanned_file_path
+from partwright.sources.folders import file_inventory, normal_root, scanned_file_path
 
 STATE_DIR = "_compaction"
 VERIFIED = "VERIFIED"
@@ -51,6 +51,9 @@ DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 # Concurrent file-system calls while publishing (each call is latency-bound).
 PUBLISH_THREADS = 16
 DELETE_CHUNK = 1000
+# Bytes of a directory's lines that one task lays end to end.
+SECTION_BYTES = 32 * 1024 * 1024
+FILE_NO = "file_no"
 
 
 class Compactor:
@@ -183,9 +186,11 @@ class Compactor:
             .distinct()
         )
         dirs = self.spark.read.parquet(f"{run_dir}/dirs").select("dir_id", "part_path")
+        # A task names its files in several sub-folders of a directory alike.
+        number = F.regexp_extract("staged_path", f"/({FILE_NO}=[0-9]+/)", 1)
         dest = F.concat(
-            F.lit(self.root + "/"), F.col("part_path"), F.lit("/"),
-            F.lit(f"part-{run}-"), F.regexp_replace(F.col("file_name"), "^part-", ""),
+            F.lit(self.root + "/"), F.col("part_path"), F.lit("/"), F.lit(f"part-{run}-"),
+            F.regexp_replace(number, f"{FILE_NO}=([0-9]+)/", "$1-"), F.regexp_replace(F.col("file_name"), "^part-", ""),
         )
         moved = staged.join(dirs, "dir_id").select("staged_path", dest.alias("dest_path"), "part_path")
         # Empty files alone leave no lines; one new empty file takes their place.
@@ -324,6 +329,59 @@ class Compactor:
         )
 
 
+class SizedCompactor(Compactor):
+    """Merges small files into files of about ``target_bytes``, however many that takes.
+
+    No new file is larger, and at most one per directory is under half of it, so
+    a second run finds nothing to merge. That needs lines of at most a quarter of
+    the target, which ``small_bytes`` bounds.
+
+    Lines are laid end to end per directory and cut at even distances. The running
+    sum of their bytes is taken in sections of about ``SECTION_BYTES``, so that a
+    directory with many files is spread over many tasks.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str, target_bytes: int, small_bytes: int = FS.SMALL_BYTES):
+        if small_bytes * 4 > target_bytes:
+            raise ValueError(f"target_bytes must be at least {small_bytes * 4}, four times small_bytes")
+        super().__init__(spark, name, location, small_bytes, target_bytes=target_bytes)
+
+    def stage(self, run: str) -> None:
+        """Write each new file's lines into a folder of its own."""
+        run_dir = f"{self.state}/{run}"
+        lines = self._original_lines(run_dir).select("dir_id", "path", "value", (F.octet_length("value") + 1).alias("size"))
+        sections = lines.groupBy("dir_id").agg(F.ceil(F.sum("size") / SECTION_BYTES).alias("sections"), F.max("size").alias("longest"))
+        lines = lines.join(sections, "dir_id").withColumn("section", F.pmod(F.xxhash64("path"), F.col("sections")))
+        before = Window.partitionBy("dir_id").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+        starts = lines.groupBy("dir_id", "section").agg(F.sum("size").alias("bytes")).select(
+            "dir_id", "section", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("start"))
+        # Equal lines of a file are alike, so their order doesn't change what a retried task writes.
+        order = Window.partitionBy("dir_id", "section").orderBy("path", "value").rowsBetween(Window.unboundedPreceding, 0)
+        placed = lines.withColumn("end", F.sum("size").over(order)).join(starts, ["dir_id", "section"])
+        at = F.col("start") + F.col("end") - F.col("size")
+        number = F.floor(at / (F.lit(self.target_bytes + 1) - F.col("longest")))
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        placed.select("value", "dir_id", number.alias(FILE_NO)).repartition(tasks, "dir_id", FILE_NO).write.mode("overwrite").option(
+            "lineSep", "\n").partitionBy("dir_id", FILE_NO).text(f"{run_dir}/staged")
+
+    def merged_files(self, run: str | None) -> DataFrame:
+        """Per directory: small files replaced, new files, and lines and bytes in these."""
+        columns = "table_dir STRING, part_path STRING, n_small BIGINT, n_new BIGINT, n_lines BIGINT, new_bytes BIGINT, max_new_bytes BIGINT"
+        if run is None:
+            return self.spark.createDataFrame([], columns)
+        run_dir = f"{self.state}/{run}"
+        old = self.spark.read.parquet(f"{run_dir}/old_files").groupBy("part_path").agg(F.count("*").alias("n_small"))
+        new = self.spark.read.schema("value STRING").option("lineSep", "\n").option("recursiveFileLookup", "true").option(
+            "pathGlobFilter", new_file_name(run, "*")).text(self.root).groupBy(scanned_file_path().alias("dest_path")).agg(
+            F.count("*").alias("n_lines"), F.sum(F.octet_length("value") + 1).alias("n_bytes"))
+        as_scanned = F.concat(F.lit(normal_root(self.root)), F.substr("dest_path", F.lit(len(self.root) + 1)))
+        files = self.spark.read.parquet(f"{run_dir}/new_files").withColumn("dest_path", as_scanned)
+        files = files.join(new, "dest_path", "left").fillna(0, ["n_lines", "n_bytes"])
+        sums = files.groupBy("part_path").agg(
+            F.count("*").alias("n_new"), F.sum("n_lines").alias("n_lines"), F.sum("n_bytes").alias("new_bytes"), F.max("n_bytes").alias("max_new_bytes"))
+        return old.join(sums, "part_path").select(F.lit(self.name).alias("table_dir"), "part_path", "n_small", "n_new", "n_lines", "new_bytes", "max_new_bytes")
+
+
 def new_file_name(run: str, staged_name: str) -> str:
     """Published name of a merged file: keeps the ``part-`` prefix, tags the run."""
     return f"part-{run}-{staged_name.removeprefix('part-')}"

@@ -57,7 +57,7 @@ def file_inventory(spark: SparkSession, datasets: dict[str, str]) -> DataFrame:
         sized = all_files.join(scanned, "path", "left").select(
             "path", F.coalesce(F.col("n_bytes"), F.lit(0)).cast("bigint").alias("n_bytes")
         )
-        root_norm = _normal_root(root)
+        root_norm = normal_root(root)
         rel = F.substr(F.col("path"), F.lit(len(root_norm) + 2))
         frames.append(
             sized.select(
@@ -74,7 +74,7 @@ def file_inventory(spark: SparkSession, datasets: dict[str, str]) -> DataFrame:
     return out
 
 
-def _normal_root(root: str) -> str:
+def normal_root(root: str) -> str:
     """A root folder spelled like :func:`_normal_path` spells file paths."""
     if root.startswith("/"):
         root = "file://" + root

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from partwright.operators import model
 from partwright.plans import emp, emp_sql, persons
 from tests.helpers import sql_rows
 
@@ -58,16 +59,16 @@ def test_hot_ids_within_bound(spark, tables_dir):
     exact = dict(sql_rows(tables_dir, "SELECT id, count(*) FROM enrollments WHERE id IS NOT NULL GROUP BY id"))
     n = sum(exact.values())
     got = {r["id"]: r["approx_rows"] for r in persons.enrollment_hot_ids_approx(spark, tables_dir).collect()}
-    assert len(got) <= 10
+    assert {k for k, v in exact.items() if v > 0.01 * n} <= set(got)
     for k, v in got.items():
-        assert abs(v - exact[k]) <= 0.001 * n
-    qualifying = [k for k, v in exact.items() if v > 0.01 * n]
-    if len(qualifying) <= 10:
-        assert set(qualifying) <= set(got)
-    else:
-        # More ids exceed 1% than the report holds: it must hold the largest.
-        tenth = sorted(exact.values(), reverse=True)[9]
-        assert len(got) == 10 and all(exact[k] >= tenth for k in got)
+        assert exact[k] - 0.001 * n <= v <= exact[k] and exact[k] > 0.008 * n
+
+
+def test_salary_model_takes_blank_jobs(spark):
+    rows = [(i, " " if i == 3 else "CLERK", 10 + 10 * (i % 2), 1980 + i % 9, 100.0 + i) for i in range(40)]
+    cur = spark.createDataFrame(rows, "empno int, job string, deptno int, year int, sal double").selectExpr("*", "make_date(year, 1, 1) AS hiredate")
+    examples = model.salary_examples(cur)
+    assert model.predict_salary(model.salary_model(examples), examples).count() == 40
 
 
 def test_salary_model_quality(spark, tables_dir):

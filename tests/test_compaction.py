@@ -7,7 +7,8 @@ import os
 from collections import Counter
 
 from partwright.operators import files as FS
-from partwright.sinks.compaction import Compactor
+from partwright.sinks import compaction
+from partwright.sinks.compaction import Compactor, SizedCompactor
 from partwright.sources.folders import file_inventory
 
 # Made-up log lines; sizes chosen around the 450-byte threshold.
@@ -146,3 +147,29 @@ def test_unusual_names_and_empty_files(spark, scratch):
     assert len([n for n in os.listdir(f"{scratch}/k=empty") if n.startswith("part-")]) == 1
     report = {r["part_path"]: (r["n_before"], r["n_after"]) for r in spark.read.parquet(f"{scratch}/_compaction/{run}/report").collect()}
     assert report["k=empty"] == (3, 1) and report["k=a b"] == (3, 2)
+
+
+def test_files_of_a_target_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(compaction, "SECTION_BYTES", 1500)  # directories in several sections
+    root = f"{scratch}/sized"
+    _build(root)
+    many = os.path.join(root, "day=3/minute=1")
+    os.makedirs(many)
+    for i in range(90):
+        with open(f"{many}/part-{i:05d}-d.txt", "wb") as f:
+            f.write(b"\n".join(b"v%d" % i * (j * i % 40) for j in range(i % 4)))
+    parts = [*FILES, "day=3/minute=1"]
+    lines = lambda: Counter((d, line) for d in parts for n in os.listdir(f"{root}/{d}") if n.startswith("part-")
+                            for line in open(f"{root}/{d}/{n}", "rb").read().removesuffix(b"\n").split(b"\n")
+                            if os.path.getsize(f"{root}/{d}/{n}"))
+    before, large = lines(), _digests(root, 450)
+    compactor = SizedCompactor(spark, "logs", root, 2048)
+    report = {r.part_path: r for r in compactor.merged_files(compactor.run()).collect()}
+    assert lines() == before and large.items() <= _digests(root, 450).items()
+    assert set(report) == {"day=1/minute=5", "day=2/minute=5", "day=3/minute=1"}
+    for part, r in report.items():
+        sizes = [os.path.getsize(f"{root}/{part}/{n}") for n in os.listdir(f"{root}/{part}") if n.startswith("part-run-")]
+        assert (r.n_new, r.new_bytes, r.max_new_bytes) == (len(sizes), sum(sizes), max(sizes))
+        assert max(sizes) <= 2048 and sum(x < 1024 for x in sizes) <= 1
+    assert report["day=3/minute=1"].n_new == 2
+    assert compactor.run() is None

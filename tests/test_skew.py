@@ -36,3 +36,14 @@ def test_top_keys_and_quantiles(spark):
     vals = spark.createDataFrame([("a", float(v)) for v in range(1, 101)], "g STRING, v DOUBLE")
     q = AP.approx_quantiles(vals, "g", "v", {"p50": 0.5, "p90": 0.9}).first()
     assert abs(q["p50"] - 50) <= 2 and abs(q["p90"] - 90) <= 2
+
+
+def test_frequent_keys_among_many_rare_ones(spark):
+    """Summaries of 100 keys a task, over rows that hold 20,000 keys."""
+    ids = spark.range(60_000).selectExpr("CASE WHEN id % 10 < 3 THEN -1 WHEN id % 25 = 4 THEN -2 WHEN id % 50 = 9 THEN NULL ELSE id % 20000 END AS id")
+    exact = {r.id: r["count"] for r in ids.groupBy("id").count().collect()}
+    n = 60_000 - exact[None]
+    found = {r.id: r.approx_rows for r in AP.frequent_keys(ids.repartition(7), "id", 0.03, error=0.01).collect()}
+    assert set(found) == {-1, -2}
+    assert all(exact[k] - 0.01 * n <= v <= exact[k] for k, v in found.items())
+    assert AP.frequent_keys(ids.limit(0), "id", 0.5).count() == 0
