@@ -386,3 +386,7 @@ SELECT batch_id, coalesce(n_records, 0) AS n_records, coalesce(n_rejected, 0) AS
        coalesce(n_current, 0) AS n_current, coalesce(n_records - n_rejected - n_current, 0) AS n_replaced
 FROM emp_batches LEFT JOIN counts USING (batch_id)
 """
+
+RECORDS_WITH_THEIR_FILE = RECORDS_CTE + """
+SELECT batch_id, line_no, record AS line, file_name, loaded_at FROM typed LEFT JOIN emp_batches USING (batch_id)
+"""
