@@ -25,17 +25,18 @@ and the originals were never touched) and a run left after it is finished
 
 Run folders live under ``<root>/_compaction``; names starting with ``_`` are
 skipped by Spark's file listing, so readers of the dataset never see them.
-Moves and deletes go through Hadoop's FileSystem on the driver, one call per
-file (the number of merged files, not of lines), issued concurrently by a
-small thread pool since each call is latency-bound on a remote store.
+Folders are listed, and files moved and deleted, in tasks: no list of files
+passes through the driver.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from urllib.parse import quote
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,9 +49,6 @@ VERIFIED = "VERIFIED"
 DONE = "DONE"
 ABANDONED = "ABANDONED"
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
-# Concurrent file-system calls while publishing (each call is latency-bound).
-PUBLISH_THREADS = 16
-DELETE_CHUNK = 1000
 # Bytes of a directory's lines that one task lays end to end.
 SECTION_BYTES = 32 * 1024 * 1024
 FILE_NO = "file_no"
@@ -70,7 +68,7 @@ class Compactor:
     ):
         self.spark = spark
         self.name = name
-        self.root = location.rstrip("/")
+        self.root = normal_root(location)
         self.small_bytes = small_bytes
         self.max_files = max_files
         self.target_bytes = target_bytes
@@ -201,26 +199,17 @@ class Compactor:
     def publish(self, run: str, limit: int | None = None) -> bool:
         """Move staged files in, then delete the listed originals; True when done.
 
-        ``limit`` bounds the file operations of this call (a partial publish,
-        finished by a later call or by recovery); without it the moves, and
-        then the deletes in chunks, run on a small thread pool.
+        Tasks move and delete the files; what an earlier attempt did is skipped.
+        ``limit`` ends the call after so many moves, for a later call or recovery
+        to finish.
         """
         run_dir = f"{self.state}/{run}"
-        moves = [
-            (r["staged_path"], r["dest_path"])
-            for r in self.spark.read.parquet(f"{run_dir}/new_files").toLocalIterator()
-        ]
+        moves = self.spark.read.parquet(f"{run_dir}/new_files").select("staged_path", "dest_path")
         if limit is not None:
-            return self._publish_limited(run_dir, run, moves, limit)
-        with ThreadPoolExecutor(PUBLISH_THREADS) as pool:
-            list(pool.map(lambda m: self._move(*m), moves))
-            chunk = []
-            for row in self.spark.read.parquet(f"{run_dir}/old_files").toLocalIterator():
-                chunk.append(row["path"])
-                if len(chunk) >= DELETE_CHUNK:
-                    list(pool.map(self._delete_original, chunk))
-                    chunk = []
-            list(pool.map(self._delete_original, chunk))
+            _in_tasks(moves.limit(limit), _move_files())
+            return False
+        _in_tasks(moves, _move_files())
+        _in_tasks(self.spark.read.parquet(f"{run_dir}/old_files").select("path"), _delete_files())
         self._finish(run)
         return True
 
@@ -229,33 +218,6 @@ class Compactor:
         self.report(run).write.mode("overwrite").parquet(f"{self.state}/{run}/report")
         self.fs.write_text(f"{self.state}/{run}/{DONE}", run)
 
-    def _move(self, src: str | None, dest: str) -> None:
-        """Publish a staged file; without one, an empty file."""
-        if src is None:
-            self.fs.write_text(dest, "")
-        elif not self.fs.exists(dest) and not self.fs.rename(src, dest):
-            raise OSError(f"could not move {src} to {dest}")
-
-    def _delete_original(self, path: str) -> None:
-        if self.fs.exists(path) and not self.fs.delete(path):
-            raise OSError(f"could not delete {path}")
-
-    def _publish_limited(self, run_dir: str, run: str, moves: list, limit: int) -> bool:
-        ops = 0
-        for src, dest in moves:
-            if ops >= limit:
-                return False
-            self._move(src, dest)
-            ops += 1
-        for row in self.spark.read.parquet(f"{run_dir}/old_files").toLocalIterator():
-            if self.fs.exists(row["path"]):
-                if ops >= limit:
-                    return False
-                self._delete_original(row["path"])
-                ops += 1
-        self._finish(run)
-        return True
-
     # -- driving ----------------------------------------------------------------
 
     def recover(self) -> list[str]:
@@ -329,6 +291,46 @@ class Compactor:
         )
 
 
+def _in_tasks(files: DataFrame, action) -> None:
+    """Run an action on all rows, spread over the cluster."""
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files.repartition(tasks).mapInPandas(action, "n LONG").agg(F.sum("n")).collect()
+
+
+def _move_files():
+    """Publish staged files under their new paths; a row without one makes an empty file."""
+
+    def moved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        for batch in batches:
+            for source, target in zip(batch["staged_path"], batch["dest_path"]):
+                system, path = fs.FileSystem.from_uri(quote(target, safe=":/"))
+                if system.get_file_info(path).type != fs.FileType.NotFound:
+                    continue
+                if source is None:
+                    system.open_output_stream(path).close()
+                else:
+                    system.move(fs.FileSystem.from_uri(quote(source, safe=":/"))[1], path)
+            yield pd.DataFrame({"n": [len(batch)]})
+
+    return moved
+
+
+def _delete_files():
+    def deleted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        for batch in batches:
+            for uri in batch["path"]:
+                system, path = fs.FileSystem.from_uri(quote(uri, safe=":/"))
+                if system.get_file_info(path).type != fs.FileType.NotFound:
+                    system.delete_file(path)
+            yield pd.DataFrame({"n": [len(batch)]})
+
+    return deleted
+
+
 class SizedCompactor(Compactor):
     """Merges small files into files of about ``target_bytes``, however many that takes.
 
@@ -374,9 +376,7 @@ class SizedCompactor(Compactor):
         new = self.spark.read.schema("value STRING").option("lineSep", "\n").option("recursiveFileLookup", "true").option(
             "pathGlobFilter", new_file_name(run, "*")).text(self.root).groupBy(scanned_file_path().alias("dest_path")).agg(
             F.count("*").alias("n_lines"), F.sum(F.octet_length("value") + 1).alias("n_bytes"))
-        as_scanned = F.concat(F.lit(normal_root(self.root)), F.substr("dest_path", F.lit(len(self.root) + 1)))
-        files = self.spark.read.parquet(f"{run_dir}/new_files").withColumn("dest_path", as_scanned)
-        files = files.join(new, "dest_path", "left").fillna(0, ["n_lines", "n_bytes"])
+        files = self.spark.read.parquet(f"{run_dir}/new_files").join(new, "dest_path", "left").fillna(0, ["n_lines", "n_bytes"])
         sums = files.groupBy("part_path").agg(
             F.count("*").alias("n_new"), F.sum("n_lines").alias("n_lines"), F.sum("n_bytes").alias("new_bytes"), F.max("n_bytes").alias("max_new_bytes"))
         return old.join(sums, "part_path").select(F.lit(self.name).alias("table_dir"), "part_path", "n_small", "n_new", "n_lines", "new_bytes", "max_new_bytes")

@@ -9,11 +9,16 @@ directory relative to the root, and the file name.
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
+from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import quote
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partwright.session import stored
+
 PART_GLOB = "part-*"
 
 
@@ -31,51 +36,62 @@ def scanned_file_path() -> F.Column:
     return _normal_path(F.url_decode(encoded))
 
 
+def listed_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path, n_bytes`` of every file under a folder, empty ones included.
+
+    Each task lists some directories, level by level, so no path passes through
+    the driver. Names that start with ``_`` or ``.`` are skipped, as Spark does.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folders, levels = spark.createDataFrame([(normal_root(root),)], "path STRING"), []
+    while not levels or not folders.isEmpty():
+        entries = stored(folders.repartition(tasks).mapInPandas(_list_folders(), "path STRING, n_bytes LONG"), "listing")
+        levels.append(entries.where("n_bytes IS NOT NULL"))
+        folders = entries.where("n_bytes IS NULL").select("path")
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _list_folders():
+    """Entries of the folders in ``path``; those without a size are folders."""
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        for batch in batches:
+            for uri in batch["path"]:
+                system, folder = fs.FileSystem.from_uri(quote(uri, safe=":/"))
+                entries = [e for e in system.get_file_info(fs.FileSelector(folder)) if e.base_name[0] not in "_."]
+                yield pd.DataFrame({
+                    "path": [f"{uri}/{e.base_name}" for e in entries],
+                    "n_bytes": pd.array([e.size if e.is_file else None for e in entries], "Int64"),
+                })
+
+    return listed
+
+
 def file_inventory(spark: SparkSession, datasets: dict[str, str]) -> DataFrame:
     """One row per ``part-*`` file: table_dir, part_path, file_name, n_bytes, path.
 
-    Sizes come from a metadata-only scan (file contents are never read).
-    Zero-byte files never reach a scan task, so they are added back from
-    the folder listing the scan was planned from.
+    Only directories are read, not the files.
     """
     frames = []
     for name, location in datasets.items():
-        root = location.rstrip("/")
-        reader = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", PART_GLOB)
-            .option("recursiveFileLookup", "true")
-        )
-        scanned = reader.load(root).select(
-            _normal_path(F.col("path")).alias("path"), F.col("length").alias("n_bytes")
-        )
-        listed = reader.load(root).inputFiles()
-        # The listing percent-encodes paths; the scan gives them as they are.
-        all_files = spark.createDataFrame([(unquote(p),) for p in listed], "path STRING").select(
-            _normal_path(F.col("path")).alias("path")
-        )
-        sized = all_files.join(scanned, "path", "left").select(
-            "path", F.coalesce(F.col("n_bytes"), F.lit(0)).cast("bigint").alias("n_bytes")
-        )
-        root_norm = normal_root(root)
-        rel = F.substr(F.col("path"), F.lit(len(root_norm) + 2))
+        rel = F.substr(F.col("path"), F.lit(len(normal_root(location)) + 2))
         frames.append(
-            sized.select(
+            listed_files(spark, location).select(
                 F.lit(name).alias("table_dir"),
                 F.regexp_extract(rel, r"^(.*)/[^/]*$", 1).alias("part_path"),
                 F.regexp_extract(rel, r"([^/]*)$", 1).alias("file_name"),
                 "n_bytes",
                 "path",
-            )
+            ).where(F.col("file_name").startswith(PART_GLOB.removesuffix("*")))
         )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)
 
 
 def normal_root(root: str) -> str:
     """A root folder spelled like :func:`_normal_path` spells file paths."""
+    root = root.rstrip("/")
     if root.startswith("/"):
         root = "file://" + root
     return re.sub(r"^file:/+", "file:///", root)
