@@ -6,7 +6,7 @@ cannot change them (unlike counters bumped inside a filter).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from partwright.functions import records as R
@@ -121,6 +121,24 @@ def audited_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def write_audited(lines: DataFrame, out: str) -> dict[str, int]:
+    """Write :func:`audited_lines` to ``out`` by status; returns the job's totals.
+
+    The totals are observed while the rows are written, so they cost no further
+    read, and a task that runs twice counts once.
+    """
+    totals = Observation()
+    observed = audited_lines(lines).observe(
+        totals,
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("status") != STATUS_BLANK).alias("n_records"),
+        F.count_if(F.col("status").isin(STATUS_CLEAN, STATUS_UNCONVERTIBLE)).alias("n_complete"),
+        F.coalesce(F.sum("n_empty"), F.lit(0)).alias("n_empty_cells"),
+    )
+    observed.write.mode("overwrite").partitionBy("status").parquet(out)
+    return totals.get
+
+
 def counts_from_audited(audited: DataFrame) -> DataFrame:
     """Per-file counts from an audited table (reads three small columns)."""
     blank = F.col("status") == STATUS_BLANK

@@ -13,7 +13,7 @@ from partwright.operators import partitions as PT
 from partwright.operators import profile as PR
 from partwright.operators import skew as S
 from partwright.session import work_path
-from partwright.sources.extracts import read_extract_files, to_records, with_batch_info
+from partwright.sources.extracts import read_whole_files, to_records, with_batch_info
 from partwright.sources.tables import read_table
 
 SAMPLE_FRACTION = 0.3
@@ -89,7 +89,7 @@ def emp_completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = work_path(spark, "audit")
     lines = _lines(spark, tables_dir).select("batch_id", "line_no", "line")
-    A.audited_lines(lines).write.mode("overwrite").partitionBy("status").parquet(out)
+    A.write_audited(lines, out)
     audited = spark.read.parquet(out).select("batch_id", "n_empty", "status")
     return A.counts_from_audited(audited)
 
@@ -105,12 +105,10 @@ def audit_landed_files(
     line into ``out`` partitioned by status (``status=clean`` is the clean
     folder), then the per-file counts from that table.
     """
-    lines = read_extract_files(spark, landing, drop_cr=False).join(
+    lines = read_whole_files(spark, landing).join(
         batches.select("file_name", "batch_id"), "file_name"
     )
-    A.audited_lines(lines.select("batch_id", "line_no", "line")).write.mode(
-        "overwrite"
-    ).partitionBy("status").parquet(out)
+    A.write_audited(lines.select("batch_id", "line_no", "line"), out)
     audited = spark.read.parquet(out).select("batch_id", "n_empty", "status")
     return A.counts_from_audited(audited)
 

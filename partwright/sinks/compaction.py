@@ -14,19 +14,21 @@ by the next run:
 3. *verify* - compare line counts per directory between the originals and
    the staged files, then write the manifest (``old_files``; ``new_files``
    with their destinations) and mark the run ``VERIFIED``;
-4. *publish* - move the staged files into their directories, then delete
-   exactly the old files listed in the manifest, mark the run ``DONE`` and
-   write its report (files before and after per directory).
+4. *publish* - move the staged files into their directories, then move
+   exactly the old files listed in the manifest to the run's folder
+   ``replaced``, where they stay until the owner of the storage clears them;
+   write the run's report (files before and after per directory) and mark it
+   ``DONE``.
 
-Nothing is deleted before step 3 succeeds. On start, a run left before
+No original is moved before step 3 succeeds. On start, a run left before
 ``VERIFIED`` is abandoned (marked so; its staged copies are never published
 and the originals were never touched) and a run left after it is finished
-(remaining moves and deletes are redone; both are idempotent).
+(remaining moves are redone).
 
 Run folders live under ``<root>/_compaction``; names starting with ``_`` are
 skipped by Spark's file listing, so readers of the dataset never see them.
-Folders are listed, and files moved and deleted, in tasks: no list of files
-passes through the driver.
+Folders are listed and files moved in tasks: no list of files passes through the
+driver.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ from pyspark.sql import functions as F
 
 from partwright.operators import files as FS
 from partwright.session import HadoopFS
-from partwright.sources.folders import file_inventory, normal_root, scanned_file_path
+from partwright.sources.folders import file_inventory, normal_root, read_partition_lines, scanned_file_path
 
 STATE_DIR = "_compaction"
 VERIFIED = "VERIFIED"
@@ -52,6 +54,8 @@ DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 # Bytes of a directory's lines that one task lays end to end.
 SECTION_BYTES = 32 * 1024 * 1024
 FILE_NO = "file_no"
+# Folder of a run for the originals whose lines now stand in merged files.
+REPLACED = "replaced"
 
 
 class Compactor:
@@ -197,9 +201,9 @@ class Compactor:
             F.lit(None).cast("string").alias("staged_path"), empty.alias("dest_path"), "part_path"))
 
     def publish(self, run: str, limit: int | None = None) -> bool:
-        """Move staged files in, then delete the listed originals; True when done.
+        """Move staged files in, then set the listed originals aside; True when done.
 
-        Tasks move and delete the files; what an earlier attempt did is skipped.
+        Tasks move the files; what an earlier attempt did is skipped.
         ``limit`` ends the call after so many moves, for a later call or recovery
         to finish.
         """
@@ -209,7 +213,9 @@ class Compactor:
             _in_tasks(moves.limit(limit), _move_files())
             return False
         _in_tasks(moves, _move_files())
-        _in_tasks(self.spark.read.parquet(f"{run_dir}/old_files").select("path"), _delete_files())
+        aside = F.concat(F.lit(f"{run_dir}/{REPLACED}"), F.substr("path", F.lit(len(self.root) + 1)))
+        old = self.spark.read.parquet(f"{run_dir}/old_files").select(F.col("path").alias("staged_path"), aside.alias("dest_path"))
+        _in_tasks(old, _move_files())
         self._finish(run)
         return True
 
@@ -298,7 +304,7 @@ def _in_tasks(files: DataFrame, action) -> None:
 
 
 def _move_files():
-    """Publish staged files under their new paths; a row without one makes an empty file."""
+    """Move each ``staged_path`` to its ``dest_path``; a row without one makes an empty file."""
 
     def moved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
@@ -311,26 +317,13 @@ def _move_files():
                 if source is None:
                     system.open_output_stream(path).close()
                 else:
+                    system.create_dir(path.rsplit("/", 1)[0])
                     system.move(fs.FileSystem.from_uri(quote(source, safe=":/"))[1], path)
             yield pd.DataFrame({"n": [len(batch)]})
 
     return moved
 
 
-def _delete_files():
-    def deleted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-
-        for batch in batches:
-            for uri in batch["path"]:
-                system, path = fs.FileSystem.from_uri(quote(uri, safe=":/"))
-                if system.get_file_info(path).type != fs.FileType.NotFound:
-                    system.delete_file(path)
-            yield pd.DataFrame({"n": [len(batch)]})
-
-    return deleted
-
-
 class SizedCompactor(Compactor):
     """Merges small files into files of about ``target_bytes``, however many that takes.
 
@@ -385,3 +378,13 @@ class SizedCompactor(Compactor):
 def new_file_name(run: str, staged_name: str) -> str:
     """Published name of a merged file: keeps the ``part-`` prefix, tags the run."""
     return f"part-{run}-{staged_name.removeprefix('part-')}"
+
+
+def write_merged(spark: SparkSession, location: str, part_path: str, out: str, max_files: int = FS.MAX_MERGED_FILES) -> None:
+    """A copy of one partition directory's lines in at most ``max_files`` files.
+
+    Tasks read several files each and write what they read, so nothing is shuffled.
+    The directory itself stays as it is.
+    """
+    lines = read_partition_lines(spark, location, part_path).select("line")
+    lines.coalesce(max_files).write.option("lineSep", "\n").text(out)

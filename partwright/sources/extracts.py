@@ -8,7 +8,7 @@ carriage return (``record``) and its tab-split fields (``fields``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partwright.functions import records as R
@@ -20,19 +20,32 @@ TEXT_SCHEMA = "value STRING"
 def read_extract_files(spark: SparkSession, path: str, drop_cr: bool = True) -> DataFrame:
     """Read landed extract files as ``(file_name, line_no, line)``.
 
-    Each file is read whole (``wholetext``) so that line numbers are exact
-    and independent of how a file would be split; extract files are bounded
-    in size, and many files still spread over many tasks. A line is cut at
-    ``\\n``; one carriage return before it belongs to the line ending. Blank
-    and tab-only lines are kept, trailing ones included. Text is UTF-8 and
-    is not altered otherwise.
+    Large files are read in splits by several tasks. A first read counts the lines
+    of each split, which tells the number of its first line; line numbers are then
+    exact however Spark cuts the files, as long as files don't change in between.
+
+    A line is cut at ``\\n``; one carriage return before it belongs to the line
+    ending. Blank and tab-only lines are kept, trailing ones included. Text is
+    UTF-8 and is not altered otherwise.
     """
-    raw = (
-        spark.read.schema(TEXT_SCHEMA)
-        .text(path, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
-    )
-    return file_lines(raw, drop_cr)
+    # Row ids count up within a task, and the lines of a split follow each other there.
+    lines = spark.read.schema(TEXT_SCHEMA).option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    splits = lines.groupBy("file", "start").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    before = F.sum("n").over(Window.partitionBy("file").orderBy("start")) - F.col("n")
+    splits = splits.select("file", "start", (before - F.col("first") + 1).alias("shift"))
+    return lines.join(splits, ["file", "start"]).select(
+        "file_name", (F.col("id") + F.col("shift")).cast("int").alias("line_no"), (R.strip_cr(F.col("line")) if drop_cr else F.col("line")).alias("line"))
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_extract_files` with carriage returns kept, in one read.
+
+    A task holds a whole file at a time, so files must fit into its memory.
+    """
+    raw = spark.read.schema(TEXT_SCHEMA).text(path, wholetext=True)
+    return file_lines(raw.select(F.col("_metadata.file_name").alias("file_name"), "value"), drop_cr=False)
 
 
 def split_file(value: F.Column, drop_cr: bool = True) -> F.Column:

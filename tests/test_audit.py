@@ -52,3 +52,9 @@ def test_status_table_is_clean_folder_and_counts(spark, scratch):
     counts = A.counts_from_audited(spark.read.parquet(scratch))
     direct = A.audit_counts(A.flag_lines(df))
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, direct.select(*counts.columns).collect()))
+
+
+def test_totals_from_the_write_itself(spark, scratch):
+    totals = A.write_audited(lines_frame(spark, LINES).repartition(3), f"{scratch}/audited")
+    counts = A.counts_from_audited(spark.read.parquet(f"{scratch}/audited"))
+    assert totals == {name: counts.agg(F.sum(name)).first()[0] for name in ("n_lines", "n_records", "n_complete", "n_empty_cells")}

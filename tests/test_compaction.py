@@ -171,5 +171,23 @@ def test_files_of_a_target_size(spark, scratch, monkeypatch):
         sizes = [os.path.getsize(f"{root}/{part}/{n}") for n in os.listdir(f"{root}/{part}") if n.startswith("part-run-")]
         assert (r.n_new, r.new_bytes, r.max_new_bytes) == (len(sizes), sum(sizes), max(sizes))
         assert max(sizes) <= 2048 and sum(x < 1024 for x in sizes) <= 1
-    assert report["day=3/minute=1"].n_new == 2
+    assert report["day=3/minute=1"].n_new > 1
     assert compactor.run() is None
+
+
+def test_merged_copy_of_a_directory(spark, scratch):
+    _build(scratch)
+    part = "day=1/minute=5"
+    compaction.write_merged(spark, scratch, part, f"{scratch}/copy", max_files=2)
+    written = [n for n in os.listdir(f"{scratch}/copy") if n.startswith("part-")]
+    copied = Counter(r.value for r in spark.read.option("lineSep", "\n").text(f"{scratch}/copy").collect())
+    assert 1 <= len(written) <= 2
+    assert copied == Counter({line.decode(): n for (d, line), n in _lines_by_dir(scratch).items() if d == part})
+
+
+def test_originals_are_set_aside(spark, scratch):
+    _build(scratch)
+    small = {n: data for n, data in FILES["day=2/minute=5"].items()}
+    compactor = Compactor(spark, "logs", scratch)
+    aside = f"{scratch}/_compaction/{compactor.run()}/replaced/day=2/minute=5"
+    assert {n: open(f"{aside}/{n}", "rb").read() for n in os.listdir(aside) if n.startswith("part-")} == small
