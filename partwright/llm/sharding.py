@@ -23,7 +23,7 @@ def shards(docs: DataFrame, shard_count: int, cell_rows: int = CELL_ROWS) -> Dat
     in proportion to size give the splitters of many small ranges; the rows of
     a range, or of each part of an overfull one, are laid end to end, and each
     shard takes an equal stretch of bytes. A group of equal texts stays in one
-    shard unless it is larger than a hundredth of a shard. Slots number a
+    shard unless it is larger than a hundredth of a shard or has over ``cell_rows`` rows. Slots number a
     shard's rows from 0 without gaps. Repeated rows each get a slot; an empty
     table gives no rows. Other columns are ignored.
     """
@@ -70,8 +70,13 @@ def _placed(rows: DataFrame, splitters: list[int], shard_count: int, cell_rows:
     """Each row with its shard, its range's part and its place there."""
     rows = rows.withColumn("range", _range_of(F.col("key"), splitters))
     full = rows.groupBy("range").agg(F.ceil(F.count("*") / cell_rows).alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id", "key"), F.col("parts"))
-    rows = rows.join(F.broadcast(full), "range").withColumn("part", part).drop("parts")
+    rows = rows.join(F.broadcast(full), "range")
+    # Equal texts go to one part; only a text that alone overfills a part is spread over several.
+    crowds = rows.where("parts > 1").groupBy("key").count().where(F.col("count") > cell_rows)
+    crowds = crowds.select(F.col("key").alias("crowd"))
+    rows = rows.join(crowds, F.col("key").eqNullSafe(F.col("crowd")) & (F.col("parts") > 1), "left")
+    part = F.pmod(F.xxhash64("key", F.when(F.col("crowd").isNotNull(), F.col("doc_id"))), F.col("parts"))
+    rows = rows.withColumn("part", part).drop("parts", "crowd")
 
     earlier = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     cells = rows.groupBy("range", "part").agg(F.sum("size").alias("bytes"))

@@ -39,6 +39,14 @@ def test_small_groups_stay_together(spark):
     assert placed.join(shards, "text_crc32").where("`max(shard)` <> `min(shard)`").count() == 0
 
 
+def test_small_groups_stay_together_in_overfull_ranges(spark):
+    docs = spark.range(30000).selectExpr("id AS doc_id", "CONCAT('text', id div 3) AS text")
+    placed = sharding.shards(docs, 4, cell_rows=20)
+    assert placed.count() == 30000
+    assert placed.groupBy("text_crc32").agg({"shard": "min"}).join(
+        placed.groupBy("text_crc32").agg({"shard": "max"}), "text_crc32").where("`min(shard)` <> `max(shard)`").count() == 0
+
+
 def test_odd_rows(spark, odd_docs):
     rows = sharding.shards(odd_docs, 16).collect()
     assert len(rows) == odd_docs.count()
