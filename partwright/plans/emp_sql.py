@@ -390,3 +390,15 @@ FROM emp_batches LEFT JOIN counts USING (batch_id)
 RECORDS_WITH_THEIR_FILE = RECORDS_CTE + """
 SELECT batch_id, line_no, record AS line, file_name, loaded_at FROM typed LEFT JOIN emp_batches USING (batch_id)
 """
+
+LOAD_CHANGES = RECORDS_CTE + """
+, steps AS (
+  SELECT *, lead(batch_id) OVER (PARTITION BY deptno, hiredate ORDER BY loaded_at, batch_id) AS next_id FROM touch
+), changes AS (
+  SELECT batch_id, deptno, hiredate, record AS line, 1 AS n FROM keyed
+  UNION ALL
+  SELECT s.next_id, k.deptno, k.hiredate, k.record, -1
+  FROM keyed k JOIN steps s USING (deptno, hiredate, batch_id) WHERE s.next_id IS NOT NULL
+)
+SELECT batch_id, deptno, hiredate, line, sum(n)::BIGINT AS n_change FROM changes GROUP BY ALL HAVING sum(n) <> 0
+"""

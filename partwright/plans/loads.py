@@ -72,3 +72,20 @@ def emp_load_reconciliation(spark: SparkSession, tables_dir: str, out: str | Non
     )
     counts = read_table(spark, tables_dir, "emp_batches").select("batch_id").join(counts, "batch_id", "left").fillna(0)
     return counts.withColumn("n_replaced", F.expr("n_records - n_rejected - n_current"))
+
+
+def emp_load_change_feed(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """What each file's load added to the table and removed from it, line by line.
+
+    Copies of the table elsewhere follow it by applying the changes in load order.
+    They are written to ``<out>_changes``, a folder per file, which a rerun replaces.
+    """
+    out = out or work_path(spark, "loaded")
+    history = loaded_table(spark, tables_dir, out).history()
+    columns = [*PARTITION_KEYS, "line"]
+    added = history.select("batch_id", *columns, F.lit(1).alias("n"))
+    removed = history.where("replaced_by IS NOT NULL").select(F.col("replaced_by").alias("batch_id"), *columns, F.lit(-1).alias("n"))
+    changes = added.unionByName(removed).groupBy("batch_id", *columns).agg(F.sum("n").alias("n_change")).where("n_change <> 0")
+    writer = changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+    writer.parquet(f"{out}_changes")
+    return spark.read.schema(changes.schema).parquet(f"{out}_changes").select("batch_id", *columns, "n_change")

@@ -26,7 +26,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partwright.session import stored
@@ -111,6 +111,18 @@ class PartitionLoad:
         """The records without usable keys of all applied files."""
         return self._folders(f"{REJECTED}/").select(*self.payload, *self.keys)
 
+    def history(self) -> DataFrame:
+        """Every loaded record as its file brought it, replaced ones too.
+
+        ``replaced_by`` is the file that followed in the partition, or null.
+        """
+        files = self.touches().where(self._keyed()).groupBy(*self.order, *self.keys).agg(F.min(LOAD).alias(LOAD))
+        following = F.lead("batch_id").over(Window.partitionBy(*self.keys).orderBy(*self.order))
+        files = files.withColumn("replaced_by", following)
+        key = [*self.keys, "batch_id", LOAD]
+        rows = self._folders("").unionByName(self._folders(f"{REPLACED}/"))
+        return rows.join(files.select(*key, "replaced_by"), key).select(*self.payload, *self.keys, "replaced_by")
+
     def _folders(self, part: str) -> DataFrame:
         """All records that finished changes wrote to a part of the table folder."""
         base = f"{self.path}/{part}"
