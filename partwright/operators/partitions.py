@@ -9,6 +9,8 @@ window holds one row per file that touched it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,3 +100,26 @@ def superseded_records(records: DataFrame) -> DataFrame:
     latest = records.where("empno IS NOT NULL").groupBy("empno").agg(F.max(F.struct("loaded_at", "batch_id")).alias("latest"))
     latest = latest.select("empno", F.col("latest.batch_id").alias("latest_batch_id"))
     return records.join(latest, "empno").where("batch_id <> latest_batch_id")
+
+
+def monthly_workforce(records: DataFrame, last_month: dt.date) -> DataFrame:
+    """Per month and department: employees, payroll, and who came and went.
+
+    ``records`` holds, for each ``month`` (its first day), the records in the table at
+    its end: ``empno``, ``deptno``, ``sal`` and the load order. Each month is compared
+    with the one before; the first has nobody before it.
+    """
+    latest = F.max(F.struct("loaded_at", "batch_id", "line_no", "deptno", "sal")).alias("r")
+    now = records.groupBy("empno", "month").agg(latest).select("empno", "month", "r.deptno", "r.sal")
+    before = now.select("empno", F.add_months("month", 1).alias("month"), F.col("deptno").alias("old_deptno")).where(F.col("month") <= F.lit(last_month))
+    both = now.unionByName(before, allowMissingColumns=True).groupBy("empno", "month").agg(
+        F.max("deptno").alias("new"), F.max("old_deptno").alias("old"), F.max("sal").alias("sal"))
+    stays = F.col("new") == F.col("old")
+    here = F.struct(F.col("new").alias("deptno"), F.lit(1).alias("now"), "sal", F.col("old").isNull().alias("joined"), F.lit(False).alias("left"),
+                    F.coalesce(~stays, F.lit(False)).alias("moved_in"), F.lit(False).alias("moved_out"))
+    gone = F.struct(F.col("old").alias("deptno"), F.lit(0).alias("now"), F.lit(None).cast("decimal(7,2)").alias("sal"), F.lit(False).alias("joined"),
+                    F.col("new").isNull().alias("left"), F.lit(False).alias("moved_in"), F.coalesce(~stays, F.lit(False)).alias("moved_out"))
+    seen = both.select("month", F.inline(F.array(here, gone))).where("deptno IS NOT NULL")
+    return seen.groupBy("month", "deptno").agg(
+        F.sum("now").alias("n_employees"), F.sum("sal").alias("total_sal"),
+        *(F.count_if(F.col(c)).alias(f"n_{c}") for c in ("joined", "left", "moved_in", "moved_out")))

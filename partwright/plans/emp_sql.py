@@ -402,3 +402,28 @@ LOAD_CHANGES = RECORDS_CTE + """
 )
 SELECT batch_id, deptno, hiredate, line, sum(n)::BIGINT AS n_change FROM changes GROUP BY ALL HAVING sum(n) <> 0
 """
+
+MONTHLY_WORKFORCE = RECORDS_CTE + """
+, months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(loaded_at)), date_trunc('month', max(loaded_at)), INTERVAL 1 MONTH))::DATE AS month
+  FROM emp_batches
+), held AS (
+  SELECT month, deptno, hiredate, arg_max(batch_id, (loaded_at, batch_id)) AS batch_id
+  FROM touch JOIN months ON date_trunc('month', loaded_at) <= month GROUP BY ALL
+), staff AS (
+  SELECT month, empno, k.deptno, sal FROM keyed k JOIN held USING (deptno, hiredate, batch_id) WHERE empno IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY month, empno ORDER BY loaded_at DESC, batch_id DESC, line_no DESC) = 1
+), before AS (
+  SELECT (month + INTERVAL 1 MONTH)::DATE AS month, empno, deptno FROM staff
+  WHERE month < (SELECT max(month) FROM months)
+), changes AS (
+  SELECT month, s.deptno, 1 AS n, s.sal, (b.empno IS NULL)::INT AS j, 0 AS l, coalesce(b.deptno <> s.deptno, false)::INT AS i, 0 AS o
+  FROM staff s LEFT JOIN before b USING (month, empno)
+  UNION ALL
+  SELECT month, b.deptno, 0, NULL, 0, (s.empno IS NULL)::INT, 0, coalesce(b.deptno <> s.deptno, false)::INT
+  FROM before b LEFT JOIN staff s USING (month, empno)
+)
+SELECT month, deptno, sum(n)::BIGINT AS n_employees, sum(sal) AS total_sal, sum(j)::BIGINT AS n_joined,
+       sum(l)::BIGINT AS n_left, sum(i)::BIGINT AS n_moved_in, sum(o)::BIGINT AS n_moved_out
+FROM changes GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partwright.functions import records as R
-from partwright.operators.partitions import PARTITION_KEYS, superseded_records
+from partwright.operators.partitions import PARTITION_KEYS, monthly_workforce, superseded_records
 from partwright.plans.routing import keyed_for_load, partition_load_table
 from partwright.session import stored, work_path
 from partwright.sinks.partition_load import PartitionLoad
@@ -89,3 +89,22 @@ def emp_load_change_feed(spark: SparkSession, tables_dir: str, out: str | None =
     writer = changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
     writer.parquet(f"{out}_changes")
     return spark.read.schema(changes.schema).parquet(f"{out}_changes").select("batch_id", *columns, "n_change")
+
+
+def emp_workforce_monthly(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Headcount, payroll, joiners, leavers and transfers per month and department.
+
+    Each month shows the loaded table as it stood at the month's end, which its kept
+    history tells. An employee with several records counts once, by the latest.
+    """
+    history = loaded_table(spark, tables_dir, out).history()
+    files = read_table(spark, tables_dir, "emp_batches").select("batch_id", "loaded_at", F.trunc("loaded_at", "month").alias("since"))
+    last = files.agg(F.max("since")).first()[0]
+    fields = R.split_fields(F.col("line"))
+    typed = [R.convert(name, R.raw_field(fields, name)).alias(name) for name in ("empno", "sal")]
+    until = F.coalesce(F.add_months("replaced_in", -1), F.lit(last))
+    rows = history.join(files, "batch_id").join(
+        files.select(F.col("batch_id").alias("replaced_by"), F.col("since").alias("replaced_in")), "replaced_by", "left")
+    rows = rows.where(F.col("since") <= until).select("loaded_at", "batch_id", "line_no", "deptno", *typed, F.explode(F.sequence(
+        "since", until, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return monthly_workforce(rows.where("empno IS NOT NULL"), last)

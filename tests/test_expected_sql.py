@@ -41,6 +41,7 @@ CASES = [
     (loads.emp_moved_employee_cleanup, emp_sql.LEFT_BEHIND_RECORDS),
     (loads.emp_load_reconciliation, emp_sql.LOAD_RECONCILIATION),
     (loads.emp_load_change_feed, emp_sql.LOAD_CHANGES),
+    (loads.emp_workforce_monthly, emp_sql.MONTHLY_WORKFORCE),
     (persons.enrollment_clean_table, persons_sql.CLEAN_ENROLLMENTS),
     (persons.person_latest_name, persons_sql.LATEST_NAMES),
     (persons.person_duplicate_ids, persons_sql.DUPLICATE_IDS),
