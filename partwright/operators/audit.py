@@ -121,11 +121,12 @@ def audited_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_audited(lines: DataFrame, out: str) -> dict[str, int]:
-    """Write :func:`audited_lines` to ``out`` by status; returns the job's totals.
+def write_audited(lines: DataFrame, out: str) -> Observation:
+    """Write :func:`audited_lines` to ``out`` by status; returns what the job counted.
 
-    The totals are observed while the rows are written, so they cost no further
-    read, and a task that runs twice counts once.
+    The totals, in the observation's ``get``, are taken while the rows are written, so
+    they cost no further read, and a task that runs twice counts once. Without any
+    file to read, no task runs and there is nothing to get.
     """
     totals = Observation()
     observed = audited_lines(lines).observe(
@@ -136,7 +137,7 @@ def write_audited(lines: DataFrame, out: str) -> dict[str, int]:
         F.coalesce(F.sum("n_empty"), F.lit(0)).alias("n_empty_cells"),
     )
     observed.write.mode("overwrite").partitionBy("status").parquet(out)
-    return totals.get
+    return totals
 
 
 def counts_from_audited(audited: DataFrame) -> DataFrame:

@@ -145,7 +145,7 @@ def hot_keys(big: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
     One scan finds them; there are about 1 / share at most.
     """
-    return [r[key] for r in frequent_keys(big, key, share).orderBy(key).collect()]
+    return sorted(r[key] for r in frequent_keys(big, key, share).collect())
 
 
 def salted_join(

@@ -57,4 +57,8 @@ def test_status_table_is_clean_folder_and_counts(spark, scratch):
 def test_totals_from_the_write_itself(spark, scratch):
     totals = A.write_audited(lines_frame(spark, LINES).repartition(3), f"{scratch}/audited")
     counts = A.counts_from_audited(spark.read.parquet(f"{scratch}/audited"))
-    assert totals == {name: counts.agg(F.sum(name)).first()[0] for name in ("n_lines", "n_records", "n_complete", "n_empty_cells")}
+    assert totals.get == {name: counts.agg(F.sum(name)).first()[0] for name in ("n_lines", "n_records", "n_complete", "n_empty_cells")}
+
+
+def test_nothing_to_audit(spark, scratch):
+    A.write_audited(lines_frame(spark, []), f"{scratch}/none")
