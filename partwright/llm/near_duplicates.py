@@ -1,8 +1,8 @@
 """Near-duplicate documents by a join on MinHash coordinates.
 
 Documents with equal shingle sets form one class. A class is posted under some
-of its signature's coordinate values; classes that meet under a value compare
-their whole signatures, and pairs with enough equal coordinates are candidates.
+of its signature's coordinate values; for classes that meet under a value, all their
+equal coordinates are counted, and pairs with enough of them are candidates.
 Candidates become links when their full shingle sets are similar enough.
 """
 
@@ -34,6 +34,8 @@ POSTED = 12
 #: similar to it share one of its rarer values.
 LIST_ROWS = 2000
 MIN_FREQUENT = 3
+#: Classes whose sets hold more shingles together are compared in several tasks.
+LIST_SHINGLES = 4_000_000
 
 _SEEDS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _PLACES = mixed(np.arange(1001, 1001 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
@@ -117,32 +119,88 @@ def _tree(ids: np.ndarray, signatures: np.ndarray) -> Iterator[tuple[int, int]]:
         best[closer], nearest[closer] = equal[closer], at
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], across: bool) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of posting lists: spanning trees, or all pairs across components."""
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A spanning forest of each posting list's candidate pairs."""
     for batch in batches:
-        bounds, ids, components, signatures, posted = _lists(batch)
+        bounds, ids, _, signatures, posted = _lists(batch)
         first, size, values = bounds[:-1], np.diff(bounds), batch["value"].to_numpy()
         two = first[size == 2]
         alike = (signatures[two] == signatures[two + 1]).sum(axis=1) >= MIN_EQUAL
-        two = two[alike & (components[two] != components[two + 1]) & _meet_first(posted[two], posted[two + 1], values[size == 2])]
-        a, b = [ids[two]], [ids[two + 1]]
-        for start, n, main, value in zip(first[size > 2], size[size > 2], batch["main"].to_numpy()[size > 2], values[size > 2]):
-            own = slice(start, start + n)
-            if not across:
-                pairs = list(_tree(ids[own], signatures[own]))
-                a.append(np.array([x for x, _ in pairs], np.int64))
-                b.append(np.array([y for _, y in pairs], np.int64))
-                continue
-            for x in np.flatnonzero(components[own] != main) + start:
-                equal = (signatures[own] == signatures[x]).sum(axis=1)
-                others = np.flatnonzero((equal >= MIN_EQUAL) & (components[own] != components[x])) + start
-                others = ids[others[_meet_first(posted[x], posted[others], value)]]
-                a.append(np.full(len(others), ids[x]))
-                b.append(others)
-        a, b = np.concatenate(a), np.concatenate(b)
+        two = two[alike & _meet_first(posted[two], posted[two + 1], values[size == 2])]
+        trees = [pair for start, n in zip(first[size > 2], size[size > 2]) for pair in _tree(ids[start : start + n], signatures[start : start + n])]
+        a, b = np.array(trees, np.int64).reshape(-1, 2).T
+        a, b = np.append(ids[two], a), np.append(ids[two + 1], b)
         yield pa.record_batch({"a": pa.array(np.minimum(a, b), pa.int64()), "b": pa.array(np.maximum(a, b), pa.int64())})
 
 
+class _Members:
+    """Classes of one posting list; ``apart`` are those outside its main component."""
+
+    def __init__(self, value: int, main: int, ids: np.ndarray, components: np.ndarray, signatures: np.ndarray, posted: np.ndarray):
+        self.value, self.ids, self.components, self.signatures, self.posted = value, ids, components.copy(), signatures, posted
+        self.apart = np.flatnonzero(components != main)
+
+    def candidates(self, x: int) -> np.ndarray:
+        """The candidates of member ``x`` in other components that it meets here first."""
+        others = np.flatnonzero(self.components != self.components[x])
+        others = others[(self.signatures[others] == self.signatures[x]).sum(axis=1) >= MIN_EQUAL]
+        return others[_meet_first(self.posted[x], self.posted[others], self.value)]
+
+
+def _member_lists(batch: pa.RecordBatch) -> Iterator[_Members]:
+    bounds, *columns = _lists(batch)
+    for start, stop, value, main in zip(bounds, bounds[1:], batch["value"].to_numpy(), batch["main"].to_numpy()):
+        yield _Members(value, main, *(c[start:stop] for c in columns))
+
+
+def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each list that have candidates in other components."""
+    for batch in batches:
+        rows, ids = [], []
+        for row, members in enumerate(_member_lists(batch)):
+            needed = np.zeros(len(members.ids), bool)
+            for x in members.apart:
+                others = members.candidates(x)
+                needed[others] = True
+                needed[x] |= len(others) > 0
+            ids.append(members.ids[needed])
+            rows.append(np.full(needed.sum(), row))
+        if rows:
+            found = batch.select(["value", "low", "high", "main"]).take(pa.array(np.concatenate(rows)))
+            yield found.append_column("id", pa.array(np.concatenate(ids), pa.int64()))
+
+
+def _links_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join the components of a list, found by comparing the full sets of candidates."""
+    for batch in batches:
+        links = []
+        sets = batch["members"].flatten().field("shingles")
+        at = 0
+        for members in _member_lists(batch):
+            own = sets.slice(at, len(members.ids))
+            at += len(own)
+            bounds = own.offsets.to_numpy() - own.offsets[0].as_py()
+            known, codes = np.unique(own.flatten().to_numpy(), return_inverse=True)
+            sizes, inside = np.diff(bounds), np.zeros(len(known), bool)
+            for x in members.apart:
+                others = members.candidates(x)
+                inside[codes[bounds[x] : bounds[x + 1]]] = True
+                shared = np.array([np.count_nonzero(inside[codes[bounds[y] : bounds[y + 1]]]) for y in others], np.int64)
+                inside[codes[bounds[x] : bounds[x + 1]]] = False
+                for y in others[100 * shared >= MIN_PERCENT * (sizes[x] + sizes[others] - shared)]:
+                    if members.components[y] != members.components[x]:
+                        links.append((members.ids[x], members.ids[y]))
+                        members.components[members.components == members.components[y]] = members.components[x]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i, shingles in enumerate(_shingle_sets(batch["text"])):
+            yield pa.record_batch({"id": batch["doc_id"].slice(i, 1), "shingles": pa.array([shingles.view(np.int64)], pa.list_(pa.int64()))})
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose full shingle sets are similar."""
     for batch in batches:
@@ -176,6 +234,40 @@ def _postings(classes: DataFrame) -> DataFrame:
     return postings.join(posted, "id").where("parts = 1 OR NOT few").select("value", "parts", "id", "posted")
 
 
+def _across(postings: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between classes of different components that meet in a posting list.
+
+    A list's main component and its other classes are each dealt to cells of a
+    bounded size. A task compares two cells, at least one of them with other classes.
+    """
+    listed = postings.join(classes, "id")
+    cells = lambda n, shingles: F.ceil(F.greatest(n / LIST_ROWS, shingles / LIST_SHINGLES))
+    sizes = listed.groupBy("value", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    largest = F.max_by(F.struct("component", "n", "shingles"), F.struct("n", "component")).alias("m")
+    sizes = sizes.groupBy("value").agg(largest, F.sum("n").alias("n"), F.sum("shingles").alias("shingles")).where("n > m.n")
+    sizes = sizes.select(
+        "value", F.col("m.component").alias("main"), cells(F.col("m.n"), F.col("m.shingles")).alias("main_cells"),
+        cells(F.col("n") - F.col("m.n"), F.col("shingles") - F.col("m.shingles")).alias("other_cells"))
+
+    listed = listed.join(sizes, "value")
+    in_main, place = F.col("component") == F.col("main"), F.xxhash64("id", "value")
+    cell = F.when(in_main, F.pmod(place, "main_cells")).otherwise(F.col("main_cells") + F.pmod(place, "other_cells"))
+    partners = F.sequence(F.when(in_main, F.col("main_cells")).otherwise(F.lit(0)), F.col("main_cells") + F.col("other_cells") - 1)
+    listed = listed.withColumn("cell", cell).withColumn("partner", F.explode(partners)).where("cell <> partner")
+    listed = listed.withColumn("low", F.least("cell", "partner")).withColumn("high", F.greatest("cell", "partner"))
+
+    group, member = ["value", "low", "high", "main"], ["id", "component", "signature", "posted"]
+    lists = listed.groupBy(*group).agg(F.collect_list(F.struct(*member)).alias("members")).where(F.size("members") > 1)
+    kinds = "value long, low long, high long, main long, id long"
+    undecided = stored(lists.mapInArrow(_undecided, kinds), "undecided")
+    sets = texts.join(undecided.select(F.col("id").alias("doc_id")).distinct(), "doc_id").select("doc_id", "text")
+    sets = sets.mapInArrow(_sets, "id long, shingles array<long>")
+    posted = postings.select("id", "value", "posted")
+    full = undecided.join(posted, ["id", "value"]).join(classes, "id").join(sets, "id")
+    lists = full.groupBy(*group).agg(F.collect_list(F.struct(*member, "shingles")).alias("members"))
+    return stored(lists.mapInArrow(_links_across, _PAIR), "near-links")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
 
@@ -188,9 +280,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     First, each posting list links its classes by a spanning tree, so a large
     group yields about one candidate for each member. Classes that are still
-    apart after confirming those then try all their candidates in other
-    components. Long lists are split differently for each value; in the second
-    pass, classes outside a list's main component visit all its parts.
+    apart after confirming those are then compared with all their candidates in
+    other components, and each list yields only the links that join components.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     sets = stored(docs.mapInArrow(
@@ -206,19 +297,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     member = F.collect_list(F.struct("id", "component", "signature", "posted")).alias("members")
     part = F.pmod(F.xxhash64("id", "value"), F.col("parts"))
     lists = listed.withColumn("component", F.col("id")).groupBy("value", part.alias("part")).agg(member).where(F.size("members") > 1)
-    tested = stored(lists.select("value", "members", F.lit(0).cast("long").alias("main")).mapInArrow(lambda b: _pairs(b, False), _PAIR).distinct(), "near-pairs")
+    tested = stored(lists.select("value", "members").mapInArrow(_pairs, _PAIR).distinct(), "near-pairs")
     links = _confirmed(tested, texts)
     found = connected_components(links)
 
-    listed = listed.join(found, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
-    sizes = listed.groupBy("value", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("value").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("k")).where("k > 1").drop("k")
-    listed = listed.join(main, "value")
-    parts = F.when(F.col("component") == F.col("main"), F.array(part)).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    lists = listed.withColumn("part", F.explode(parts)).groupBy("value", "part", "main").agg(member).where(F.size("members") > 1)
-    pairs = lists.select("value", "members", "main").mapInArrow(lambda b: _pairs(b, True), _PAIR).distinct()
-    late = _confirmed(stored(pairs.join(tested, ["a", "b"], "left_anti"), "near-pairs"), texts)
-    found = connected_components(links.union(late))
+    components = classes.join(found, "id", "left").select(
+        "id", "n_shingles", "signature", F.coalesce("component_id", "id").alias("component"))
+    across = _across(postings, components, texts)
+    found = connected_components(links.union(across))
 
     named = classes.select(*same, "id").join(found, "id", "left").select(*same, F.coalesce("component_id", "id").alias("component_id"))
     result = sets.select("doc_id", *same).join(named, same, "left")

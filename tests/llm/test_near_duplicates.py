@@ -56,6 +56,18 @@ def test_chains_long_lists_and_copies(spark, monkeypatch):
     assert groups(near_duplicates.near_duplicates(frame)) == expected(texts)
 
 
+def test_documents_that_share_much_but_not_enough_stay_apart(spark, monkeypatch):
+    """Made-up texts; most share a long passage and are alike by about two thirds, a few by more."""
+    monkeypatch.setattr(near_duplicates, "LIST_ROWS", 15)
+    monkeypatch.setattr(near_duplicates, "LIST_SHINGLES", 2000)
+    rng, shared = random.Random(9), [f"common{i}" for i in range(120)]
+    texts = {i: " ".join(shared + [f"own{i}w{k}" for k in range(rng.choice((10, 20, 28, 30)))]) for i in range(1, 80)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = groups(near_duplicates.near_duplicates(frame))
+    assert found == expected(texts)
+    assert 10 < len({component for _, component in found.values()}) < 79
+
+
 def test_odd_rows(spark, odd_docs):
     rows = near_duplicates.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
