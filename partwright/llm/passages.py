@@ -2,7 +2,8 @@
 
 A gear hash rolls over each text's bytes and cuts where its low bits are zero.
 A cut depends on the bytes just before it, so equal passages are cut alike
-wherever they stand. Neighbouring chunks are compared by a common digest.
+wherever they stand. Chunks are compared in windows that span a passage's
+least number of words, so that each match is a whole passage of one document.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partwright.llm.columns import without_spans
-from partwright.llm.words import SPACED, alphabet, find_words, mixed, run_hashes, text_slices
+from partwright.llm.words import SPACED, alphabet, find_words, mixed, run_hashes, text_slices, window_hashes
 
 #: The gear hash covers this many bytes, which is also the least chunk size.
 GEAR_BYTES = 16
@@ -60,31 +61,30 @@ def _chunk_starts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return np.array(starts, np.int64), np.array(counts, np.int64)
 
 
-def _chunk_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each chunk with the next of its document: digest, place and characters."""
+def _windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """From each chunk on, the fewest chunks in which ``min_words`` words begin: digest, characters and words."""
     for batch in batches:
         for texts in text_slices(batch["text"]):
             starts, counts = _chunk_starts(texts.data, texts.bounds)
             if not len(starts):
                 continue
-            digests = run_hashes(_BYTES[texts.data], starts)
             row = np.repeat(np.arange(len(counts)), counts)
-            stops = np.append(starts[1:], len(texts.data))
-            stops = np.minimum(stops, texts.bounds[row + 1])
-            first = np.flatnonzero(row[:-1] == row[1:])
-            characters = np.append(0, np.cumsum((texts.data & 0xC0) != 0x80))
-            zero = characters[texts.bounds[row[first]]]
             found = find_words(texts, SPACED)
-            words, words_before = np.searchsorted(found.starts, np.append(starts, len(texts.data))), found.first
-            number = first - np.repeat(np.cumsum(counts) - counts, counts)[first]
+            words = np.searchsorted(found.starts, np.append(starts, len(texts.data)))
+            ends = np.searchsorted(words, words[:-1] + min_words)
+            first = np.flatnonzero(ends <= np.cumsum(counts)[row])
+            ends, row = ends[first], row[first]
+            digests = window_hashes(run_hashes(_BYTES[texts.data], starts), first, ends)
+            characters = np.append(0, np.cumsum((texts.data & 0xC0) != 0x80))
+            stops = np.minimum(np.append(starts, len(texts.data))[ends], texts.bounds[row + 1])
+            zero, word_zero = characters[texts.bounds[row]], found.first[row]
             yield pa.record_batch({
-                "doc_id": batch["doc_id"].take(pa.array(row[first] + texts.first_row)),
-                "digest": pa.array(mixed(digests[first] + mixed(digests[first + 1])).view(np.int64)),
-                "number": pa.array(number.astype(np.int32)),
+                "doc_id": batch["doc_id"].take(pa.array(row + texts.first_row)),
+                "digest": pa.array(digests.view(np.int64)),
                 "start": pa.array((characters[starts[first]] - zero).astype(np.int32)),
-                "end": pa.array((characters[stops[first + 1]] - zero).astype(np.int32)),
-                "first_word": pa.array((words[first] - words_before[row[first]]).astype(np.int32)),
-                "last_word": pa.array((words[first + 2] - words_before[row[first]]).astype(np.int32)),
+                "end": pa.array((characters[stops] - zero).astype(np.int32)),
+                "first_word": pa.array((words[first] - word_zero).astype(np.int32)),
+                "last_word": pa.array((words[ends] - word_zero).astype(np.int32)),
             })
 
 
@@ -92,32 +92,31 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, start, end, n_words, first_doc_id, removed`` of each repeated passage.
 
     ``start`` and ``end`` are characters of the text, end exclusive. A passage
-    counts when at least ``min_words`` words in a row also stand in other
-    documents, A-Z read as a-z. ``first_doc_id`` is the smallest id that holds
-    ``min_words`` of them; there the passage stays, and ``removed`` is false. Repeats
-    within one document don't count. Documents without such a passage, null and
-    empty ones included, have no row, and neither have rows without an id.
+    is made of stretches of at least ``min_words`` words in a row (the last one
+    perhaps in part) that one other document holds as well, A-Z read as a-z.
+    Where that is an earlier document, ``removed`` is true and ``first_doc_id``
+    is the smallest id that holds such a stretch. Elsewhere the passage stays; it
+    may begin or end inside one that is removed. Repeats within one document
+    don't count. Documents without such a passage, null and empty ones included,
+    have no row, and neither have rows without an id.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("string").alias("text"))
-    kinds = "doc_id long, digest long, number int, start int, end int, first_word int, last_word int"
-    # Cut twice, for the counts and for the join: that takes less than to keep all chunks.
-    pairs = docs.mapInArrow(_chunk_pairs, kinds)
-    seen = pairs.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    repeated = pairs.join(seen.where("first_doc_id < last_doc_id").drop("last_doc_id"), "digest")
+    kinds = "doc_id long, digest long, start int, end int, first_word int, last_word int"
+    # Cut twice, for the counts and for the join: that takes less than to keep all windows.
+    windows = docs.mapInArrow(lambda batches: _windows(batches, min_words), kinds)
+    seen = windows.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+    repeated = windows.join(seen.where("first_doc_id < last_doc_id").drop("last_doc_id"), "digest")
     repeated = repeated.withColumn("removed", F.col("doc_id") > F.col("first_doc_id"))
 
-    place = lambda *keys: F.dense_rank().over(Window.partitionBy(*keys).orderBy("number"))
-    words = F.max("last_word") - F.min("first_word")
-    bounds = [F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_word").alias("first_word"),
-              F.max("last_word").alias("last_word"), F.min("first_doc_id").alias("first_doc_id")]
-    parts = repeated.withColumn("run", F.col("number") - place("doc_id")).withColumn("part", F.col("number") - place("doc_id", "removed"))
-    parts = parts.groupBy("doc_id", "run", "removed", "part").agg(F.min("number").alias("number"), (words >= min_words).alias("long"), *bounds)
-    # An earlier document that holds only a few words of a run doesn't split it.
-    parts = parts.withColumn("removed", F.col("removed") & F.col("long"))
-    parts = parts.withColumn("part", place("doc_id", "run") - place("doc_id", "run", "removed"))
-    runs = parts.groupBy("doc_id", "run", "removed", "part").agg(words.alias("n_words"), *bounds)
-    first = F.when(F.col("removed"), F.col("first_doc_id")).otherwise(F.col("doc_id")).alias("first_doc_id")
-    return runs.where(F.col("n_words") >= min_words).select("doc_id", "start", "end", "n_words", first, "removed")
+    # Windows that overlap or touch form one passage.
+    order = Window.partitionBy("doc_id", "removed").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    repeated = repeated.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(False)).cast("int"))
+    repeated = repeated.withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return repeated.groupBy("doc_id", "removed", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("last_word") - F.min("first_word")).alias("n_words"),
+        F.min("first_doc_id").alias("first_doc_id"),
+    ).select("doc_id", "start", "end", "n_words", "first_doc_id", "removed")
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -99,6 +99,14 @@ def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mixed(np.add.reduceat(values, starts - starts[0]))
 
 
+def window_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each window ``hashes[first:end]``, from differences of running sums."""
+    sums = np.append(np.uint64(0), np.cumsum(hashes * _powers_to(len(hashes))[: len(hashes)], dtype=np.uint64))
+    back = np.full(len(hashes) + 1, pow(int(_RADIX), -1, 1 << 64), np.uint64)
+    back[0] = 1
+    return mixed((sums[end] - sums[first]) * np.multiply.accumulate(back)[first] + (end - first).astype(np.uint64))
+
+
 def letters(data: np.ndarray) -> np.ndarray:
     """A value per byte, 0 outside the letters A-Z, a-z and U+00C0 to U+00FF.
 

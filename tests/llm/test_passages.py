@@ -47,6 +47,36 @@ def test_passages_count_although_an_earlier_document_holds_their_middle(spark):
     assert all((clean[i] == text) == (i % 3 < 2) for i, text in texts)
 
 
+def test_short_overlaps_with_several_documents_are_no_passage(spark):
+    """Made-up texts; a passage put together from pieces of 22 words, each from another document."""
+    rng, texts = random.Random(5), {}
+    for k in range(0, 150, 5):
+        words = prose(rng, 56).split()
+        for i, at in enumerate((0, 11, 22, 34)):
+            texts[k + i] = f"{prose(rng, 40)} {' '.join(words[at : at + 22])} {prose(rng, 40)}"
+        texts[k + 4] = f"{prose(rng, 40)} {' '.join(words)} {prose(rng, 40)}"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert passages.repeated_passages(docs).count() == 0
+
+
+def test_every_removed_word_stands_in_a_long_run_of_one_earlier_document(spark):
+    """Made-up texts of pieces that several of them share, checked word by word."""
+    rng = random.Random(6)
+    pieces = [prose(rng, n).split() for n in (12, 18, 30, 45, 60) for _ in range(12)]
+    texts = {i: sum((rng.choice(pieces) if rng.random() < 0.7 else prose(rng, 20).split() for _ in range(6)), []) for i in range(60)}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    held = {i: {tuple(w[k : k + 24]) for k in range(len(w) - 23)} for i, w in texts.items()}
+    rows = [r for r in passages.repeated_passages(docs).collect() if r.removed]
+    assert len(rows) > 20
+    for r in rows:
+        text = " ".join(texts[r.doc_id])
+        first = len(text[: r.start].split())
+        whole = texts[r.doc_id][first : len(text[: r.end].split()) - 1]
+        runs = [any(tuple(whole[k : k + 24]) in held[j] for j in range(r.doc_id)) for k in range(len(whole) - 23)]
+        assert runs and all(any(runs[max(0, k - 23) : k + 1]) for k in range(len(whole)))
+        assert any(tuple(whole[k : k + 24]) in held[r.first_doc_id] for k in range(len(runs)))
+
+
 def test_repeats_of_the_tables_stand_in_both_documents(spark, corpus_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{corpus_dir}/documents.parquet").collect()}
     rows = jobs.document_repeated_passages(spark, corpus_dir).collect()
