@@ -7,6 +7,7 @@ place by their length and their rank among the pieces of that length.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from partwright.session import stored
 
@@ -25,22 +27,34 @@ END_OF_DOCUMENT = 1
 RANKED_ROWS = 200_000
 #: Distinct words a task remembers the token ids of before it starts afresh.
 WORD_CACHE = 1_000_000
+#: Marks after a word of letters that are tokens of their own.
+_STOPS = (".", ",")
+
+
+def _knows_words_only(spec: dict) -> bool:
+    """Whether a tokenizer reads lower-case words one by one and drops the spaces between them."""
+    steps = [json.dumps(spec.get(part)) for part in ("normalizer", "pre_tokenizer")]
+    return bool(spec["model"].get("end_of_word_suffix")) and "Lowercase" in steps[0] and "Removed" in steps[1]
 
 
 class WordTokens:
     """Token ids of texts, looked up by word.
 
-    The tokenizer never joins characters across spaces, so a text's ids are
-    those of its words in turn, and a repeated word is encoded once.
+    Where the tokenizer never joins characters across spaces and ignores case, a
+    text's ids are those of its words in turn, and a repeated word is encoded
+    once. With any other tokenizer, whole texts are encoded.
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        vocabulary = self.tokenizer.get_vocab()
-        self.closes = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        spec = json.loads(tokenizer_json)
+        self.by_word = _knows_words_only(spec)
+        if self.by_word:
+            # Words of a-z need no normalisation, which takes longer than their encoding.
+            self.plain = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}))
+            vocabulary, suffix = self.tokenizer.get_vocab(), spec["model"]["end_of_word_suffix"]
+            self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -48,38 +62,43 @@ class WordTokens:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _encoded_letters(self, words: list[str]) -> list[bytes]:
-        """Ids of words of letters, many in one call: each ends with a closing token."""
+    def _encoded_letters(self, words: list[str], tokenizer: Tokenizer) -> list[bytes]:
+        """Ids of words of letters, many in one text: each ends with a closing token."""
         out: list[bytes] = []
         for i in range(0, len(words), 500):
             some = words[i : i + 500]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            ids = np.array(tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             cuts = [0, *(4 * np.flatnonzero(self.closes[ids]) + 4).tolist()]
             data = ids.tobytes()
-            split = [data[a:b] for a, b in zip(cuts, cuts[1:])]
-            out += split if len(split) == len(some) and cuts[-1] == len(data) else self._encoded(some)
+            whole = len(cuts) == len(some) + 1 and cuts[-1] == len(data)
+            out += [data[a:b] for a, b in zip(cuts, cuts[1:])] if whole else self._encoded(some)
         return out
 
     def _learn(self, words: list[str]) -> None:
-        halves = []
+        known, parts = self.known, self.parts
+        whole, split = [], []
         for word in words:
-            letters = word.rstrip(".,")
-            if letters.isalpha():
-                halves.append((letters.lower() if letters.isascii() else letters, word[len(letters) :]))
-            else:
-                halves.append((word, ""))
-        new = list({part for pair in halves for part in pair}.difference(self.parts))
-        letters, others = [w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]
-        self.parts.update(zip(letters, self._encoded_letters(letters)))
-        self.parts.update(zip(others, self._encoded(others)))
-        for word, (a, b) in zip(words, halves):
-            self.known[word] = self.parts[a] + self.parts[b]
+            (split if word[-1:] in _STOPS and word[:-1].isalpha() else whole).append(word)
+        stems = [word[:-1] for word in split]
+        new = {*whole, *stems, *_STOPS}.difference(parts)
+        letters = [word for word in new if word.isalpha()]
+        plain = [word for word in letters if word.isascii() and word.islower()]
+        accented, others = list(set(letters).difference(plain)), list(new.difference(letters))
+        parts.update(zip(plain, self._encoded_letters(plain, self.plain)))
+        parts.update(zip(accented, self._encoded_letters(accented, self.tokenizer)))
+        parts.update(zip(others, self._encoded(others)))
+        known.update(zip(whole, map(parts.__getitem__, whole)))
+        for word, stem in zip(split, stems):
+            known[word] = parts[stem] + parts[word[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
+        if not self.by_word:
+            return self._encoded(texts)
         if len(self.known) > WORD_CACHE:
             self.known, self.parts = {}, {}
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        # Special tokens are the only text whose case matters.
+        split = [(text.lower() if text.isascii() and "<|" not in text else text).replace("\n", " ").split(" ") for text in texts]
         self._learn(list(set().union(*split).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 

@@ -43,7 +43,7 @@ def test_documents_are_packed_densely(spark, corpus_dir):
 
 def test_unusual_words_and_split_ranks(spark, monkeypatch):
     monkeypatch.setattr(packing, "RANKED_ROWS", 7)
-    texts = ["Don't STOP'S, me.", "\u0130stanbul \u03a3\u03a3 \u03a3. e\u0301 \u0301x", "a\u00a0b\u2003c\x1cd", "12,5 ... ,", "<|endoftext|> x",
+    texts = ["Don't STOP'S, me.", "\u0130stanbul \u03a3\u03a3 \u03a3. e\u0301 \u0301x", "a\u00a0b\u2003c\x1cd", "12,5 ... ,", "<|endoftext|> x", "<|ENDOFTEXT|> X",
              "\u4f60\u597d\u3002 \U0001f600\U0001f600", None, "", "word " * 5000, "x" * 20_000, "A.B, c.,., \tq\r\n\n z"] + ["same text"] * 40
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = packing.packed(docs, with_ids=True).collect()
@@ -51,6 +51,14 @@ def test_unusual_words_and_split_ranks(spark, monkeypatch):
     assert all(r.ids == tokens(texts[r.doc_id])[r.start : r.start + r.length] for r in rows)
 
 
+def test_a_tokenizer_that_heeds_case_and_spaces_gives_its_own_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        found = packing.WordTokens(file.read()).encode(["Hello hello  world", ""])
+    tokenizer = Tokenizer.from_file(path)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.encode("Hello hello  world").ids, []]
+
+
 def test_odd_rows(spark, odd_docs):
     rows = packing.packed(odd_docs).collect()
     assert Counter(r.doc_id for r in rows if r.start == 0) == Counter(r.doc_id for r in odd_docs.collect())
