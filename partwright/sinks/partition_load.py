@@ -28,9 +28,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from partwright.session import stored
 from partwright.sinks.manifest import Manifest
+from partwright.sinks.partition_files import read_partitions, write_partitions
+from partwright.sources.folders import normal_root
 
 TOUCHES = "_touches"
 REJECTED = "_rejected"
@@ -104,8 +107,13 @@ class PartitionLoad:
         if partitions is None:
             return self.spark.createDataFrame([], f"{self.schema}, {LOAD} STRING").select(
                 *self.payload, *self.keys, *(F.lit(None).alias(c) for c in extra), LOAD)
-        current = partitions.select(*self.keys, *extra, LOAD)
-        return self._folders("").join(current, [*self.keys, LOAD]).select(*self.payload, *self.keys, *extra, LOAD)
+        return self._placed(partitions.where("n_rows > 0").select(*self.keys, *extra, LOAD)).select(*self.payload, *self.keys, *extra, LOAD)
+
+    def _placed(self, partitions: DataFrame) -> DataFrame:
+        """The records in the folders of the given partitions (keys and ``load_id``)."""
+        root = F.concat(F.lit(f"{normal_root(self.path)}/{LOAD}="), LOAD)
+        payload = StructType([StructType.fromDDL(self.schema)[c] for c in self.payload])
+        return read_partitions(partitions, root, list(self.keys), payload)
 
     def rejected(self) -> DataFrame:
         """The records without usable keys of all applied files."""
@@ -116,12 +124,14 @@ class PartitionLoad:
 
         ``replaced_by`` is the file that followed in the partition, or null.
         """
-        files = self.touches().where(self._keyed()).groupBy(*self.order, *self.keys).agg(F.min(LOAD).alias(LOAD))
+        files = self.touches().where(self._keyed()).groupBy(*self.order, *self.keys).agg(F.min(F.struct(LOAD, "placed")).alias("first"))
         following = F.lead("batch_id").over(Window.partitionBy(*self.keys).orderBy(*self.order))
-        files = files.withColumn("replaced_by", following)
+        files = stored(files.select("batch_id", *self.keys, "first.*", following.alias("replaced_by")), "load-files")
+        placed = self._placed(files.where("placed").select(*self.keys, LOAD, "replaced_by"))
         key = [*self.keys, "batch_id", LOAD]
-        rows = self._folders("").unionByName(self._folders(f"{REPLACED}/"))
-        return rows.join(files.select(*key, "replaced_by"), key).select(*self.payload, *self.keys, "replaced_by")
+        replaced = self._folders(f"{REPLACED}/").join(files.where("NOT placed").select(*key, "replaced_by"), key)
+        columns = [*self.payload, *self.keys, "replaced_by"]
+        return placed.select(*columns).unionByName(replaced.select(*columns))
 
     def _folders(self, part: str) -> DataFrame:
         """All records that finished changes wrote to a part of the table folder."""
@@ -198,8 +208,7 @@ class PartitionLoad:
         load_id, state = self._new_load()
         touched = self.records().join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
         left = touched.join(rows, [*self.keys, *ids], "left_anti")
-        self._write_partitions(left.select(*self.payload, *self.keys), load_id)
-        rest = self.spark.read.schema(self.schema).parquet(f"{self.path}/{LOAD}={load_id}").groupBy(*self.keys).agg(F.count("*").alias("n"))
+        rest = self._write_partitions(left.select(*self.payload, *self.keys), load_id).withColumnRenamed("n_rows", "n")
         partitions = self.partitions(state).join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
         touches = partitions.drop("n_rows").join(rest, list(self.keys), "left").withColumn("n_rows", F.coalesce("n", F.lit(0))).drop("n")
         self._finish(touches, load_id, state)
@@ -209,16 +218,9 @@ class PartitionLoad:
         state = {"loads": [], "withdrawn": {}} | self.manifest.read()
         return f"{state['number']:09d}-{uuid.uuid4().hex[:8]}", state
 
-    def _write_partitions(self, rows: DataFrame, load_id: str) -> None:
-        """One file per partition.
-
-        The number of tasks is fixed, as the work lies in the number of files, not in
-        their size, by which Spark would merge tasks. Tasks move their own files into
-        place, since nobody reads the folder yet.
-        """
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        writer = rows.repartition(tasks, *self.keys).write.partitionBy(*self.keys)
-        writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(f"{self.path}/{LOAD}={load_id}")
+    def _write_partitions(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """One file per partition; returns the keys and ``n_rows`` of each."""
+        return write_partitions(rows, f"{self.path}/{LOAD}={load_id}", list(self.keys))
 
     def _finish(self, touches: DataFrame, load_id: str, state: dict) -> None:
         touches.select(*self.order, *self.keys, "n_rows", "placed").write.parquet(f"{self.path}/{TOUCHES}/{LOAD}={load_id}")
