@@ -64,8 +64,8 @@ def emp_multilevel_write(spark: SparkSession, tables_dir: str, out: str | None =
     rows = _routable(spark, tables_dir).filter(
         F.col("deptno").isNotNull() & F.col("hiredate").isNotNull()
     )
-    W.write_nested(rows, out, ["deptno", "hiredate"], "line")
-    routed = W.read_routed(spark, out, "deptno INT, hiredate DATE")
+    written = W.write_nested(rows, out, ["deptno", "hiredate"], "line")
+    routed = W.read_nested(written, out, ["deptno", "hiredate"])
     return routed.groupBy("deptno", "hiredate").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
@@ -95,10 +95,9 @@ def emp_full_overwrite(spark: SparkSession, tables_dir: str, out: str | None = N
     """
     out = out or work_path(spark, "full_overwrite")
     batches = read_table(spark, tables_dir, "emp_batches").orderBy("loaded_at", "batch_id").select("batch_id")
-    rows = stored(_routable(spark, tables_dir).select("batch_id", "line_no", "line", "deptno"), "routable")
-    for batch in batches.toLocalIterator():
-        W.write_table_per_key(rows.filter(F.col("batch_id") == batch["batch_id"]), out, "deptno")
-    back = spark.read.schema("batch_id BIGINT, line_no INT, line STRING, deptno INT").parquet(out)
+    rows = _routable(spark, tables_dir).select("batch_id", "line_no", "line", "deptno")
+    W.overwrite_by_runs(rows, out, "batch_id", "deptno", (b["batch_id"] for b in batches.toLocalIterator()))
+    back = spark.read.schema("line_no INT, line STRING, deptno INT").parquet(out)
     return back.select("deptno", "line_no", "line")
 
 

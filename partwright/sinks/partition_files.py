@@ -10,9 +10,11 @@ a table names.
 
 from __future__ import annotations
 
+import io
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,6 +26,8 @@ from partwright.session import stored
 from partwright.sources.folders import normal_root
 
 FOLDER = "_folder"
+#: Spark's name for the partition of null keys.
+NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
 #: Rows that a task hands on at a time.
 ROWS = 20_000
 _ESCAPED = re.compile("[\x00-\x1f\x7f\"#%'*/:=?\\\\{\\[\\]^]")
@@ -35,7 +39,8 @@ def _folder_name(values: dict) -> str:
 
 
 def _keys(keys: list[str]) -> Column:
-    return F.struct(*(F.col(k).cast("string").alias(k) for k in keys)).alias(FOLDER)
+    names = (F.coalesce(F.nullif(F.col(k).cast("string"), F.lit("")), F.lit(NULL_KEY)).alias(k) for k in keys)
+    return F.struct(*names).alias(FOLDER)
 
 
 def _open(uri: str):
@@ -47,7 +52,7 @@ def _open(uri: str):
 def write_partitions(rows: DataFrame, folder: str, keys: list[str], text: bool = False) -> DataFrame:
     """Write one file per partition, and return the keys and ``n_rows`` of each.
 
-    ``keys`` are never null. With ``text`` the only other column is written as lines.
+    With ``text`` the only other column is written as lines.
     A file is renamed into place when it is whole, so a repeated task replaces it.
     """
     root, kind = normal_root(folder), "txt" if text else "parquet"
@@ -96,20 +101,28 @@ def write_partitions(rows: DataFrame, folder: str, keys: list[str], text: bool =
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.select(*columns, _keys(keys)).repartition(tasks, FOLDER).sortWithinPartitions(FOLDER)
     written = stored(dealt.mapInArrow(write, ", ".join([*(f"`{k}` STRING" for k in keys), "n_rows LONG"])), "partitions")
-    return written.select(*(F.col(k).cast(rows.schema[k].dataType).alias(k) for k in keys), "n_rows")
+    return written.select(*(F.nullif(F.col(k), F.lit(NULL_KEY)).cast(rows.schema[k].dataType).alias(k) for k in keys), "n_rows")
 
 
-def read_partitions(partitions: DataFrame, root: Column, keys: list[str], schema: StructType) -> DataFrame:
+def read_partitions(partitions: DataFrame, root: Column, keys: list[str], schema: StructType, text: bool = False) -> DataFrame:
     """The rows (``schema``) of the given partitions, with the columns of ``partitions``.
 
     ``root`` is the folder that :func:`write_partitions` wrote a partition below.
     """
     kept = partitions.columns
     names = [f.name for f in schema]
+    kind = "txt" if text else "parquet"
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts_of(source) -> Iterator[pa.RecordBatch]:
         from pyarrow import parquet
 
+        if not text:
+            yield from parquet.ParquetFile(source).iter_batches(ROWS, columns=names)
+        else:
+            for lines in batched(io.TextIOWrapper(source, "utf-8", newline="\n"), ROWS):
+                yield pa.RecordBatch.from_arrays([pa.array([line.removesuffix("\n") for line in lines], pa.string())], names)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         systems = {}
         for batch in batches:
             owners, parts = [], []
@@ -125,8 +138,8 @@ def read_partitions(partitions: DataFrame, root: Column, keys: list[str], schema
                 if base not in systems:
                     systems[base] = _open(base)
                 system, path = systems[base]
-                with system.open_input_file(f"{path}/{_folder_name(values)}/part-00000.parquet") as source:
-                    for part in parquet.ParquetFile(source).iter_batches(ROWS, columns=names):
+                with system.open_input_file(f"{path}/{_folder_name(values)}/part-00000.{kind}") as source:
+                    for part in parts_of(source):
                         parts.append(part)
                         owners += [i] * len(part)
                         if len(owners) >= ROWS:

@@ -22,8 +22,16 @@ keys absent from this run disappear as well.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from partwright.session import HadoopFS
+from partwright.sinks.partition_files import read_partitions, write_partitions
+from partwright.sources.folders import normal_root
 
 
 def _writer(df: DataFrame, key: str):
@@ -41,13 +49,26 @@ def write_one_file_per_key(df: DataFrame, path: str, key: str, value: str) -> No
     _writer(rows.repartition(F.col(key)), key).text(path)
 
 
-def write_table_per_key(df: DataFrame, path: str, key: str) -> None:
-    """Columnar form of the routed write: Parquet, one file per key directory.
+def overwrite_by_runs(df: DataFrame, path: str, run: str, key: str, runs: Iterable) -> None:
+    """Parquet form of the routed write, once for each of ``runs``, in their order.
 
-    Used when readers need more than the line text (for example its line
-    number). Replaces the whole folder, like the text form.
+    Each run replaces the whole folder by its own rows, those with its value in the
+    column ``run``. The folders of all runs are written at once, beside ``path``, and
+    take its place one after the other. Replaced ones stay in ``<path>_runs-*``
+    until the owner of the storage clears them.
     """
-    _writer(df.repartition(F.col(key)), key).parquet(path)
+    beside = f"{path.rstrip('/')}_runs-{uuid.uuid4().hex[:12]}"
+    write_partitions(df, beside, [run, key])
+    # What the folder held before goes as in any overwriting write.
+    df.drop(run).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(key).parquet(path)
+    fs = HadoopFS(df.sparkSession, path)
+    fs.mkdirs(f"{beside}/replaced")
+    for number, value in enumerate(runs):
+        new = f"{beside}/{run}={value}"
+        if not fs.exists(new):  # a run without rows leaves the folder empty
+            fs.mkdirs(new)
+        if not (fs.rename(path, f"{beside}/replaced/{number}") and fs.rename(new, path)):
+            raise RuntimeError(f"{path} was changed by another writer")
 
 
 def _partition_count(df: DataFrame, floor: int) -> int:
@@ -164,17 +185,20 @@ def write_sized(
         per_key.unpersist()
 
 
-def write_nested(df: DataFrame, path: str, keys: list[str], value: str) -> None:
-    """Routed write nested one directory level per key (e.g. dept then date)."""
+def write_nested(df: DataFrame, path: str, keys: list[str], value: str) -> DataFrame:
+    """Routed write nested one directory level per key (e.g. dept then date).
+
+    Returns the keys and ``n_rows`` of each directory, for :func:`read_nested`.
+    """
     rows = df.select(F.col(value).alias("value"), *[F.col(k) for k in keys])
-    (
-        rows.repartition(*[F.col(k) for k in keys])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("lineSep", "\n")
-        .partitionBy(*keys)
-        .text(path)
-    )
+    # Nothing of an earlier write may stay.
+    rows.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).text(path)
+    return write_partitions(rows, path, keys, text=True)
+
+
+def read_nested(directories: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """The lines (``value``) of the given directories of a nested folder, with their keys."""
+    return read_partitions(directories.select(*keys), F.lit(normal_root(path)), keys, StructType.fromDDL("value STRING"), text=True)
 
 
 def read_routed(spark: SparkSession, path: str, key_schema: str) -> DataFrame:
