@@ -86,7 +86,8 @@ def emp_load_change_feed(spark: SparkSession, tables_dir: str, out: str | None =
     added = history.select("batch_id", *columns, F.lit(1).alias("n"))
     removed = history.where("replaced_by IS NOT NULL").select(F.col("replaced_by").alias("batch_id"), *columns, F.lit(-1).alias("n"))
     changes = added.unionByName(removed).groupBy("batch_id", *columns).agg(F.sum("n").alias("n_change")).where("n_change <> 0")
-    writer = changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+    # A file's changes lie in one task, which writes its folder as one file.
+    writer = changes.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
     writer.parquet(f"{out}_changes")
     return spark.read.schema(changes.schema).parquet(f"{out}_changes").select("batch_id", *columns, "n_change")
 
