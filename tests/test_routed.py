@@ -94,3 +94,12 @@ def test_each_full_overwrite_removes_departments_of_earlier_files(spark, scratch
     left = emp_full_overwrite(spark, scratch, f"{scratch}/out").collect()
     assert [(r["deptno"], r["line_no"]) for r in left] == [(30, 1)]
     assert [n for n in os.listdir(f"{scratch}/out") if "=" in n] == ["deptno=30"]
+
+
+def test_nested_write_leaves_nothing_of_an_earlier_one(spark, scratch):
+    keys, out = ["deptno", "part"], f"{scratch}/nested"
+    for rows in ([(10, 1, "a"), (20, 1, "b")], [(10, 2, "c"), (10, 2, "c"), (30, 1, "d")]):
+        written = W.write_nested(spark.createDataFrame(rows, "deptno INT, part INT, line STRING"), out, keys, "line")
+        assert Counter(W.read_nested(written, out, keys).select(*keys, "value").collect()) == Counter(rows)
+        listed = spark.read.schema("value STRING, deptno INT, part INT").text(out)
+        assert Counter(listed.select(*keys, "value").collect()) == Counter(rows)
