@@ -8,9 +8,8 @@ by the next run:
 
 1. *plan* - inventory the folder and pick the directories; the inventory is
    written into the run folder so the "before" counts survive the swap;
-2. *stage* - read only the selected small files (file pruning on the
-   ``_metadata.file_size`` filter) and write their lines into a staging
-   folder inside the run folder, one sub-folder per directory;
+2. *stage* - read only the selected small files and write their lines into a
+   staging folder inside the run folder, one sub-folder per directory;
 3. *verify* - compare line counts per directory between the originals and
    the staged files, then write the manifest (``old_files``; ``new_files``
    with their destinations) and mark the run ``VERIFIED``;
@@ -27,7 +26,7 @@ and the originals were never touched) and a run left after it is finished
 
 Run folders live under ``<root>/_compaction``; names starting with ``_`` are
 skipped by Spark's file listing, so readers of the dataset never see them.
-Folders are listed and files moved in tasks: no list of files passes through the
+Folders are listed and files read and moved in tasks: no list of files passes through the
 driver.
 """
 
@@ -43,8 +42,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partwright.operators import files as FS
-from partwright.session import HadoopFS
-from partwright.sources.folders import file_inventory, normal_root, read_partition_lines, scanned_file_path
+from partwright.session import HadoopFS, stored
+from partwright.sources.folders import file_inventory, lines_of_files, listed_files, normal_root, read_partition_lines
 
 STATE_DIR = "_compaction"
 VERIFIED = "VERIFIED"
@@ -111,19 +110,7 @@ class Compactor:
 
     def _original_lines(self, run_dir: str) -> DataFrame:
         """Lines of the selected small files, read from those files only."""
-        lines = (
-            self.spark.read.schema("value STRING")
-            .option("lineSep", "\n")
-            .option("pathGlobFilter", "part-*")
-            .option("recursiveFileLookup", "true")
-            .text(self.root)
-            .where(F.col("_metadata.file_size") < self.small_bytes)
-            .select(
-                scanned_file_path().alias("path"),
-                "value",
-            )
-        )
-        return lines.join(self._selected_small(run_dir).select("path", "dir_id", "k"), "path")
+        return lines_of_files(self._selected_small(run_dir).where("n_bytes > 0").select("path", "dir_id", "k"))
 
     def stage(self, run: str) -> None:
         """Write the selected small files' lines into per-directory staging folders."""
@@ -150,18 +137,12 @@ class Compactor:
         Every selected file with content must have been read, too.
         """
         run_dir = f"{self.state}/{run}"
-        unread = self._selected_small(run_dir).filter("n_bytes > 0").join(
-            self._original_lines(run_dir).select("path").distinct(), "path", "left_anti")
+        read = stored(self._original_lines(run_dir).groupBy("path", "dir_id").agg(F.count(F.lit(1)).alias("n")), "original-lines")
+        unread = self._selected_small(run_dir).filter("n_bytes > 0").join(read, "path", "left_anti")
         if unread.limit(1).count():
             return False
-        before = self._original_lines(run_dir).groupBy("dir_id").agg(F.count(F.lit(1)).alias("n"))
-        staged = (
-            self.spark.read.schema("value STRING, dir_id STRING")
-            .option("lineSep", "\n")
-            .text(f"{run_dir}/staged")
-            .groupBy("dir_id")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
+        before = read.groupBy("dir_id").agg(F.sum("n").alias("n"))
+        staged = lines_of_files(self._staged_files(run_dir)).groupBy("dir_id").agg(F.count(F.lit(1)).alias("n"))
         dirs = self.spark.read.parquet(f"{run_dir}/dirs").select("dir_id")
         compare = dirs.join(before, "dir_id", "left").join(
             staged.withColumnRenamed("n", "m"), "dir_id", "left"
@@ -176,17 +157,17 @@ class Compactor:
         self.fs.write_text(f"{run_dir}/{VERIFIED}", run)
         return True
 
+    def _staged_files(self, run_dir: str) -> DataFrame:
+        """``path, dir_id`` of the staged files; none when all originals are empty."""
+        staged = f"{run_dir}/staged"
+        return listed_files(self.spark, staged).where("n_bytes > 0").select(
+            "path", F.regexp_extract(F.substr("path", F.lit(len(staged) + 1)), "/dir_id=([^/]+)/", 1).alias("dir_id"))
+
     def _new_files(self, run: str) -> DataFrame:
         """The staged files of a run with the path each is published under."""
         run_dir = f"{self.state}/{run}"
-        staged = (
-            self.spark.read.schema("value STRING, dir_id STRING")
-            .option("lineSep", "\n")
-            .text(f"{run_dir}/staged")
-            .select("dir_id", scanned_file_path().alias("staged_path"),
-                    F.col("_metadata.file_name").alias("file_name"))
-            .distinct()
-        )
+        staged = self._staged_files(run_dir).select(
+            "dir_id", F.col("path").alias("staged_path"), F.regexp_extract("path", "([^/]*)$", 1).alias("file_name"))
         dirs = self.spark.read.parquet(f"{run_dir}/dirs").select("dir_id", "part_path")
         # A task names its files in several sub-folders of a directory alike.
         number = F.regexp_extract("staged_path", f"/({FILE_NO}=[0-9]+/)", 1)
@@ -366,10 +347,10 @@ class SizedCompactor(Compactor):
             return self.spark.createDataFrame([], columns)
         run_dir = f"{self.state}/{run}"
         old = self.spark.read.parquet(f"{run_dir}/old_files").groupBy("part_path").agg(F.count("*").alias("n_small"))
-        new = self.spark.read.schema("value STRING").option("lineSep", "\n").option("recursiveFileLookup", "true").option(
-            "pathGlobFilter", new_file_name(run, "*")).text(self.root).groupBy(scanned_file_path().alias("dest_path")).agg(
+        files = self.spark.read.parquet(f"{run_dir}/new_files")
+        new = lines_of_files(files.select(F.col("dest_path").alias("path"))).groupBy(F.col("path").alias("dest_path")).agg(
             F.count("*").alias("n_lines"), F.sum(F.octet_length("value") + 1).alias("n_bytes"))
-        files = self.spark.read.parquet(f"{run_dir}/new_files").join(new, "dest_path", "left").fillna(0, ["n_lines", "n_bytes"])
+        files = files.join(new, "dest_path", "left").fillna(0, ["n_lines", "n_bytes"])
         sums = files.groupBy("part_path").agg(
             F.count("*").alias("n_new"), F.sum("n_lines").alias("n_lines"), F.sum("n_bytes").alias("new_bytes"), F.max("n_bytes").alias("max_new_bytes"))
         return old.join(sums, "part_path").select(F.lit(self.name).alias("table_dir"), "part_path", "n_small", "n_new", "n_lines", "new_bytes", "max_new_bytes")

@@ -8,18 +8,23 @@ directory relative to the root, and the file name.
 
 from __future__ import annotations
 
+import io
 import re
 from collections.abc import Iterator
 from functools import reduce
 from urllib.parse import quote
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from partwright.session import stored
 
 PART_GLOB = "part-*"
+#: Lines or folder entries that a task hands on at a time.
+ROWS = 20_000
 
 
 def _normal_path(col: F.Column) -> F.Column:
@@ -61,14 +66,52 @@ def _list_folders():
             for uri in batch["path"]:
                 system, folder = fs.FileSystem.from_uri(quote(uri, safe=":/"))
                 entries = [e for e in system.get_file_info(fs.FileSelector(folder)) if e.base_name[0] not in "_."]
-                yield pd.DataFrame({
-                    "path": [f"{uri}/{e.base_name}" for e in entries],
-                    "n_bytes": pd.array([e.size if e.is_file else None for e in entries], "Int64"),
-                })
+                for start in range(0, len(entries), ROWS):
+                    part = entries[start : start + ROWS]
+                    yield pd.DataFrame({
+                        "path": [f"{uri}/{e.base_name}" for e in part],
+                        "n_bytes": pd.array([e.size if e.is_file else None for e in part], "Int64"),
+                    })
 
     return listed
 
 
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """The lines (``value``) of the text files in ``path``, with the columns of ``files``.
+
+    Tasks open the files that the table names. Spark's own reader gathers the names
+    of all files on the driver first, which folders of very many small files outgrow.
+    Lines end at ``\\n`` and keep their bytes; a missing final newline adds no row.
+    """
+    kept = files.columns
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        for batch in batches:
+            owners, lines = [], []
+
+            def rows():
+                mine = batch.select(kept).take(pa.array(owners, pa.int64()))
+                return pa.RecordBatch.from_arrays([*mine.columns, pa.array(lines, pa.binary())], [*kept, "value"])
+
+            for i, uri in enumerate(batch["path"].to_pylist()):
+                system, path = fs.FileSystem.from_uri(quote(uri, safe=":/"))
+                with io.BufferedReader(system.open_input_stream(path)) as source:
+                    for line in source:
+                        owners.append(i)
+                        lines.append(line.removesuffix(b"\n"))
+                        if len(lines) == ROWS:
+                            yield rows()
+                            owners, lines = [], []
+            if lines:
+                yield rows()
+
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = files.repartition(tasks).mapInArrow(read, StructType(files.schema.fields).add("value", BinaryType()))
+    return found.withColumn("value", F.col("value").cast("string"))
+
+
 def file_inventory(spark: SparkSession, datasets: dict[str, str]) -> DataFrame:
     """One row per ``part-*`` file: table_dir, part_path, file_name, n_bytes, path.
 
