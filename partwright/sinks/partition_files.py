@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partwright.session import stored
+from partwright.session import file_tasks, stored
 from partwright.sources.folders import normal_root
 
 FOLDER = "_folder"
@@ -43,7 +43,8 @@ def _keys(keys: list[str]) -> Column:
     return F.struct(*names).alias(FOLDER)
 
 
-def _open(uri: str):
+def open_folder(uri: str):
+    """The file system of a folder and its path there."""
     from pyarrow import fs
 
     return fs.FileSystem.from_uri(quote(uri, safe=":/"))
@@ -61,7 +62,7 @@ def write_partitions(rows: DataFrame, folder: str, keys: list[str], text: bool =
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import compute, parquet
 
-        system, base = _open(root)
+        system, base = open_folder(root)
         now, out, n, done = None, None, 0, []
 
         def close():
@@ -89,7 +90,7 @@ def write_partitions(rows: DataFrame, folder: str, keys: list[str], text: bool =
                     out = system.open_output_stream(draft)
                     writer = out if text else parquet.ParquetWriter(out, part.schema)
                 if text:
-                    out.write("".join(f"{line or ''}\n" for line in part[0].to_pylist()).encode())
+                    out.write(b"".join((line or b"") + b"\n" for line in part[0].cast(pa.binary()).to_pylist()))
                 else:
                     writer.write_batch(part)
                 n += len(part)
@@ -98,7 +99,7 @@ def write_partitions(rows: DataFrame, folder: str, keys: list[str], text: bool =
         yield pa.RecordBatch.from_pylist(done, pa.schema([*((k, pa.string()) for k in keys), ("n_rows", pa.int64())]))
 
     # The work lies in the number of files, not in their size, by which Spark would merge tasks.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = file_tasks(rows.sparkSession)
     dealt = rows.select(*columns, _keys(keys)).repartition(tasks, FOLDER).sortWithinPartitions(FOLDER)
     written = stored(dealt.mapInArrow(write, ", ".join([*(f"`{k}` STRING" for k in keys), "n_rows LONG"])), "partitions")
     return written.select(*(F.nullif(F.col(k), F.lit(NULL_KEY)).cast(rows.schema[k].dataType).alias(k) for k in keys), "n_rows")
@@ -136,7 +137,7 @@ def read_partitions(partitions: DataFrame, root: Column, keys: list[str], schema
 
             for i, (base, values) in enumerate(zip(batch["_root"].to_pylist(), batch[FOLDER].to_pylist())):
                 if base not in systems:
-                    systems[base] = _open(base)
+                    systems[base] = open_folder(base)
                 system, path = systems[base]
                 with system.open_input_file(f"{path}/{_folder_name(values)}/part-00000.{kind}") as source:
                     for part in parts_of(source):
@@ -148,6 +149,6 @@ def read_partitions(partitions: DataFrame, root: Column, keys: list[str], schema
             if owners:
                 yield from rows()
 
-    tasks = int(partitions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = file_tasks(partitions.sparkSession)
     dealt = partitions.select(*kept, root.alias("_root"), _keys(keys)).repartition(tasks, FOLDER)
     return dealt.mapInArrow(read, StructType([*partitions.schema.fields, *schema.fields]))

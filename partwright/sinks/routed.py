@@ -29,8 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partwright.session import HadoopFS
-from partwright.sinks.partition_files import read_partitions, write_partitions
+from partwright.sinks.partition_files import open_folder, read_partitions, write_partitions
 from partwright.sources.folders import normal_root
 
 
@@ -61,14 +60,15 @@ def overwrite_by_runs(df: DataFrame, path: str, run: str, key: str, runs: Iterab
     write_partitions(df, beside, [run, key])
     # What the folder held before goes as in any overwriting write.
     df.drop(run).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(key).parquet(path)
-    fs = HadoopFS(df.sparkSession, path)
-    fs.mkdirs(f"{beside}/replaced")
+    # Hadoop's local file system takes far longer for a move than the move itself.
+    system, folder = open_folder(normal_root(path))
+    beside = open_folder(normal_root(beside))[1]
+    system.create_dir(f"{beside}/replaced")
     for number, value in enumerate(runs):
         new = f"{beside}/{run}={value}"
-        if not fs.exists(new):  # a run without rows leaves the folder empty
-            fs.mkdirs(new)
-        if not (fs.rename(path, f"{beside}/replaced/{number}") and fs.rename(new, path)):
-            raise RuntimeError(f"{path} was changed by another writer")
+        system.create_dir(new)  # a run without rows leaves the folder empty
+        system.move(folder, f"{beside}/replaced/{number}")
+        system.move(new, folder)
 
 
 def _partition_count(df: DataFrame, floor: int) -> int:

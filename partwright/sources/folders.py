@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from partwright.session import stored
+from partwright.session import file_tasks, stored
 
 PART_GLOB = "part-*"
 #: Lines or folder entries that a task hands on at a time.
@@ -47,7 +47,7 @@ def listed_files(spark: SparkSession, root: str) -> DataFrame:
     Each task lists some directories, level by level, so no path passes through
     the driver. Names that start with ``_`` or ``.`` are skipped, as Spark does.
     """
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = file_tasks(spark)
     folders, levels = spark.createDataFrame([(normal_root(root),)], "path STRING"), []
     while not levels or not folders.isEmpty():
         entries = stored(folders.repartition(tasks).mapInPandas(_list_folders(), "path STRING, n_bytes LONG"), "listing")
@@ -107,7 +107,7 @@ def lines_of_files(files: DataFrame) -> DataFrame:
             if lines:
                 yield rows()
 
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = file_tasks(files.sparkSession)
     found = files.repartition(tasks).mapInArrow(read, StructType(files.schema.fields).add("value", BinaryType()))
     return found.withColumn("value", F.col("value").cast("string"))
 

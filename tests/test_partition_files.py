@@ -28,3 +28,18 @@ def test_nothing_to_write(spark, scratch):
     written = write_partitions(rows, f"{scratch}/t", ["part"])
     assert written.count() == 0
     assert read_partitions(written, F.lit(f"{scratch}/t"), ["part"], StructType.fromDDL("line STRING")).count() == 0
+
+
+def test_many_shuffle_partitions_do_not_make_many_tasks(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    few = max(3 * spark.sparkContext.defaultParallelism, 24)
+    spark.conf.set("spark.sql.shuffle.partitions", 4 * few)
+    try:
+        rows = spark.range(2000).select(F.col("id").cast("string").alias("line"), (F.col("id") % 1000).alias("part"))
+        written = write_partitions(rows, f"{scratch}/t", ["part"], text=True)
+        assert len(written.inputFiles()) <= few
+        back = read_partitions(written, F.lit(f"{scratch}/t"), ["part"], StructType.fromDDL("line STRING"), text=True)
+        assert back.rdd.getNumPartitions() <= few
+        assert Counter(back.select("line", "part").collect()) == Counter(rows.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
