@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partwright.session import HadoopFS
+from partwright.session import HadoopFS, file_tasks
 
 BUCKET = "bucket"
 MANIFESTS = "_manifests"
@@ -37,7 +37,7 @@ class VersionedBuckets:
         names = sorted(n for n in self.fs.list_names(f"{self.path}/{MANIFESTS}") if n.startswith("m-"))
         if names:
             return json.loads(self.fs.read_text(f"{self.path}/{MANIFESTS}/{names[-1]}"))
-        buckets = self.wanted or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = self.wanted or file_tasks(self.spark)
         return {"number": 0, "buckets": buckets, "versions": {}, "merges": []}
 
     def bucket(self, manifest: dict) -> F.Column:
