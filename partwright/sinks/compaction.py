@@ -42,7 +42,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partwright.operators import files as FS
-from partwright.session import HadoopFS, stored
+from partwright.session import HadoopFS, file_tasks, stored
+from partwright.sinks.partition_files import write_partitions
 from partwright.sources.folders import file_inventory, lines_of_files, listed_files, normal_root, read_partition_lines
 
 STATE_DIR = "_compaction"
@@ -116,20 +117,17 @@ class Compactor:
         """Write the selected small files' lines into per-directory staging folders."""
         run_dir = f"{self.state}/{run}"
         lines = self._original_lines(run_dir)
-        n = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.max_files)
-        # Deterministic salt, so a retried task routes its rows the same way.
-        salt = F.pmod(F.xxhash64("path", "value"), F.col("k"))
-        stride = F.greatest(F.lit(n) / F.col("k"), F.lit(1)).cast("long")
-        slot = F.pmod(F.pmod(F.xxhash64("dir_id"), F.lit(n)) + salt * stride, F.lit(n)).cast("int")
-        (
-            lines.select("value", "dir_id", slot.alias("_slot"))
-            .repartitionById(n, F.col("_slot"))
-            .drop("_slot")
-            .write.mode("overwrite")
-            .option("lineSep", "\n")
-            .partitionBy("dir_id")
-            .text(f"{run_dir}/staged")
-        )
+        # Deterministic, so a retried task routes its rows the same way.
+        number = F.pmod(F.xxhash64("path", "value"), F.col("k"))
+        self._write_staged(lines.select("value", "dir_id", number.alias(FILE_NO)), run_dir)
+
+    def _write_staged(self, lines: DataFrame, run_dir: str) -> None:
+        """One file per directory and ``file_no``.
+
+        Spark's writer would report every folder it wrote to the driver.
+        """
+        self.fs.mkdirs(f"{run_dir}/staged")
+        write_partitions(lines, f"{run_dir}/staged", ["dir_id", FILE_NO], text=True)
 
     def verify(self, run: str) -> bool:
         """Check staged line counts per directory, then write the manifest.
@@ -169,7 +167,7 @@ class Compactor:
         staged = self._staged_files(run_dir).select(
             "dir_id", F.col("path").alias("staged_path"), F.regexp_extract("path", "([^/]*)$", 1).alias("file_name"))
         dirs = self.spark.read.parquet(f"{run_dir}/dirs").select("dir_id", "part_path")
-        # A task names its files in several sub-folders of a directory alike.
+        # Files in the sub-folders of a directory are named alike.
         number = F.regexp_extract("staged_path", f"/({FILE_NO}=[0-9]+/)", 1)
         dest = F.concat(
             F.lit(self.root + "/"), F.col("part_path"), F.lit("/"), F.lit(f"part-{run}-"),
@@ -280,7 +278,7 @@ class Compactor:
 
 def _in_tasks(files: DataFrame, action) -> None:
     """Run an action on all rows, spread over the cluster."""
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = file_tasks(files.sparkSession)
     files.repartition(tasks).mapInPandas(action, "n LONG").agg(F.sum("n")).collect()
 
 
@@ -336,9 +334,7 @@ class SizedCompactor(Compactor):
         placed = lines.withColumn("end", F.sum("size").over(order)).join(starts, ["dir_id", "section"])
         at = F.col("start") + F.col("end") - F.col("size")
         number = F.floor(at / (F.lit(self.target_bytes + 1) - F.col("longest")))
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        placed.select("value", "dir_id", number.alias(FILE_NO)).repartition(tasks, "dir_id", FILE_NO).write.mode("overwrite").option(
-            "lineSep", "\n").partitionBy("dir_id", FILE_NO).text(f"{run_dir}/staged")
+        self._write_staged(placed.select("value", "dir_id", number.alias(FILE_NO)), run_dir)
 
     def merged_files(self, run: str | None) -> DataFrame:
         """Per directory: small files replaced, new files, and lines and bytes in these."""

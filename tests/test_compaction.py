@@ -191,3 +191,17 @@ def test_originals_are_set_aside(spark, scratch):
     compactor = Compactor(spark, "logs", scratch)
     aside = f"{scratch}/_compaction/{compactor.run()}/replaced/day=2/minute=5"
     assert {n: open(f"{aside}/{n}", "rb").read() for n in os.listdir(aside) if n.startswith("part-")} == small
+
+
+def test_staged_files_keep_bytes_that_are_not_utf8_and_have_own_folders(spark, scratch):
+    # Made-up lines; the second one is deliberately not UTF-8.
+    os.makedirs(f"{scratch}/t/day=1")
+    for name, data in {"part-1": b"a\n", "part-2": b"\xff\xfe\n", "part-3": b"\n"}.items():
+        with open(f"{scratch}/t/day=1/{name}", "wb") as f:
+            f.write(data)
+    run = Compactor(spark, "t", f"{scratch}/t").run()
+    state = f"{scratch}/t/_compaction/{run}/staged"
+    assert all(os.path.isdir(f"{state}/{d}") for d in os.listdir(state))  # no marker of a write that reports to the driver
+    lines = [line for n in os.listdir(f"{scratch}/t/day=1") if n.startswith("part-")
+             for line in open(f"{scratch}/t/day=1/{n}", "rb").read().splitlines()]
+    assert sorted(lines) == [b"", b"a", b"\xff\xfe"]
