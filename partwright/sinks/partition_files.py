@@ -30,6 +30,8 @@ FOLDER = "_folder"
 NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
 #: Rows that a task hands on at a time.
 ROWS = 20_000
+#: With a handful of rows in a file, dictionaries and statistics take longer than the rows.
+PLAIN = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
 _ESCAPED = re.compile("[\x00-\x1f\x7f\"#%'*/:=?\\\\{\\[\\]^]")
 
 
@@ -88,7 +90,7 @@ def write_partitions(rows: DataFrame, folder: str, keys: list[str], text: bool =
                     system.create_dir(path)
                     draft = f"{path}/.{uuid.uuid4().hex}"
                     out = system.open_output_stream(draft)
-                    writer = out if text else parquet.ParquetWriter(out, part.schema)
+                    writer = out if text else parquet.ParquetWriter(out, part.schema, **PLAIN)
                 if text:
                     out.write(b"".join((line or b"") + b"\n" for line in part[0].cast(pa.binary()).to_pylist()))
                 else:
@@ -118,7 +120,8 @@ def read_partitions(partitions: DataFrame, root: Column, keys: list[str], schema
         from pyarrow import parquet
 
         if not text:
-            yield from parquet.ParquetFile(source).iter_batches(ROWS, columns=names)
+            # Handing a small file's columns to other threads takes longer than reading them.
+            yield from parquet.ParquetFile(source).iter_batches(ROWS, columns=names, use_threads=False)
         else:
             for lines in batched(io.TextIOWrapper(source, "utf-8", newline="\n"), ROWS):
                 yield pa.RecordBatch.from_arrays([pa.array([line.removesuffix("\n") for line in lines], pa.string())], names)

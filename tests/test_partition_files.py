@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from pyarrow import parquet
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,3 +44,12 @@ def test_many_shuffle_partitions_do_not_make_many_tasks(spark, scratch):
         assert Counter(back.select("line", "part").collect()) == Counter(rows.collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_small_files_hold_little_besides_their_rows(spark, scratch):
+    rows = spark.range(20).select(F.col("id").cast("string").alias("line"), (F.col("id") % 2).alias("part"))
+    write_partitions(rows, f"{scratch}/t", ["part"])
+    file = parquet.read_metadata(f"{scratch}/t/part=0/part-00000.parquet")
+    column = file.row_group(0).column(0)
+    assert file.num_rows == 10 and not file.metadata
+    assert column.statistics is None and not column.has_dictionary_page
