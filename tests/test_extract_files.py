@@ -31,3 +31,15 @@ def test_line_numbers_across_splits(spark, scratch):
     finally:
         for key in keys:
             spark.conf.unset(key)
+
+
+def test_lines_stay_in_the_tasks_that_read_them(spark, scratch, capsys):
+    with open(f"{scratch}/a.txt", "w", encoding="utf-8") as f:
+        f.write(FILES["long.txt"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the files were large
+    try:
+        read_extract_files(spark, scratch).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
